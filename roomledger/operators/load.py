@@ -75,7 +75,10 @@ def delivered_rows(room_files: DataFrame, student_files: DataFrame) -> DataFrame
 
 
 def _flag_first_in_unit(rows: DataFrame) -> DataFrame:
-    """Add `is_first`: the keyed element that comes first (file_name, pos) in its (kind, id, unit).
+    """Add `is_first`: the keyed element that comes first in its (kind, id, unit).
+
+    Within a unit files go by name (then arrival, should two differ only in that) and
+    elements by position.
 
     The first element is found by a min aggregate and joined back on the element's own
     identity, so the join keys are unique and no key, however often delivered, skews it.
@@ -83,17 +86,18 @@ def _flag_first_in_unit(rows: DataFrame) -> DataFrame:
     keyed = rows.where(F.col("key_reason").isNull())
     firsts = (
         keyed.groupBy("kind", "id", "unit")
-        .agg(F.min(F.struct("file_name", "pos")).alias("first"))
+        .agg(F.min(F.struct("file_name", "arrived_at", "pos")).alias("first"))
         .select(
             "kind",
             "id",
             "unit",
             F.col("first.file_name").alias("file_name"),
+            F.col("first.arrived_at").alias("arrived_at"),
             F.col("first.pos").alias("pos"),
             F.lit(True).alias("is_first"),
         )
     )
-    return rows.join(firsts, ["kind", "id", "unit", "file_name", "pos"], "left").withColumn(
+    return rows.join(firsts, ["kind", "id", "unit", "file_name", "arrived_at", "pos"], "left").withColumn(
         "is_first", F.coalesce("is_first", F.lit(False))
     )
 

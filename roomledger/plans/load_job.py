@@ -7,9 +7,11 @@
 3. Stored rows are appended to rooms, then students; refused elements go to the
    quarantine table with their outcome; every outcome goes to the load log.
 
-The appends read the written resolved table, never the tables being appended to. A
-rerun finds every key stored and adds nothing; a crash between the two appends is
-finished by rerunning, since rooms already stored then count as known.
+The appends read the written resolved table, never the tables being appended to.
+Loaded files are recorded last in a file ledger (name, run, arrival and a digest of the
+body), and files already in it are left out of later loads, so a rerun adds nothing
+and a file is never loaded twice. A crash before the ledger is written is finished by
+rerunning: keys stored by the broken run are skipped.
 """
 
 from __future__ import annotations
@@ -55,6 +57,24 @@ RESOLVED_COLUMNS = [
 ]
 
 
+def _ledger_entries(files: DataFrame, kind: str) -> DataFrame:
+    return files.select(
+        F.lit(kind).alias("kind"), "file_name", "run_id", "arrived_at", F.sha2(F.col("body"), 256).alias("digest")
+    )
+
+
+def unloaded_files(spark: SparkSession, files: DataFrame, kind: str, ledger: str) -> DataFrame:
+    """The file rows of `kind` not yet recorded in the ledger at `ledger`."""
+    try:
+        done = spark.read.parquet(ledger).where(F.col("kind") == kind).drop("kind", "load_id")
+    except Exception as error:
+        if "PATH_NOT_FOUND" not in str(error) and "does not exist" not in str(error):
+            raise
+        return files
+    keyed = files.withColumn("digest", F.sha2(F.col("body"), 256))
+    return keyed.join(done, ["file_name", "run_id", "arrived_at", "digest"], "left_anti").drop("digest")
+
+
 def incremental_load(
     spark: SparkSession,
     room_files: DataFrame,
@@ -68,6 +88,10 @@ def incremental_load(
     load_id = uuid.uuid4().hex[:12]
     work = f"{warehouse}/_loads/{load_id}"
 
+    ledger = f"{warehouse}/file_log"
+    room_files = unloaded_files(spark, room_files, schemas.ROOM, ledger)
+    student_files = unloaded_files(spark, student_files, schemas.STUDENT, ledger)
+
     staged = stage(spark, delivered_rows(room_files, student_files), f"{work}/delivered")
     resolved = resolve_load(staged, read_rooms(spark, paths["rooms"]), read_students(spark, paths["students"]))
     decided = stage(spark, resolved.select(*RESOLVED_COLUMNS), f"{work}/resolved")
@@ -82,4 +106,12 @@ def incremental_load(
     )
     outcomes = load_outcomes(decided).withColumn("load_id", F.lit(load_id))
     outcomes.write.mode("append").parquet(f"{warehouse}/load_log")
+    (
+        _ledger_entries(room_files, schemas.ROOM)
+        .unionByName(_ledger_entries(student_files, schemas.STUDENT))
+        .distinct()
+        .withColumn("load_id", F.lit(load_id))
+        .write.mode("append")
+        .parquet(ledger)
+    )
     return spark.read.parquet(f"{warehouse}/load_log").where(F.col("load_id") == load_id).drop("load_id")
