@@ -184,3 +184,29 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     append_rows(_rooms(spark, data_dir), paths["rooms"], schemas.ROOMS)
     append_rows(_students(spark, data_dir), paths["students"], schemas.STUDENTS)
     return run_load(spark, _room_files(spark, data_dir), _student_files(spark, data_dir), warehouse)
+
+
+# Exports
+
+
+def _export_round_trip(spark: SparkSession, result: DataFrame, name: str, format_name: str) -> DataFrame:
+    from roomledger.sources.export import export_result, read_export
+
+    target = f"{fresh_dir(spark, 'export')}/{name}.{format_name.lower()}"
+    export_result(result, target, format_name)
+    return read_export(spark, target, format_name, result.schema)
+
+
+def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """youngest_rooms written as JSON array documents, then parsed back."""
+    return _export_round_trip(spark, youngest_rooms(spark, data_dir), "youngest_rooms", "json")
+
+
+def export_xml(spark: SparkSession, data_dir: str) -> DataFrame:
+    """youngest_rooms written as XML documents, then parsed back."""
+    return _export_round_trip(spark, youngest_rooms(spark, data_dir), "youngest_rooms", "xml")
+
+
+def export_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """room_occupancy exported by a format name given in upper case, then parsed back."""
+    return _export_round_trip(spark, room_occupancy(spark, data_dir), "room_occupancy", "JSON")
