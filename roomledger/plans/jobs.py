@@ -210,3 +210,14 @@ def export_xml(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """room_occupancy exported by a format name given in upper case, then parsed back."""
     return _export_round_trip(spark, room_occupancy(spark, data_dir), "room_occupancy", "JSON")
+
+
+# Layout
+
+
+def cluster_students(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+    """Rewrite rooms and students bucketed and sorted by room; returns the new students table."""
+    from roomledger.operators.layout import cluster_tables, clustered_students
+
+    cluster_tables(spark, _rooms(spark, data_dir), _students(spark, data_dir), fresh_dir(spark, "layout"), buckets=buckets)
+    return clustered_students(spark)
