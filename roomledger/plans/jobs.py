@@ -221,3 +221,24 @@ def cluster_students(spark: SparkSession, data_dir: str, buckets: int | None = N
 
     cluster_tables(spark, _rooms(spark, data_dir), _students(spark, data_dir), fresh_dir(spark, "layout"), buckets=buckets)
     return clustered_students(spark)
+
+
+# Continuous loading
+
+
+def stream_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed the folder's delivered files through the streaming load, starting from its
+    stored tables; returns the students table once everything landed is loaded."""
+    from roomledger.streaming.feed import feed_students, seed_feed, start_feed
+
+    work = fresh_dir(spark, "feed")
+    seed_feed(spark, f"{work}/warehouse", _rooms(spark, data_dir), _students(spark, data_dir))
+    query = start_feed(
+        spark,
+        table_path(data_dir, "room_files") + "*",
+        table_path(data_dir, "student_files") + "*",
+        f"{work}/warehouse",
+        f"{work}/checkpoint",
+    )
+    query.awaitTermination()
+    return feed_students(spark, f"{work}/warehouse")
