@@ -181,6 +181,16 @@ def empty_rooms(rooms: DataFrame, students: DataFrame) -> DataFrame:
     return rooms.join(occupied, "RoomID", "left_anti").select("RoomID", "RoomName")
 
 
+def stored_orphans(rooms: DataFrame, students: DataFrame) -> DataFrame:
+    """Stored students whose RoomID names no room: the reference the table does not enforce.
+
+    These students are counted in no room report, so a non-empty result means the room
+    reports undercount. Room keys are deduplicated before the anti join.
+    """
+    known = rooms.select("RoomID").distinct()
+    return _housed(students).join(known, "RoomID", "left_anti").select("StudentID", "RoomID")
+
+
 def student_ages(students: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Every student's age in calendar years as of `as_of` (UTC years; null birthday, null age)."""
     return students.select("StudentID", "RoomID", calendar_age(F.col("Birthday"), as_of).alias("Age"))
@@ -276,3 +286,8 @@ WHERE NOT EXISTS (SELECT 1 FROM students s WHERE s.RoomID = r.RoomID)
 STUDENT_AGES_SQL = """
 SELECT StudentID, RoomID, CAST(2024 - year(Birthday AT TIME ZONE 'UTC') AS INTEGER) AS Age FROM students
 """
+
+STORED_ORPHANS_SQL = """
+SELECT s.StudentID, s.RoomID FROM students s
+WHERE s.RoomID IS NOT NULL AND NOT EXISTS (SELECT 1 FROM rooms r WHERE r.RoomID = s.RoomID)
+"""

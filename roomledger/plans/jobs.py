@@ -83,6 +83,10 @@ def empty_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.empty_rooms(_rooms(spark, data_dir), _students(spark, data_dir))
 
 
+def stored_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.stored_orphans(_rooms(spark, data_dir), _students(spark, data_dir))
+
+
 def calendar_age(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     return reports.student_ages(_students(spark, data_dir), as_of)
 
@@ -242,3 +246,21 @@ def stream_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return feed_students(spark, f"{work}/warehouse")
+
+
+# The whole job
+
+
+def report_run(spark: SparkSession, data_dir: str, export_format: str = "json") -> DataFrame:
+    """Run load, reports, exports and layout into a fresh warehouse seeded with the
+    folder's stored tables; returns the row count each report wrote."""
+    from roomledger.plans.report_run import report_run as run_job
+    from roomledger.sources.tables import append_rows, ensure_storage
+
+    work = fresh_dir(spark, "report-run")
+    paths = ensure_storage(spark, f"{work}/warehouse")
+    append_rows(_rooms(spark, data_dir), paths["rooms"], schemas.ROOMS)
+    append_rows(_students(spark, data_dir), paths["students"], schemas.STUDENTS)
+    return run_job(
+        spark, _room_files(spark, data_dir), _student_files(spark, data_dir), f"{work}/warehouse", f"{work}/output", export_format
+    )

@@ -83,6 +83,7 @@ CASES = [
     ("room_profile", lambda r, s: reports.room_profile(r, s), reports.ROOM_PROFILE_SQL, False),
     ("empty_rooms", lambda r, s: reports.empty_rooms(r, s), reports.EMPTY_ROOMS_SQL, False),
     ("calendar_age", lambda r, s: reports.student_ages(s), reports.STUDENT_AGES_SQL, False),
+    ("stored_orphans", lambda r, s: reports.stored_orphans(r, s), reports.STORED_ORPHANS_SQL, False),
 ]
 
 
@@ -100,3 +101,12 @@ def test_reports_match_sql(spark, request, which, name, build, sql, ordered):
         assert got == want
     else:
         assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_stored_orphans_and_unknown_rooms_in_no_report(spark, edge_tables):
+    rooms, students = edge_tables
+    # A made-up student pointing at a room that does not exist.
+    extra = spark.createDataFrame([(None, 99, "S99", 99, "F")], students.schema)
+    with_orphan = students.unionByName(extra)
+    assert _rows(reports.stored_orphans(rooms, with_orphan)) == [(99, 99)]
+    assert sorted(_rows(reports.room_occupancy(rooms, with_orphan))) == sorted(_rows(reports.room_occupancy(rooms, students)))
