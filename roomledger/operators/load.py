@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from roomledger import schemas
 from roomledger.operators.validate import element_id, field_reason, key_reason, raw
 from roomledger.functions.values import fit_to_limit, int32_from_text, parse_iso_instant
-from roomledger.sources.delivered import parse_files
+from roomledger.sources.delivered import explode_all, parse_files
 
 OUTCOME_COLUMNS = ["kind", "file_name", "pos", "run_id", "id", "outcome"]
 
@@ -50,15 +50,8 @@ def delivered_rows(room_files: DataFrame, student_files: DataFrame) -> DataFrame
     readable false, pos null and key_reason 'bad_file'.
     """
     files = parse_files(room_files, schemas.ROOM).unionByName(parse_files(student_files, schemas.STUDENT))
-    rows = files.select(
-        "kind",
-        "file_name",
-        "run_id",
-        "arrived_at",
-        "bytes",
-        "readable",
-        F.posexplode_outer("elements").alias("pos", "fields"),
-    ).where(~F.col("readable") | F.col("pos").isNotNull())
+    keep = F.when(F.col("pos").isNull(), ~F.col("readable")).otherwise(F.lit(True))
+    rows = explode_all(files).where(keep)
     is_room = F.col("kind") == schemas.ROOM
     is_student = F.col("kind") == schemas.STUDENT
     return rows.select(

@@ -20,9 +20,22 @@ ELEMENTS_TYPE = "array<map<string,string>>"
 VARIANT_ELEMENTS_TYPE = "array<variant>"
 
 
-def distinct_files(files: DataFrame) -> DataFrame:
-    """Identical file rows (a file delivered twice) count once."""
-    return files.select("file_name", "run_id", "arrived_at", "body").distinct()
+def distinct_files(files: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Identical file rows (a file delivered twice) count once.
+
+    Rows are hashed on the file's identity into `partitions` parts (default: the
+    session's shuffle partitions) before the distinct: identical rows meet in one part,
+    so the distinct needs no second exchange, and because the count is fixed, adaptive
+    execution does not fold the few, large rows into a single task. Every later parse
+    therefore runs spread over that many tasks.
+    """
+    if partitions is None:
+        partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        files.select("file_name", "run_id", "arrived_at", "body")
+        .repartition(partitions, "file_name", "run_id", "arrived_at")
+        .distinct()
+    )
 
 
 def _array_body(body: Column) -> Column:
@@ -64,14 +77,32 @@ def parse_files(files: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def explode_elements(parsed: DataFrame) -> DataFrame:
-    """One row per element of each readable file: kind, file_name, run_id, arrived_at, pos, fields."""
-    return parsed.where("readable").select(
+# Predicates on parsed bodies are written against the generated position. A predicate on
+# the parse itself (or the one Spark infers for an inner explode) would be pushed below the
+# deduplication into the scan, copying the whole JSON parse into the filter; one that
+# names `pos` has to stay above the generator, where each body has been parsed once.
+
+
+def explode_all(parsed: DataFrame) -> DataFrame:
+    """Every element of every file, plus a row with null pos for each file without any
+    (an unreadable file, or an empty array)."""
+    return parsed.select(
         "kind",
         "file_name",
         "run_id",
         "arrived_at",
-        F.posexplode("elements").alias("pos", "fields"),
+        "bytes",
+        "readable",
+        F.posexplode_outer("elements").alias("pos", "fields"),
+    )
+
+
+def explode_elements(parsed: DataFrame) -> DataFrame:
+    """One row per element of each readable file: kind, file_name, run_id, arrived_at, pos, fields."""
+    return (
+        explode_all(parsed)
+        .where(F.col("pos").isNotNull())
+        .select("kind", "file_name", "run_id", "arrived_at", "pos", "fields")
     )
 
 
@@ -104,16 +135,23 @@ def element_contents(files: DataFrame, kind: str) -> DataFrame:
             F.when(_array_body(F.col("body")), F.from_json(F.col("body"), ELEMENTS_TYPE)).alias("parsed"),
             variants.alias("variants"),
         )
-        .where(F.col("parsed").isNotNull() & ~F.exists("parsed", lambda element: element.isNull()))
+        .withColumn(
+            "parsed",
+            F.when(~F.exists("parsed", lambda element: element.isNull()), F.col("parsed")),
+        )
+    )
+    # Pair each map with its variant inside the file's row, so an exploded element carries
+    # only its own pair and never the whole file's array.
+    pairs = F.transform(
+        "parsed", lambda fields, index: F.struct(fields.alias("fields"), F.get(F.col("variants"), index).alias("variant"))
     )
     exploded = parsed.select(
         "kind",
         "file_name",
         "run_id",
         "arrived_at",
-        "variants",
-        F.posexplode("parsed").alias("pos", "fields"),
-    )
+        F.posexplode_outer(pairs).alias("pos", "pair"),
+    ).where(F.col("pos").isNotNull()).select("kind", "file_name", "run_id", "arrived_at", "pos", "pair.fields", "pair.variant")
     sorted_map_text = F.to_json(F.map_from_entries(F.array_sort(F.map_entries("fields"))))
     return exploded.select(
         "kind",
@@ -122,14 +160,15 @@ def element_contents(files: DataFrame, kind: str) -> DataFrame:
         "arrived_at",
         "pos",
         "fields",
-        F.coalesce(F.to_json(F.get(F.col("variants"), F.col("pos"))), sorted_map_text).alias("content"),
+        F.coalesce(F.to_json(F.col("variant")), sorted_map_text).alias("content"),
     )
 
 
 def unreadable_files(room_files: DataFrame, student_files: DataFrame) -> DataFrame:
     """Files whose body is empty, not valid JSON, or not an array of objects only."""
     both = parse_files(room_files, schemas.ROOM).unionByName(parse_files(student_files, schemas.STUDENT))
-    return both.where(~F.col("readable")).select("kind", "file_name", "run_id", "bytes")
+    unreadable = F.when(F.col("pos").isNull(), ~F.col("readable")).otherwise(F.lit(False))
+    return explode_all(both).where(unreadable).select("kind", "file_name", "run_id", "bytes")
 
 
 def late_files(room_files: DataFrame, student_files: DataFrame) -> DataFrame:
