@@ -32,55 +32,57 @@ def utf16_length(text: Column) -> Column:
     return (F.octet_length(F.encode(text, "UTF-16LE")) / F.lit(2)).cast("int")
 
 
-def exceeds_limit(text: Column, limit: int) -> Column:
-    """True when the text is longer than `limit` UTF-16 units once trailing spaces go."""
-    return utf16_length(F.rtrim(text)) > F.lit(limit)
-
-
-def fit_to_limit(text: Column, limit: int) -> Column:
+def fit_to_limit(text: Column, limit: int, trimmed_units: Column | None = None) -> Column:
     """The text as stored in a column of `limit` UTF-16 units.
 
     Text within the limit is kept as given. Text whose first `limit` units are followed
     only by spaces is cut to those units. Longer text is returned unchanged; the checks
-    reject it before it is stored.
+    reject it before it is stored. `trimmed_units`, the UTF-16 length of the text without
+    trailing spaces, may be passed when already computed.
     """
     trimmed = F.rtrim(text)
-    trimmed_units = utf16_length(trimmed)
-    return (
-        F.when(utf16_length(text) <= F.lit(limit), text)
-        .when(
-            trimmed_units <= F.lit(limit),
-            F.concat(trimmed, F.repeat(F.lit(" "), F.lit(limit) - trimmed_units)),
-        )
-        .otherwise(text)
-    )
+    if trimmed_units is None:
+        trimmed_units = utf16_length(trimmed)
+    # Trailing spaces are one unit each: keep as many as still fit.
+    spaces = F.least(F.lit(limit) - trimmed_units, F.length(text) - F.length(trimmed))
+    return F.when(trimmed_units <= F.lit(limit), F.concat(trimmed, F.repeat(F.lit(" "), spaces))).otherwise(text)
 
 
-def parse_iso_instant(text: Column) -> Column:
-    """The instant an ISO date-first text names, as a timestamp; null when unreadable.
+def _instant_from_parts(parts: Column) -> Column:
+    # parts: year, month, day, hour, minute, second, fraction, offset ("" when absent).
+    def part(index: int) -> Column:
+        return F.get(parts, index)
 
-    A missing offset or Z means UTC, a date alone is midnight UTC, and at most six
-    fraction digits are kept. Impossible dates and times give null. Text is not trimmed.
-    """
+    def number(index: int, default: str) -> Column:
+        return F.when(part(index) == "", F.lit(default)).otherwise(part(index)).cast("int")
 
-    def part(index: int) -> Column:
-        return F.regexp_extract(text, ISO_INSTANT, index)
-
-    matches = text.rlike(ISO_INSTANT)
-    hour = F.when(part(4) == "", F.lit("0")).otherwise(part(4)).cast("int")
-    minute = F.when(part(5) == "", F.lit("0")).otherwise(part(5)).cast("int")
-    second = F.when(part(6) == "", F.lit("00")).otherwise(part(6))
-    fraction = F.substring(F.concat(part(7), F.lit("000000")), 1, 6)
-    seconds = F.concat(second, F.lit("."), fraction).cast("decimal(8,6)")
-    offset = part(8)
+    hour, minute, second = number(3, "0"), number(4, "0"), number(5, "0")
+    fraction = F.substring(F.concat(part(6), F.lit("000000")), 1, 6)
+    seconds = F.concat(second.cast("string"), F.lit("."), fraction).cast("decimal(8,6)")
+    offset = part(7)
     zone = F.when((offset == "") | (offset == "Z"), F.lit("UTC")).otherwise(offset)
-    sane = (hour < 24) & (minute < 60) & (second.cast("int") < 60) & (
+    sane = (hour < 24) & (minute < 60) & (second < 60) & (
         (offset == "") | (offset == "Z") | (F.substring(offset, 2, 2).cast("int") <= 18)
     )
     instant = F.try_make_timestamp(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), hour, minute, seconds, zone
+        part(0).cast("int"), part(1).cast("int"), part(2).cast("int"), hour, minute, seconds, zone
     )
-    return F.when(matches & sane, instant)
+    return F.when(sane, instant)
+
+
+def parse_iso_instant(text: Column) -> Column:
+    """The instant an ISO date-first text names, as a timestamp; null when unreadable.
+
+    A missing offset or Z means UTC, a date alone is midnight UTC, and at most six
+    fraction digits are kept. Impossible dates and times give null. Text is not trimmed.
+
+    The pattern runs once: a full match is rewritten into its eight parts joined by `|`
+    (a text that does not match is left as it is), and the parts are bound once as the
+    argument of a lambda, so no part re-runs the pattern.
+    """
+    joined = F.regexp_replace(text, ISO_INSTANT, "$1|$2|$3|$4|$5|$6|$7|$8")
+    parts = F.when(joined != text, F.split(joined, r"\|"))
+    return F.get(F.transform(F.array(parts), _instant_from_parts), 0)
 
 
 def utc_year(ts: Column) -> Column:

@@ -29,8 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomledger import schemas
-from roomledger.operators.validate import element_id, field_reason, key_reason, raw
-from roomledger.functions.values import fit_to_limit, int32_from_text, parse_iso_instant
+from roomledger.functions.values import fit_to_limit
+from roomledger.operators.validate import field_reason, key_reason, with_values
 from roomledger.sources.delivered import explode_all, parse_files
 
 OUTCOME_COLUMNS = ["kind", "file_name", "pos", "run_id", "id", "outcome"]
@@ -51,19 +51,30 @@ def delivered_rows(room_files: DataFrame, student_files: DataFrame) -> DataFrame
     """
     files = parse_files(room_files, schemas.ROOM).unionByName(parse_files(student_files, schemas.STUDENT))
     keep = F.when(F.col("pos").isNull(), ~F.col("readable")).otherwise(F.lit(True))
-    rows = explode_all(files).where(keep)
+    rows = with_values(explode_all(files).where(keep))
     is_room = F.col("kind") == schemas.ROOM
     is_student = F.col("kind") == schemas.STUDENT
     return rows.select(
-        "*",
-        element_id().alias("id"),
+        "kind",
+        "file_name",
+        "run_id",
+        "arrived_at",
+        "bytes",
+        "readable",
+        "pos",
+        "fields",
+        "id",
         F.when(~F.col("readable"), F.lit(schemas.BAD_FILE)).otherwise(key_reason()).alias("key_reason"),
         F.when(is_room, field_reason(schemas.ROOM)).otherwise(field_reason(schemas.STUDENT)).alias("field_reason"),
-        F.when(is_room, fit_to_limit(raw("name"), schemas.ROOM_NAME_LIMIT)).alias("RoomName"),
-        F.when(is_student, parse_iso_instant(raw("birthday"))).alias("Birthday"),
-        F.when(is_student, fit_to_limit(raw("name"), schemas.STUDENT_NAME_LIMIT)).alias("Name"),
-        F.when(is_student, int32_from_text(raw("room"))).alias("RoomID"),
-        F.when(is_student, fit_to_limit(raw("sex"), schemas.SEX_LIMIT)).alias("Sex"),
+        F.when(
+            is_room, fit_to_limit(F.col("name_text"), schemas.ROOM_NAME_LIMIT, F.col("name_units"))
+        ).alias("RoomName"),
+        F.when(is_student, F.col("birthday_ts")).alias("Birthday"),
+        F.when(
+            is_student, fit_to_limit(F.col("name_text"), schemas.STUDENT_NAME_LIMIT, F.col("name_units"))
+        ).alias("Name"),
+        F.when(is_student, F.col("room_int")).alias("RoomID"),
+        F.when(is_student, fit_to_limit(F.col("sex_text"), schemas.SEX_LIMIT, F.col("sex_units"))).alias("Sex"),
     )
 
 

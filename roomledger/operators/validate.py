@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomledger import schemas
-from roomledger.functions.values import exceeds_limit, fit_to_limit, int32_from_text, parse_iso_instant
+from roomledger.functions.values import int32_from_text, parse_iso_instant, utf16_length
 
 
 def raw(key: str) -> Column:
@@ -47,25 +47,45 @@ def missing_other(kind: str) -> Column:
     return absent
 
 
+def with_values(elements: DataFrame) -> DataFrame:
+    """Add the id and the typed values that checks and stored rows read, each computed once.
+
+    id, name_text, sex_text, birthday_text, room_text (values as delivered),
+    birthday_ts (the instant, or null), room_int (the room key, or null), and name_units
+    / sex_units (UTF-16 length without trailing spaces).
+    """
+    return elements.select(
+        "*",
+        element_id().alias("id"),
+        raw("name").alias("name_text"),
+        raw("sex").alias("sex_text"),
+        raw("birthday").alias("birthday_text"),
+        raw("room").alias("room_text"),
+        parse_iso_instant(raw("birthday")).alias("birthday_ts"),
+        int32_from_text(raw("room")).alias("room_int"),
+        utf16_length(F.rtrim(raw("name"))).alias("name_units"),
+        utf16_length(F.rtrim(raw("sex"))).alias("sex_units"),
+    )
+
+
 def field_failures(kind: str) -> Column:
     """Array of (field, reason) structs for every value that would not fit its column.
 
-    too_long: a name or sex longer than its limit after trailing spaces; bad_type: a
-    student birthday that is not an ISO date-first text, or a room that is not a 32-bit
-    integer. Null and absent values never fail here.
+    Reads the columns of `with_values`. too_long: a name or sex longer than its limit
+    after trailing spaces; bad_type: a student birthday that is not an ISO date-first
+    text, or a room that is not a 32-bit integer. Null and absent values never fail here.
     """
 
     def failure(field: str, reason: str, condition: Column) -> Column:
         return F.when(condition, F.struct(F.lit(field).alias("field"), F.lit(reason).alias("reason")))
 
-    if kind == schemas.ROOM:
-        checks = [failure("name", schemas.TOO_LONG, raw("name").isNotNull() & exceeds_limit(raw("name"), schemas.ROOM_NAME_LIMIT))]
-    else:
-        checks = [
-            failure("name", schemas.TOO_LONG, raw("name").isNotNull() & exceeds_limit(raw("name"), schemas.STUDENT_NAME_LIMIT)),
-            failure("sex", schemas.TOO_LONG, raw("sex").isNotNull() & exceeds_limit(raw("sex"), schemas.SEX_LIMIT)),
-            failure("birthday", schemas.BAD_TYPE, raw("birthday").isNotNull() & parse_iso_instant(raw("birthday")).isNull()),
-            failure("room", schemas.BAD_TYPE, raw("room").isNotNull() & int32_from_text(raw("room")).isNull()),
+    name_limit = schemas.ROOM_NAME_LIMIT if kind == schemas.ROOM else schemas.STUDENT_NAME_LIMIT
+    checks = [failure("name", schemas.TOO_LONG, F.col("name_units") > name_limit)]
+    if kind == schemas.STUDENT:
+        checks += [
+            failure("sex", schemas.TOO_LONG, F.col("sex_units") > schemas.SEX_LIMIT),
+            failure("birthday", schemas.BAD_TYPE, F.col("birthday_text").isNotNull() & F.col("birthday_ts").isNull()),
+            failure("room", schemas.BAD_TYPE, F.col("room_text").isNotNull() & F.col("room_int").isNull()),
         ]
     return F.filter(F.array(*checks), lambda item: item.isNotNull())
 
@@ -73,7 +93,8 @@ def field_failures(kind: str) -> Column:
 def field_reason(kind: str) -> Column:
     """The first reason a keyed element is refused for its other fields, or null.
 
-    Order: a missing required key, then any over-long text, then any value of the wrong type.
+    Reads the columns of `with_values`. Order: a missing required key, then any
+    over-long text, then any value of the wrong type.
     """
     failures = field_failures(kind)
     return (
@@ -83,27 +104,6 @@ def field_reason(kind: str) -> Column:
     )
 
 
-def typed_rooms(elements: DataFrame) -> DataFrame:
-    """Room elements with the stored columns as they would be written, plus their ids."""
-    return elements.select(
-        "*",
-        element_id().alias("id"),
-        fit_to_limit(raw("name"), schemas.ROOM_NAME_LIMIT).alias("RoomName"),
-    )
-
-
-def typed_students(elements: DataFrame) -> DataFrame:
-    """Student elements with the stored columns as they would be written, plus their ids."""
-    return elements.select(
-        "*",
-        element_id().alias("id"),
-        parse_iso_instant(raw("birthday")).alias("Birthday"),
-        fit_to_limit(raw("name"), schemas.STUDENT_NAME_LIMIT).alias("Name"),
-        int32_from_text(raw("room")).alias("RoomID"),
-        fit_to_limit(raw("sex"), schemas.SEX_LIMIT).alias("Sex"),
-    )
-
-
 def project_rooms(elements: DataFrame) -> DataFrame:
     """Typed room records before any validation: name as given, id as an integer or null."""
     return elements.select("file_name", "pos", element_id().alias("RoomID"), raw("name").alias("RoomName"))
@@ -146,7 +146,8 @@ def check_domains(elements: DataFrame) -> DataFrame:
         field_failures(schemas.STUDENT)
     )
     return (
-        elements.where(element_id().isNotNull())
+        with_values(elements)
+        .where(F.col("id").isNotNull())
         .select("kind", "file_name", "pos", F.explode(failures).alias("failure"))
         .select("kind", "file_name", "pos", "failure.field", "failure.reason")
     )
