@@ -20,30 +20,6 @@ XML_NULL = "None"
 FORMATS = ("json", "xml")
 
 
-def _frame_json_arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Turn one partition's JSON object lines into one JSON array document, streaming.
-
-    The first object opens the array, every later one is preceded by a comma, and a last
-    line closes it. The first partition of an empty result writes `[]`.
-    """
-    from pyspark import TaskContext
-
-    opened = False
-    for batch in batches:
-        if batch.empty:
-            continue
-        lines = batch["value"].reset_index(drop=True)
-        prefix = pd.Series([","] * len(lines))
-        if not opened:
-            prefix.iloc[0] = "["
-            opened = True
-        yield pd.DataFrame({"value": prefix + lines})
-    if opened:
-        yield pd.DataFrame({"value": ["]"]})
-    elif TaskContext.get().partitionId() == 0:
-        yield pd.DataFrame({"value": ["[]"]})
-
-
 def _ensure_document(spark: SparkSession, target: str, empty_document: str) -> None:
     # A result with no partitions at all leaves no part file; write the empty document then.
     if spark.read.text(target).limit(1).count() == 0:
@@ -51,9 +27,36 @@ def _ensure_document(spark: SparkSession, target: str, empty_document: str) -> N
 
 
 def export_json(df: DataFrame, target: str) -> None:
-    """Replace `target` with JSON array documents, one object per row, nulls written as null."""
+    """Replace `target` with JSON array documents, one object per row, nulls written as null.
+
+    Spark renders every row as a JSON object; a small Arrow-batched step then frames each
+    partition's objects as one array, streaming, without holding the partition in memory.
+    """
+
+    # Defined here so it is shipped with the task by value: executors need only pandas.
+    def frame_json_arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # The first object opens the array, every later one is preceded by a comma and a
+        # last line closes it; the first partition of an empty result writes [].
+        import pandas
+        from pyspark import TaskContext
+
+        opened = False
+        for batch in batches:
+            if batch.empty:
+                continue
+            lines = batch["value"].reset_index(drop=True)
+            prefix = pandas.Series([","] * len(lines))
+            if not opened:
+                prefix.iloc[0] = "["
+                opened = True
+            yield pandas.DataFrame({"value": prefix + lines})
+        if opened:
+            yield pandas.DataFrame({"value": ["]"]})
+        elif TaskContext.get().partitionId() == 0:
+            yield pandas.DataFrame({"value": ["[]"]})
+
     rows = df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("value"))
-    framed = rows.mapInPandas(_frame_json_arrays, "value string")
+    framed = rows.mapInPandas(frame_json_arrays, "value string")
     framed.write.mode("overwrite").option("maxRecordsPerFile", 0).text(target)
     _ensure_document(df.sparkSession, target, "[]")
 
