@@ -171,6 +171,23 @@ def unreadable_files(room_files: DataFrame, student_files: DataFrame) -> DataFra
     return explode_all(both).where(unreadable).select("kind", "file_name", "run_id", "bytes")
 
 
+# The same result for an engine with JSON functions, over tables room_files and student_files.
+UNREADABLE_FILES_SQL = """
+WITH files AS (
+    SELECT DISTINCT 'room' AS kind, file_name, run_id, arrived_at, body FROM room_files
+    UNION ALL
+    SELECT DISTINCT 'student' AS kind, file_name, run_id, arrived_at, body FROM student_files
+)
+SELECT kind, file_name, run_id, CAST(octet_length(encode(body)) AS BIGINT) AS bytes
+FROM files
+WHERE NOT CASE
+    WHEN NOT json_valid(body) THEN false
+    WHEN json_type(body) <> 'ARRAY' THEN false
+    ELSE coalesce(list_bool_and(list_transform(CAST(body AS JSON[]), lambda e: json_type(e) = 'OBJECT')), true)
+END
+"""
+
+
 def late_files(room_files: DataFrame, student_files: DataFrame) -> DataFrame:
     """Files that landed after some file (of either kind) of a later run had landed.
 

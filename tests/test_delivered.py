@@ -153,3 +153,17 @@ def test_parse_birthday(spark, request, which):
         instant = bf.parse_instant(text)
         want[text] = (instant.replace(tzinfo=None) if instant else None, instant is not None)
     assert got == want
+
+
+@pytest.mark.parametrize("which", FOLDERS)
+def test_unreadable_files_match_sql(spark, request, which):
+    import duckdb
+
+    from roomledger.sources.delivered import UNREADABLE_FILES_SQL
+
+    folder = request.getfixturevalue(which)
+    con = duckdb.connect()
+    for table in ("room_files", "student_files"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{table_path(folder, table)}')")
+    want = sorted(tuple(r) for r in con.execute(UNREADABLE_FILES_SQL).fetchall())
+    assert sorted(tuple(r) for r in jobs.unreadable_files(spark, folder).collect()) == want

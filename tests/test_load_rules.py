@@ -94,3 +94,42 @@ def test_reject_summary_counts_stored_rows(spark, smallest):
     added = jobs.loaded_rooms(spark, smallest).count() - read_rooms(spark, table_path(smallest, "rooms")).count()
     added += jobs.loaded_students(spark, smallest).count() - read_students(spark, table_path(smallest, "students")).count()
     assert stored == added
+
+
+def _walk_details(folder):
+    rooms = pd.read_parquet(table_path(folder, "rooms"))
+    room_rows = bf.distinct_files(pd.read_parquet(table_path(folder, "room_files")))
+    student_rows = bf.distinct_files(pd.read_parquet(table_path(folder, "student_files")))
+    outcomes, new_rooms, _ = _python_walk(folder)
+    stored_run = {}
+    for row in room_rows:
+        for pos, element in enumerate(bf.read_body(row["body"]) or []):
+            if outcomes.get(("room", row["file_name"], row["run_id"], pos), (None, None))[1] == "stored":
+                stored_run[bf.int32(element["id"])] = row["run_id"]
+    students = []
+    for row in student_rows:
+        for pos, element in enumerate(bf.read_body(row["body"]) or []):
+            key = bf.int32(element["id"]) if bf.key_reason(element) is None else None
+            room = bf.int32(element.get("room"))
+            if key is not None and room is not None:
+                students.append((row, pos, key, room))
+    return set(rooms.RoomID), stored_run, students
+
+
+@pytest.mark.parametrize("which", ["smallest", "odd"])
+def test_foreign_key_gaps_and_late_rooms_match_walk(spark, request, which):
+    folder = request.getfixturevalue(which)
+    held, stored_run, students = _walk_details(folder)
+    gaps = {}
+    for _, _, key, room in students:
+        if room not in held and room not in stored_run:
+            elements, keys = gaps.get(room, (0, set()))
+            gaps[room] = (elements + 1, keys | {key})
+    got = {r.RoomID: (r.elements, r.students) for r in jobs.check_foreign_key(spark, folder).collect()}
+    assert got == {room: (n, len(keys)) for room, (n, keys) in gaps.items()}
+    late = {
+        (row["file_name"], pos, key, room, row["run_id"], stored_run[room])
+        for row, pos, key, room in students
+        if room not in held and room in stored_run and stored_run[room] > row["run_id"]
+    }
+    assert {tuple(r) for r in jobs.late_room_refs(spark, folder).collect()} == late
