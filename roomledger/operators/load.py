@@ -17,10 +17,13 @@ within a unit element by element. An element's outcome, first match wins:
 
 A key can only be stored by the first element of its unit, and it is stored in the
 earliest unit whose first element passes every check. So the sequential load needs no
-loop: per (key, unit) the first element is an aggregate, the storing unit of a key is a
-minimum, and every outcome follows from joins on the key. No loop over units runs on
-the driver, and every aggregate combines partially before its shuffle, so a key
-delivered very many times costs one partial row per task, not one giant group.
+loop: per (key, unit) the first element, with its checks, is an aggregate (a
+"candidate"); the unit that stores a key is a minimum over passing candidates; and
+rooms are decided before students, whose orphan check reads the room's storing unit.
+Every element is finally joined once, on its own identity, to its candidate's outcome.
+No loop over units runs on the driver, every aggregate combines partially before its
+shuffle (a key delivered very many times costs one partial row per task), and the only
+joins on a key have one row per key on one side.
 """
 
 from __future__ import annotations
@@ -38,7 +41,7 @@ OUTCOME_COLUMNS = ["kind", "file_name", "pos", "run_id", "id", "outcome"]
 
 def run_unit() -> Column:
     """Load unit of the batch load: one run. Rooms precede students inside a run."""
-    return F.struct(F.col("run_id").alias("run_id"))
+    return F.col("run_id").cast("long")
 
 
 def delivered_rows(room_files: DataFrame, student_files: DataFrame) -> DataFrame:
@@ -78,67 +81,60 @@ def delivered_rows(room_files: DataFrame, student_files: DataFrame) -> DataFrame
     )
 
 
-def _flag_first_in_unit(rows: DataFrame) -> DataFrame:
-    """Add `is_first`: the keyed element that comes first in its (kind, id, unit).
+ELEMENT_KEY = ["kind", "file_name", "run_id", "arrived_at", "pos"]
 
-    Within a unit files go by name (then arrival, should two differ only in that) and
-    elements by position.
 
-    The first element is found by a min aggregate and joined back on the element's own
-    identity, so the join keys are unique and no key, however often delivered, skews it.
+def _candidates(rows: DataFrame) -> DataFrame:
+    """One row per (kind, id, unit): its first keyed element and that element's checks.
+
+    Within a unit files go by name (then arrival, should two differ only in that) and
+    elements by position. A sort-based partial aggregate finds the first element before
+    the shuffle, so a key delivered very many times costs one row per task.
     """
-    keyed = rows.where(F.col("key_reason").isNull())
-    firsts = (
-        keyed.groupBy("kind", "id", "unit")
-        .agg(F.min(F.struct("file_name", "arrived_at", "pos")).alias("first"))
-        .select(
-            "kind",
-            "id",
-            "unit",
-            F.col("first.file_name").alias("file_name"),
-            F.col("first.arrived_at").alias("arrived_at"),
-            F.col("first.pos").alias("pos"),
-            F.lit(True).alias("is_first"),
-        )
-    )
-    return rows.join(firsts, ["kind", "id", "unit", "file_name", "arrived_at", "pos"], "left").withColumn(
-        "is_first", F.coalesce("is_first", F.lit(False))
+    first = F.min(F.struct("file_name", "arrived_at", "pos", "run_id", "field_reason", "RoomID"))
+    return (
+        rows.where(F.col("key_reason").isNull())
+        .groupBy("kind", "id", "unit")
+        .agg(first.alias("first"))
+        .select("kind", "id", "unit", "first.*")
     )
 
 
-def _key_status(flagged: DataFrame, kind: str, stored_keys: DataFrame, passes: Column) -> DataFrame:
-    """Per key of `kind`: pre_stored (held before the load) or stored_unit (the earliest
-    unit whose first element passes every check). Keys neither way are absent."""
-    before = (
-        stored_keys.select(F.col("key").cast("bigint").alias("id"))
-        .distinct()
-        .select(F.lit(kind).alias("kind"), "id", F.lit(True).alias("pre_stored"))
-    )
-    storing = (
-        flagged.where((F.col("kind") == kind) & F.col("is_first") & passes)
-        .join(before, ["kind", "id"], "left_anti")
-        .groupBy("kind", "id")
-        .agg(F.min("unit").alias("stored_unit"))
-    )
-    return before.unionByName(storing, allowMissingColumns=True)
+def _key_status(passing: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """Per key: pre_stored (held before the load) or stored_unit, the earliest unit whose
+    first element passes every check. Keys stored neither way are absent; one row per key."""
+    before = stored_keys.select(F.col("key").cast("bigint").alias("id")).distinct()
+    storing = passing.join(before, "id", "left_anti").groupBy("id").agg(F.min("unit").alias("stored_unit"))
+    return before.withColumn("pre_stored", F.lit(True)).unionByName(storing, allowMissingColumns=True)
 
 
-def _room_known(flagged: DataFrame, room_status: DataFrame) -> DataFrame:
-    """Join each student row to the status of its room (one row per room on the right)."""
+def _with_room_check(student_candidates: DataFrame, room_status: DataFrame) -> DataFrame:
+    """Add check_reason to student candidates: their field reason, else orphan when the
+    room is neither held before nor stored by this or an earlier unit."""
     rooms = room_status.select(
         F.col("id").alias("room_key"),
         F.col("pre_stored").alias("room_pre_stored"),
         F.col("stored_unit").alias("room_unit"),
     )
-    joined = flagged.join(rooms, F.col("RoomID") == F.col("room_key"), "left")
     room_ok = F.col("RoomID").isNull() | F.coalesce("room_pre_stored", F.lit(False)) | (
         F.col("room_unit") <= F.col("unit")
     )
-    check_reason = F.when(
-        F.col("kind") == schemas.STUDENT,
-        F.coalesce(F.col("field_reason"), F.when(~F.coalesce(room_ok, F.lit(False)), F.lit(schemas.ORPHAN))),
-    ).otherwise(F.col("field_reason"))
-    return joined.withColumn("check_reason", check_reason)
+    orphan = F.when(~F.coalesce(room_ok, F.lit(False)), F.lit(schemas.ORPHAN))
+    return (
+        student_candidates.join(rooms, F.col("RoomID") == F.col("room_key"), "left")
+        .withColumn("check_reason", F.coalesce(F.col("field_reason"), orphan))
+        .drop("room_key", "room_pre_stored", "room_unit")
+    )
+
+
+def _decide(candidates: DataFrame, status: DataFrame) -> DataFrame:
+    outcome = (
+        F.when(F.coalesce("pre_stored", F.lit(False)), F.lit(schemas.SKIPPED))
+        .when(F.col("stored_unit") < F.col("unit"), F.lit(schemas.SKIPPED))
+        .when(F.col("check_reason").isNotNull(), F.col("check_reason"))
+        .otherwise(F.lit(schemas.STORED))
+    )
+    return candidates.join(status, "id", "left").select(*ELEMENT_KEY, outcome.alias("first_outcome"))
 
 
 def resolve_load(
@@ -150,29 +146,26 @@ def resolve_load(
     """Outcome of every row of `delivered_rows`, loading into `rooms` and `students`.
 
     `unit` orders the load (default: one run per unit); it must compare across kinds, a
-    room's unit being no later than the student units it serves. Returns the input
-    columns plus unit, is_first, room_key, room_pre_stored, room_unit, check_reason,
-    pre_stored, stored_unit and `outcome`.
+    room's unit being no later than the student units it serves. Keys and units are
+    decided on candidate rows only (one per key and unit); every element is then joined
+    once, on its own identity, to the outcome of its candidate. Returns the input columns
+    plus `unit` and `outcome`.
     """
-    unit = run_unit() if unit is None else unit
-    flagged = _flag_first_in_unit(rows.withColumn("unit", unit))
+    rows = rows.withColumn("unit", run_unit() if unit is None else unit)
+    candidates = _candidates(rows)
+
+    room_candidates = candidates.where(F.col("kind") == schemas.ROOM).withColumn("check_reason", F.col("field_reason"))
     room_status = _key_status(
-        flagged, schemas.ROOM, rooms.select(F.col("RoomID").alias("key")), F.col("field_reason").isNull()
+        room_candidates.where(F.col("check_reason").isNull()), rooms.select(F.col("RoomID").alias("key"))
     )
-    checked = _room_known(flagged, room_status)
+    student_candidates = _with_room_check(candidates.where(F.col("kind") == schemas.STUDENT), room_status)
     student_status = _key_status(
-        checked, schemas.STUDENT, students.select(F.col("StudentID").alias("key")), F.col("check_reason").isNull()
+        student_candidates.where(F.col("check_reason").isNull()), students.select(F.col("StudentID").alias("key"))
     )
-    status = room_status.unionByName(student_status)
-    outcome = (
-        F.when(F.col("key_reason").isNotNull(), F.col("key_reason"))
-        .when(~F.col("is_first"), F.lit(schemas.SKIPPED))
-        .when(F.coalesce("pre_stored", F.lit(False)), F.lit(schemas.SKIPPED))
-        .when(F.col("stored_unit") < F.col("unit"), F.lit(schemas.SKIPPED))
-        .when(F.col("check_reason").isNotNull(), F.col("check_reason"))
-        .otherwise(F.lit(schemas.STORED))
-    )
-    return checked.join(status, ["kind", "id"], "left").withColumn("outcome", outcome)
+    decided = _decide(room_candidates, room_status).unionByName(_decide(student_candidates, student_status))
+
+    outcome = F.coalesce(F.col("key_reason"), F.col("first_outcome"), F.lit(schemas.SKIPPED))
+    return rows.join(decided, ELEMENT_KEY, "left").withColumn("outcome", outcome).drop("first_outcome")
 
 
 def room_status(resolved: DataFrame) -> DataFrame:
