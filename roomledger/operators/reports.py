@@ -182,7 +182,7 @@ def empty_rooms(rooms: DataFrame, students: DataFrame) -> DataFrame:
 
 
 def stored_orphans(rooms: DataFrame, students: DataFrame) -> DataFrame:
-    """Stored students whose RoomID names no room: the reference the table does not enforce.
+    """Stored students whose RoomID names no room: the foreign key the table does not enforce.
 
     These students are counted in no room report, so a non-empty result means the room
     reports undercount. Room keys are deduplicated before the anti join.
