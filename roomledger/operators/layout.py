@@ -22,6 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from roomledger import schemas
+from roomledger.session import shuffle_partitions
 from roomledger.sources.tables import conform
 
 STUDENT_SORT = ("RoomID", "Birthday", "Sex")
@@ -53,7 +54,7 @@ def cluster_tables(
     bucket holds a few hundred megabytes. Returns the table names.
     """
     if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = shuffle_partitions(spark)
     version = uuid.uuid4().hex[:12]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     # Materialise the inputs under temporary names first: the inputs may be the very

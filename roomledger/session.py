@@ -48,3 +48,9 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def shuffle_partitions(spark: SparkSession, default: int = 200) -> int:
+    """The session's shuffle partition count, or `default` when it is not a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", str(default))
+    return int(value) if str(value).isdigit() else default

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger import schemas
+from roomledger.session import shuffle_partitions
 
 ELEMENTS_TYPE = "array<map<string,string>>"
 # Each element again, as variant values: keeps JSON types apart (12 is not "12") and
@@ -30,7 +31,7 @@ def distinct_files(files: DataFrame, partitions: int | None = None) -> DataFrame
     therefore runs spread over that many tasks.
     """
     if partitions is None:
-        partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(files.sparkSession)
     return (
         files.select("file_name", "run_id", "arrived_at", "body")
         .repartition(partitions, "file_name", "run_id", "arrived_at")
