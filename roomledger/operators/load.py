@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from roomledger import schemas
 from roomledger.functions.values import fit_to_limit
 from roomledger.operators.validate import field_reason, key_reason, with_values
+from roomledger.operators.skew import HOT_KEY_ROWS, split_hot_join
 from roomledger.sources.delivered import explode_all, parse_files
 
 OUTCOME_COLUMNS = ["kind", "file_name", "pos", "run_id", "id", "outcome"]
@@ -108,9 +109,10 @@ def _key_status(passing: DataFrame, stored_keys: DataFrame) -> DataFrame:
     return before.withColumn("pre_stored", F.lit(True)).unionByName(storing, allowMissingColumns=True)
 
 
-def _with_room_check(student_candidates: DataFrame, room_status: DataFrame) -> DataFrame:
+def _with_room_check(student_candidates: DataFrame, room_status: DataFrame, hot_key_rows: int) -> DataFrame:
     """Add check_reason to student candidates: their field reason, else orphan when the
-    room is neither held before nor stored by this or an earlier unit."""
+    room is neither held before nor stored by this or an earlier unit. Crowded rooms are
+    looked up through a broadcast of their own status rows only."""
     rooms = room_status.select(
         F.col("id").alias("room_key"),
         F.col("pre_stored").alias("room_pre_stored"),
@@ -121,7 +123,7 @@ def _with_room_check(student_candidates: DataFrame, room_status: DataFrame) -> D
     )
     orphan = F.when(~F.coalesce(room_ok, F.lit(False)), F.lit(schemas.ORPHAN))
     return (
-        student_candidates.join(rooms, F.col("RoomID") == F.col("room_key"), "left")
+        split_hot_join(student_candidates, rooms, "RoomID", "room_key", "left", hot_key_rows)
         .withColumn("check_reason", F.coalesce(F.col("field_reason"), orphan))
         .drop("room_key", "room_pre_stored", "room_unit")
     )
@@ -142,6 +144,7 @@ def resolve_load(
     rooms: DataFrame,
     students: DataFrame,
     unit: Column | None = None,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Outcome of every row of `delivered_rows`, loading into `rooms` and `students`.
 
@@ -149,7 +152,8 @@ def resolve_load(
     room's unit being no later than the student units it serves. Keys and units are
     decided on candidate rows only (one per key and unit); every element is then joined
     once, on its own identity, to the outcome of its candidate. Returns the input columns
-    plus `unit` and `outcome`.
+    plus `unit` and `outcome`. Rooms with at least `hot_key_rows` candidate students
+    are handled apart (see `operators.skew`).
     """
     rows = rows.withColumn("unit", run_unit() if unit is None else unit)
     candidates = _candidates(rows)
@@ -158,7 +162,7 @@ def resolve_load(
     room_status = _key_status(
         room_candidates.where(F.col("check_reason").isNull()), rooms.select(F.col("RoomID").alias("key"))
     )
-    student_candidates = _with_room_check(candidates.where(F.col("kind") == schemas.STUDENT), room_status)
+    student_candidates = _with_room_check(candidates.where(F.col("kind") == schemas.STUDENT), room_status, hot_key_rows)
     student_status = _key_status(
         student_candidates.where(F.col("check_reason").isNull()), students.select(F.col("StudentID").alias("key"))
     )
@@ -214,31 +218,34 @@ def _pointing_students(resolved: DataFrame) -> DataFrame:
     )
 
 
-def check_foreign_key(resolved: DataFrame, rooms: DataFrame) -> DataFrame:
+def check_foreign_key(resolved: DataFrame, rooms: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Room ids that keyed student elements point to but no room record provides.
 
     A room is known when it is in `rooms` or stored by the load, in any run. Per unknown
     room: `elements` pointing to it and `students`, their distinct ids.
     """
-    known = rooms.select("RoomID").unionByName(added_rooms(resolved).select("RoomID"))
+    known = (
+        rooms.select("RoomID").unionByName(added_rooms(resolved).select("RoomID")).distinct()
+        .select(F.col("RoomID").alias("room_key"))
+    )
+    pointing = _pointing_students(resolved).select(F.col("RoomID").cast("bigint").alias("RoomID"), "id")
     return (
-        _pointing_students(resolved)
-        .select(F.col("RoomID").cast("bigint").alias("RoomID"), "id")
-        .join(known, "RoomID", "left_anti")
+        split_hot_join(pointing, known, "RoomID", "room_key", "left_anti", hot_key_rows)
         .groupBy("RoomID")
         .agg(F.count(F.lit(1)).alias("elements"), F.count_distinct("id").alias("students"))
     )
 
 
-def late_room_refs(resolved: DataFrame, rooms: DataFrame) -> DataFrame:
+def late_room_refs(resolved: DataFrame, rooms: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Keyed student elements whose room (not held before) is first stored in a later run."""
     first_runs = room_status(resolved).join(rooms.select("RoomID"), "RoomID", "left_anti").select(
-        "RoomID", F.col("stored_run").alias("room_run")
+        F.col("RoomID").alias("room_key"), F.col("stored_run").alias("room_run")
+    )
+    pointing = _pointing_students(resolved).select(
+        "file_name", "pos", F.col("id").cast("bigint").alias("StudentID"), F.col("RoomID").cast("bigint"), "run_id"
     )
     return (
-        _pointing_students(resolved)
-        .select("file_name", "pos", F.col("id").cast("bigint").alias("StudentID"), F.col("RoomID").cast("bigint"), "run_id")
-        .join(first_runs, "RoomID")
+        split_hot_join(pointing, first_runs, "RoomID", "room_key", "inner", hot_key_rows)
         .where(F.col("room_run") > F.col("run_id"))
         .select("file_name", "pos", "StudentID", "RoomID", "run_id", "room_run")
     )

@@ -61,3 +61,28 @@ def test_load_does_not_depend_on_partitioning(spark, odd):
         students.repartition(9),
     )
     assert _rows(load.load_outcomes(shuffled)) == base
+
+
+def test_crowded_rooms_split_off_give_same_results(spark, odd):
+    rooms = read_rooms(spark, table_path(odd, "rooms"))
+    students = read_students(spark, table_path(odd, "students"))
+    rows = load.delivered_rows(read_files(spark, table_path(odd, "room_files")), read_files(spark, table_path(odd, "student_files")))
+    plain = load.resolve_load(rows, rooms, students)
+    # A threshold this low makes room 1000 and many others count as crowded.
+    split = load.resolve_load(rows, rooms, students, hot_key_rows=3)
+    assert _rows(load.load_outcomes(split)) == _rows(load.load_outcomes(plain))
+    assert _rows(load.check_foreign_key(plain, rooms, hot_key_rows=2)) == _rows(load.check_foreign_key(plain, rooms))
+    assert _rows(load.late_room_refs(plain, rooms, hot_key_rows=2)) == _rows(load.late_room_refs(plain, rooms))
+    assert load.late_room_refs(plain, rooms, hot_key_rows=2).count() > 0
+
+
+def test_split_join_broadcasts_only_hot_rows(spark):
+    from roomledger.operators.skew import hot_keys, split_hot_join
+
+    # Made-up rows: key 1 is crowded, keys 2 and 3 are not, key 4 has no partner.
+    large = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 0), (3, 0), (4, 0), (None, 0)], "k long, v long")
+    small = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "key long, name string")
+    assert [r[0] for r in hot_keys(large, "k", 10).collect()] == [1]
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        want = _rows(large.join(small, large.k == small.key, how))
+        assert _rows(split_hot_join(large, small, "k", "key", how, 10)) == want
