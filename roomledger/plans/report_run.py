@@ -7,6 +7,7 @@ Every step raises on failure; nothing is turned into an empty result.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,11 +43,16 @@ def report_run(
         "widest_age_spread_rooms": reports.widest_age_spread_rooms(rooms, students, limit, as_of),
         "mixed_sex_rooms": reports.mixed_sex_rooms(rooms, students),
     }
-    written = []
-    for name, result in results.items():
+
+    def export_and_count(name: str) -> tuple[str, int]:
         target = f"{output}/{name}.{fmt}"
-        export_result(result, target, fmt)
-        written.append((name, read_export(spark, target, fmt, result.schema).count()))
+        export_result(results[name], target, fmt)
+        return name, read_export(spark, target, fmt, results[name].schema).count()
+
+    # The four exports are independent Spark jobs: submit them together so the cluster
+    # schedules their tasks side by side. Only the four counts come back to the driver.
+    with ThreadPoolExecutor(max_workers=len(results)) as pool:
+        written = list(pool.map(export_and_count, results))
 
     cluster_tables(spark, rooms, students, f"{warehouse}/clustered", database or "roomledger", buckets)
     return spark.createDataFrame(written, "report string, row_count bigint")
