@@ -11,8 +11,11 @@ files and no single writer task receives it. (A reader can turn bucketed scans o
 spark.sql.sources.bucketing.enabled=false for such data; the reports then combine
 partial aggregates before their one small shuffle.)
 
-The tables are written to a new folder each time and the catalog entry is re-pointed,
-so laying out a table that is itself the previous layout works and gives the same rows.
+The layout is a copy kept beside the stored tables, as catalog tables `rooms_by_room`
+and `students_by_room`: loads keep appending to the stored tables, and the layout is
+rebuilt after them. It is written to a new folder each time and the catalog entry is
+re-pointed, so laying out a table that is itself the previous layout works and gives the
+same rows.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from roomledger.session import shuffle_partitions
 from roomledger.sources.tables import conform
 
 STUDENT_SORT = ("RoomID", "Birthday", "Sex")
+ROOMS_TABLE = "rooms_by_room"
+STUDENTS_TABLE = "students_by_room"
 
 
 def _save_bucketed(df: DataFrame, table: str, path: str, buckets: int, sort_by: tuple[str, ...]) -> None:
@@ -48,7 +53,8 @@ def cluster_tables(
     buckets: int | None = None,
 ) -> dict[str, str]:
     """Write rooms and students bucketed by RoomID (students sorted by RoomID, Birthday,
-    Sex) as catalog tables `<database>.rooms` and `<database>.students` under `location`.
+    Sex) as catalog tables `<database>.rooms_by_room` and `<database>.students_by_room`
+    under `location`.
 
     `buckets` defaults to the session's shuffle partition count; at scale choose it so a
     bucket holds a few hundred megabytes. Returns the table names.
@@ -59,7 +65,7 @@ def cluster_tables(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     # Materialise the inputs under temporary names first: the inputs may be the very
     # tables being replaced, and Spark refuses to overwrite a table it is reading.
-    names = {"rooms": f"`{database}`.`rooms`", "students": f"`{database}`.`students`"}
+    names = {"rooms": f"`{database}`.`{ROOMS_TABLE}`", "students": f"`{database}`.`{STUDENTS_TABLE}`"}
     staged_rooms = f"`{database}`.`rooms_{version}`"
     staged_students = f"`{database}`.`students_{version}`"
     _save_bucketed(conform(rooms, schemas.ROOMS), staged_rooms, f"{location}/rooms/{version}", buckets, ("RoomID",))
@@ -73,8 +79,8 @@ def cluster_tables(
 
 
 def clustered_rooms(spark: SparkSession, database: str = "roomledger") -> DataFrame:
-    return spark.table(f"`{database}`.`rooms`")
+    return spark.table(f"`{database}`.`{ROOMS_TABLE}`")
 
 
 def clustered_students(spark: SparkSession, database: str = "roomledger") -> DataFrame:
-    return spark.table(f"`{database}`.`students`")
+    return spark.table(f"`{database}`.`{STUDENTS_TABLE}`")

@@ -24,7 +24,7 @@ def test_same_rows_and_bucket_spec(spark, clustered):
     rooms, students, _ = clustered
     assert _rows(clustered_students(spark, "layout_test")) == _rows(students)
     assert _rows(clustered_rooms(spark, "layout_test")) == _rows(rooms)
-    detail = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED layout_test.students").collect()}
+    detail = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED layout_test.students_by_room").collect()}
     assert detail["Num Buckets"] == "4"
     assert detail["Bucket Columns"] == "[`RoomID`]"
     assert detail["Sort Columns"] == "[`RoomID`, `Birthday`, `Sex`]"

@@ -34,4 +34,5 @@ def test_report_run_writes_each_report_once(spark, smallest, scratch):
     for name in got:
         documents = glob.glob(f"{scratch}/out/{name}.json/part-*")
         assert sum(len(json.load(open(p))) for p in documents) == got[name]
+    assert spark.table("pipeline_test.students_by_room").count() == students.count()
     assert spark.table("pipeline_test.students").count() == students.count()
