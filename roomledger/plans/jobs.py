@@ -13,9 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomledger import schemas
 from roomledger.operators import keys, load, reports, validate
+from roomledger.operators.layout import cluster_tables, clustered_students
+from roomledger.plans.load_job import incremental_load as run_load
+from roomledger.plans.report_run import report_run as run_report_job
 from roomledger.session import fresh_dir
 from roomledger.sources import delivered
-from roomledger.sources.tables import read_files, read_rooms, read_students, stage, table_path
+from roomledger.sources.export import export_result, read_export
+from roomledger.sources.tables import (
+    append_rows,
+    ensure_storage,
+    read_files,
+    read_rooms,
+    read_students,
+    stage,
+    table_path,
+)
+from roomledger.streaming.feed import feed_students, seed_feed, start_feed
 
 
 def _rooms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,9 +193,6 @@ def late_room_refs(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files into a fresh warehouse seeded with the folder's stored
     tables, writing tables, quarantine and load log; returns the load's outcomes."""
-    from roomledger.plans.load_job import incremental_load as run_load
-    from roomledger.sources.tables import append_rows, ensure_storage
-
     warehouse = fresh_dir(spark, "warehouse")
     paths = ensure_storage(spark, warehouse)
     append_rows(_rooms(spark, data_dir), paths["rooms"], schemas.ROOMS)
@@ -194,7 +204,6 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _export_round_trip(spark: SparkSession, result: DataFrame, name: str, format_name: str) -> DataFrame:
-    from roomledger.sources.export import export_result, read_export
 
     target = f"{fresh_dir(spark, 'export')}/{name}.{format_name.lower()}"
     export_result(result, target, format_name)
@@ -221,7 +230,6 @@ def export_result(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_students(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
     """Rewrite rooms and students bucketed and sorted by room; returns the new students table."""
-    from roomledger.operators.layout import cluster_tables, clustered_students
 
     cluster_tables(spark, _rooms(spark, data_dir), _students(spark, data_dir), fresh_dir(spark, "layout"), buckets=buckets)
     return clustered_students(spark)
@@ -233,7 +241,6 @@ def cluster_students(spark: SparkSession, data_dir: str, buckets: int | None = N
 def stream_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the folder's delivered files through the streaming load, starting from its
     stored tables; returns the students table once everything landed is loaded."""
-    from roomledger.streaming.feed import feed_students, seed_feed, start_feed
 
     work = fresh_dir(spark, "feed")
     seed_feed(spark, f"{work}/warehouse", _rooms(spark, data_dir), _students(spark, data_dir))
@@ -254,13 +261,11 @@ def stream_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_run(spark: SparkSession, data_dir: str, export_format: str = "json") -> DataFrame:
     """Run load, reports, exports and layout into a fresh warehouse seeded with the
     folder's stored tables; returns the row count each report wrote."""
-    from roomledger.plans.report_run import report_run as run_job
-    from roomledger.sources.tables import append_rows, ensure_storage
 
     work = fresh_dir(spark, "report-run")
     paths = ensure_storage(spark, f"{work}/warehouse")
     append_rows(_rooms(spark, data_dir), paths["rooms"], schemas.ROOMS)
     append_rows(_students(spark, data_dir), paths["students"], schemas.STUDENTS)
-    return run_job(
+    return run_report_job(
         spark, _room_files(spark, data_dir), _student_files(spark, data_dir), f"{work}/warehouse", f"{work}/output", export_format
     )

@@ -29,7 +29,7 @@ from roomledger.operators.load import (
     load_outcomes,
     resolve_load,
 )
-from roomledger.sources.tables import append_rows, ensure_storage, read_rooms, read_students, stage
+from roomledger.sources.tables import append_rows, ensure_storage, read_if_present, read_rooms, read_students, stage
 
 REFUSED = [
     schemas.BAD_FILE,
@@ -65,12 +65,10 @@ def _ledger_entries(files: DataFrame, kind: str) -> DataFrame:
 
 def unloaded_files(spark: SparkSession, files: DataFrame, kind: str, ledger: str) -> DataFrame:
     """The file rows of `kind` not yet recorded in the ledger at `ledger`."""
-    try:
-        done = spark.read.parquet(ledger).where(F.col("kind") == kind).drop("kind", "load_id")
-    except Exception as error:
-        if "PATH_NOT_FOUND" not in str(error) and "does not exist" not in str(error):
-            raise
+    recorded = read_if_present(spark, ledger)
+    if recorded is None:
         return files
+    done = recorded.where(F.col("kind") == kind).drop("kind", "load_id")
     keyed = files.withColumn("digest", F.sha2(F.col("body"), 256))
     return keyed.join(done, ["file_name", "run_id", "arrived_at", "digest"], "left_anti").drop("digest")
 

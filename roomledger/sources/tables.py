@@ -6,6 +6,7 @@ caller needs, so Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,15 +36,26 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in schema.fields])
 
 
+def missing_path(error: Exception) -> bool:
+    """True when Spark refused to read because the path does not exist."""
+    return isinstance(error, AnalysisException) and error.getCondition() == "PATH_NOT_FOUND"
+
+
+def read_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at `path`, or None when nothing was ever written there."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if missing_path(error):
+            return None
+        raise
+
+
 def ensure_table(spark: SparkSession, path: str, schema) -> None:
     """Create an empty Parquet table at `path` unless one is there already."""
-    try:
-        spark.read.schema(schema).parquet(path).limit(0).collect()
-        return
-    except Exception as error:  # a missing folder is the only expected failure
-        if "PATH_NOT_FOUND" not in str(error) and "does not exist" not in str(error):
-            raise
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    if read_if_present(spark, path, schema) is None:
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
 
 def ensure_storage(spark: SparkSession, warehouse: str, database: str | None = None) -> dict[str, str]:

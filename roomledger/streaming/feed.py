@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roomledger import schemas
 from roomledger.operators.load import added_rooms, added_students, delivered_rows, load_outcomes, resolve_load
 from roomledger.plans.load_job import REFUSED, RESOLVED_COLUMNS
-from roomledger.sources.tables import conform, stage
+from roomledger.sources.tables import conform, read_if_present, stage
 
 BATCH = "batch"
 SEED_BATCH = -1
@@ -51,11 +51,8 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def _before(spark: SparkSession, path: str, batch_id: int, schema) -> DataFrame:
     """Rows of a batch-partitioned table written by batches earlier than `batch_id`."""
-    try:
-        frame = spark.read.parquet(path)
-    except Exception as error:
-        if "PATH_NOT_FOUND" not in str(error) and "does not exist" not in str(error):
-            raise
+    frame = read_if_present(spark, path)
+    if frame is None:
         return spark.createDataFrame([], schema)
     return frame.where(F.col(BATCH) < batch_id).drop(BATCH)
 
