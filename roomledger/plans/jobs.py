@@ -18,7 +18,7 @@ from roomledger.plans.load_job import incremental_load as run_load
 from roomledger.plans.report_run import report_run as run_report_job
 from roomledger.session import fresh_dir
 from roomledger.sources import delivered
-from roomledger.sources.export import export_result, read_export
+from roomledger.sources import export as exports
 from roomledger.sources.tables import (
     append_rows,
     ensure_storage,
@@ -206,8 +206,8 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def _export_round_trip(spark: SparkSession, result: DataFrame, name: str, format_name: str) -> DataFrame:
 
     target = f"{fresh_dir(spark, 'export')}/{name}.{format_name.lower()}"
-    export_result(result, target, format_name)
-    return read_export(spark, target, format_name, result.schema)
+    exports.export_result(result, target, format_name)
+    return exports.read_export(spark, target, format_name, result.schema)
 
 
 def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
