@@ -124,6 +124,11 @@ def start_feed(
 
     `available_now` loads what has landed and stops; otherwise the stream runs with
     `processing_time` triggers. Restarting with the same `checkpoint` resumes it.
+
+    Files are ordered by arrival within a micro-batch, and a later micro-batch is taken
+    to hold later arrivals. A batch normally covers everything landed since the last
+    one; `max_files_per_trigger` caps each of the two streams separately, so set it only
+    where files of both kinds land in arrival order.
     """
     landed = _file_stream(spark, room_source, schemas.ROOM, max_files_per_trigger).unionByName(
         _file_stream(spark, student_source, schemas.STUDENT, max_files_per_trigger)
