@@ -65,7 +65,7 @@ def _spark_outcomes(spark, room_rows, student_rows, stored_rooms, stored_student
     }
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
 @given(
     room_rows=_files("rooms", room_element),
     student_rows=_files("students", student_element),

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from roomledger.operators import load, reports
 from roomledger.plans import jobs
-from roomledger.sources.tables import read_files, read_rooms, read_students, table_path
+from roomledger.session import fresh_dir
+from roomledger.sources.tables import read_files, read_rooms, read_students, stage, table_path
 
 
 def _plan(df):
@@ -66,8 +67,12 @@ def test_load_does_not_depend_on_partitioning(spark, odd):
 def test_crowded_rooms_split_off_give_same_results(spark, odd):
     rooms = read_rooms(spark, table_path(odd, "rooms"))
     students = read_students(spark, table_path(odd, "students"))
-    rows = load.delivered_rows(read_files(spark, table_path(odd, "room_files")), read_files(spark, table_path(odd, "student_files")))
-    plain = load.resolve_load(rows, rooms, students)
+    rows = stage(
+        spark,
+        load.delivered_rows(read_files(spark, table_path(odd, "room_files")), read_files(spark, table_path(odd, "student_files"))),
+        fresh_dir(spark, "rows"),
+    )
+    plain = stage(spark, load.resolve_load(rows, rooms, students).drop("fields"), fresh_dir(spark, "resolved"))
     # A threshold this low makes room 1000 and many others count as crowded.
     split = load.resolve_load(rows, rooms, students, hot_key_rows=3)
     assert _rows(load.load_outcomes(split)) == _rows(load.load_outcomes(plain))
