@@ -5,11 +5,12 @@ rooms are bucketed alike by RoomID with the same bucket count. With both tables
 through the catalog, a report's aggregation by RoomID and its join to rooms find the
 rows already partitioned by key, so the plan has no exchange.
 
-The write itself does not shuffle by RoomID: every task writes its own sorted file per
-bucket it holds, so a room holding a large share of all students is spread over many
-files and no single writer task receives it. (A reader can turn bucketed scans off with
-spark.sql.sources.bucketing.enabled=false for such data; the reports then combine
-partial aggregates before their one small shuffle.)
+Before writing, rows are rebalanced on their bucket number (Spark's REBALANCE): each
+writer task receives whole buckets, so a bucket becomes about one sorted file instead
+of one file per input task, and adaptive execution splits any bucket too large for one
+task (a room holding a third of all students) across several writers. (A reader can
+turn bucketed scans off with spark.sql.sources.bucketing.enabled=false for such data;
+the reports then combine partial aggregates before their one small shuffle.)
 
 The layout is a copy kept beside the stored tables, as catalog tables `rooms_by_room`
 and `students_by_room`: loads keep appending to the stored tables, and the layout is
@@ -23,6 +24,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomledger import schemas
 from roomledger.session import shuffle_partitions
@@ -33,9 +35,16 @@ ROOMS_TABLE = "rooms_by_room"
 STUDENTS_TABLE = "students_by_room"
 
 
+def _by_bucket(df: DataFrame, buckets: int) -> DataFrame:
+    # The bucket number Spark's bucketed writer gives a row: Murmur3 hash of RoomID mod n.
+    bucket = F.pmod(F.hash("RoomID"), F.lit(buckets))
+    return df.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+
+
 def _save_bucketed(df: DataFrame, table: str, path: str, buckets: int, sort_by: tuple[str, ...]) -> None:
     (
-        df.write.mode("overwrite")
+        _by_bucket(df, buckets)
+        .write.mode("overwrite")
         .format("parquet")
         .bucketBy(buckets, "RoomID")
         .sortBy(*sort_by)

@@ -66,3 +66,14 @@ def test_files_are_sorted_by_room_birthday_sex(spark, clustered):
         ]
         keys = [tuple((present, str(v) if isinstance(v, str) else v) for present, v in key) for key in keys]
         assert keys == sorted(keys)
+
+
+def test_each_bucket_is_about_one_file(spark, clustered):
+    import glob
+    import re
+
+    _, _, location = clustered
+    names = [p.rsplit("/", 1)[1] for p in glob.glob(f"{location}/students/*/part-*.parquet")]
+    buckets = [re.search(r"_(\d{5})\.c\d+", name).group(1) for name in names]
+    # Rebalanced on the bucket number: no bucket is scattered over every writer task.
+    assert len(buckets) <= 2 * len(set(buckets))
