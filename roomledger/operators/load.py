@@ -207,6 +207,22 @@ def loaded_students(students: DataFrame, resolved: DataFrame) -> DataFrame:
     return students.select(*[f.name for f in schemas.STUDENTS.fields]).unionByName(added_students(resolved))
 
 
+def refused_elements(resolved: DataFrame) -> DataFrame:
+    """Every refused element (and unreadable file) with its reason and its content as JSON
+    text, so that it can be corrected and delivered again. Skipped and stored are not refusals."""
+    refused = [
+        schemas.BAD_FILE,
+        schemas.MISSING_FIELD,
+        schemas.NULL_KEY,
+        schemas.BAD_TYPE,
+        schemas.TOO_LONG,
+        schemas.ORPHAN,
+    ]
+    return resolved.where(F.col("outcome").isin(refused)).select(
+        "kind", "file_name", "run_id", "pos", "outcome", F.to_json("fields").alias("element")
+    )
+
+
 def reject_summary(outcomes: DataFrame) -> DataFrame:
     """Element counts by run, kind and outcome (an unreadable file counts as one)."""
     return outcomes.groupBy("run_id", "kind", "outcome").agg(F.count(F.lit(1)).alias("elements"))

@@ -16,7 +16,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.functions.values import calendar_age, sex_key, truncated_mean
+from roomledger.functions.values import calendar_age, sex_key, truncated_mean, utf16_length
+from roomledger.operators.skew import HOT_KEY_ROWS, split_hot_join
+from roomledger.schemas import ROOM_NAME_LIMIT
 
 
 def _check_limit(limit: int) -> int:
@@ -191,6 +193,42 @@ def stored_orphans(rooms: DataFrame, students: DataFrame) -> DataFrame:
     return _housed(students).join(known, "RoomID", "left_anti").select("StudentID", "RoomID")
 
 
+def room_name_issues(rooms: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Stored room names that cannot label a room on their own: one row per room and issue.
+
+    null_name (no name), empty_name (empty or only spaces), too_long (over 9 UTF-16 units
+    after trailing spaces) and shared_name (another room has exactly the same name).
+    Names are counted with a partial aggregate; a name shared by very many rooms is joined
+    back through the crowded-key split.
+    """
+    counts = (
+        rooms.where(F.col("RoomName").isNotNull())
+        .groupBy("RoomName")
+        .agg(F.count(F.lit(1)).alias("rooms_named"))
+        .where(F.col("rooms_named") > 1)
+        .select(F.col("RoomName").alias("shared_key"))
+    )
+    shared = split_hot_join(rooms, counts, "RoomName", "shared_key", "left_semi", hot_key_rows)
+    issue = F.col("issue")
+    flagged = rooms.select(
+        "RoomID",
+        "RoomName",
+        F.explode(
+            F.filter(
+                F.array(
+                    F.when(F.col("RoomName").isNull(), F.lit("null_name")),
+                    F.when(F.rtrim("RoomName") == "", F.lit("empty_name")),
+                    F.when(utf16_length(F.rtrim("RoomName")) > ROOM_NAME_LIMIT, F.lit("too_long")),
+                ),
+                lambda item: item.isNotNull(),
+            )
+        ).alias("issue"),
+    )
+    return flagged.unionByName(shared.select("RoomID", "RoomName", F.lit("shared_name").alias("issue"))).select(
+        "RoomID", "RoomName", issue
+    )
+
+
 def student_ages(students: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Every student's age in calendar years as of `as_of` (UTC years; null birthday, null age)."""
     return students.select("StudentID", "RoomID", calendar_age(F.col("Birthday"), as_of).alias("Age"))

@@ -100,6 +100,10 @@ def stored_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stored_orphans(_rooms(spark, data_dir), _students(spark, data_dir))
 
 
+def room_name_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.room_name_issues(_rooms(spark, data_dir))
+
+
 def calendar_age(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     return reports.student_ages(_students(spark, data_dir), as_of)
 
@@ -182,6 +186,10 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.reject_summary(load.load_outcomes(_resolved(spark, data_dir)))
 
 
+def refused_elements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.refused_elements(_resolved(spark, data_dir))
+
+
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.check_foreign_key(_resolved(spark, data_dir), _rooms(spark, data_dir))
 

@@ -133,3 +133,14 @@ def test_foreign_key_gaps_and_late_rooms_match_walk(spark, request, which):
         if room not in held and room in stored_run and stored_run[room] > row["run_id"]
     }
     assert {tuple(r) for r in jobs.late_room_refs(spark, folder).collect()} == late
+
+
+def test_refused_elements_carry_reason_and_content(spark, odd):
+    expected, _, _ = _python_walk(odd)
+    refused = {key: outcome for key, (_, outcome) in expected.items() if outcome not in ("stored", "skipped")}
+    rows = jobs.refused_elements(spark, odd).collect()
+    assert {(r.kind, r.file_name, r.run_id, r.pos): r.outcome for r in rows} == refused
+    import json
+
+    assert all(r.element is None or isinstance(json.loads(r.element), dict) for r in rows)
+    assert all((r.element is None) == (r.outcome == "bad_file") for r in rows)

@@ -110,3 +110,28 @@ def test_stored_orphans_and_unknown_rooms_in_no_report(spark, edge_tables):
     with_orphan = students.unionByName(extra)
     assert _rows(reports.stored_orphans(rooms, with_orphan)) == [(99, 99)]
     assert sorted(_rows(reports.room_occupancy(rooms, with_orphan))) == sorted(_rows(reports.room_occupancy(rooms, students)))
+
+
+@pytest.mark.parametrize("which", ["smallest", "odd"])
+def test_room_name_issues_match_python(spark, request, which):
+    import pandas as pd
+
+    import brute_force as bf
+
+    folder = request.getfixturevalue(which)
+    rooms = pd.read_parquet(table_path(folder, "rooms"))
+    names = rooms.RoomName.dropna().value_counts()
+    want = set()
+    for room_id, name in zip(rooms.RoomID, rooms.RoomName):
+        name = None if pd.isna(name) else name
+        if name is None:
+            want.add((room_id, None, "null_name"))
+            continue
+        if name.rstrip(" ") == "":
+            want.add((room_id, name, "empty_name"))
+        if bf.too_long(name, 9):
+            want.add((room_id, name, "too_long"))
+        if names[name] > 1:
+            want.add((room_id, name, "shared_name"))
+    got = {tuple(r) for r in reports.room_name_issues(read_rooms(spark, table_path(folder, "rooms")), hot_key_rows=5).collect()}
+    assert got == want and any(issue == "shared_name" for *_, issue in got)
