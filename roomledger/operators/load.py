@@ -37,9 +37,6 @@ from roomledger.operators.validate import field_reason, key_reason, with_values
 from roomledger.operators.skew import HOT_KEY_ROWS, split_hot_join
 from roomledger.sources.delivered import explode_all, parse_files
 
-OUTCOME_COLUMNS = ["kind", "file_name", "pos", "run_id", "id", "outcome"]
-
-
 def run_unit() -> Column:
     """Load unit of the batch load: one run. Rooms precede students inside a run."""
     return F.col("run_id").cast("long")
@@ -179,7 +176,8 @@ def room_status(resolved: DataFrame) -> DataFrame:
 
 
 def load_outcomes(resolved: DataFrame) -> DataFrame:
-    """The report of a load: one row per element and per unreadable file."""
+    """The report of a load: kind, file_name, pos, run_id, id and outcome, one row per
+    element and per unreadable file."""
     return resolved.select("kind", "file_name", "pos", "run_id", F.col("id").cast("bigint").alias("id"), "outcome")
 
 

@@ -34,7 +34,6 @@ DELIVERED_FILES = T.StructType(
 
 ROOM = "room"
 STUDENT = "student"
-KINDS = (ROOM, STUDENT)
 
 # JSON keys each delivered element must carry, per kind.
 REQUIRED_KEYS = {
