@@ -52,9 +52,13 @@ def _elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load decision for the folder, materialised: parsed rows are staged once, the
+    decision is written once, and every query built on it reads that table, so its plan
+    stays a scan instead of repeating the whole decision in each branch."""
     rows = load.delivered_rows(_room_files(spark, data_dir), _student_files(spark, data_dir))
     staged = stage(spark, rows, fresh_dir(spark, "delivered"))
-    return load.resolve_load(staged, _rooms(spark, data_dir), _students(spark, data_dir))
+    decided = load.resolve_load(staged, _rooms(spark, data_dir), _students(spark, data_dir))
+    return stage(spark, decided.drop("bytes", "readable", "key_reason", "field_reason"), fresh_dir(spark, "decided"))
 
 
 # Room reports
