@@ -35,7 +35,9 @@ from roomledger import schemas
 from roomledger.functions.values import fit_to_limit
 from roomledger.operators.validate import field_reason, key_reason, with_values
 from roomledger.operators.skew import HOT_KEY_ROWS, split_hot_join
+from roomledger.session import fresh_dir
 from roomledger.sources.delivered import explode_all, parse_files
+from roomledger.sources.tables import stage
 
 def run_unit() -> Column:
     """Load unit of the batch load: one run. Rooms precede students inside a run."""
@@ -151,15 +153,24 @@ def resolve_load(
     once, on its own identity, to the outcome of its candidate. Returns the input columns
     plus `unit` and `outcome`. Rooms with at least `hot_key_rows` candidate students
     are handled apart (see `operators.skew`).
+
+    The candidates feed several branches, so they are written once to the session's
+    shared folder (as are the students' candidates once their room is checked) and read
+    back by each branch instead of being aggregated again.
     """
+    spark = rows.sparkSession
     rows = rows.withColumn("unit", run_unit() if unit is None else unit)
-    candidates = _candidates(rows)
+    candidates = stage(spark, _candidates(rows), fresh_dir(spark, "candidates"))
 
     room_candidates = candidates.where(F.col("kind") == schemas.ROOM).withColumn("check_reason", F.col("field_reason"))
     room_status = _key_status(
         room_candidates.where(F.col("check_reason").isNull()), rooms.select(F.col("RoomID").alias("key"))
     )
-    student_candidates = _with_room_check(candidates.where(F.col("kind") == schemas.STUDENT), room_status, hot_key_rows)
+    student_candidates = stage(
+        spark,
+        _with_room_check(candidates.where(F.col("kind") == schemas.STUDENT), room_status, hot_key_rows),
+        fresh_dir(spark, "student-candidates"),
+    )
     student_status = _key_status(
         student_candidates.where(F.col("check_reason").isNull()), students.select(F.col("StudentID").alias("key"))
     )
