@@ -133,19 +133,10 @@ def room_sex_count(rooms: DataFrame, students: DataFrame, case_sensitive: bool =
 def mixed_sex_rooms(rooms: DataFrame, students: DataFrame, case_sensitive: bool = False) -> DataFrame:
     """Rooms whose students show at least two distinct non-null sex values.
 
-    Two distinct values exist exactly when the smallest and largest differ, so this
-    needs one plain aggregate and no distinct-aggregation shuffle.
+    The distinct count runs as two hash aggregates: (room, value) pairs are deduplicated
+    on the map side first, so even the most crowded room sends a handful of rows.
     """
-    key = sex_key(F.col("Sex"), case_sensitive)
-    mixed = (
-        _housed(students)
-        .select("RoomID", key.alias("SexKey"))
-        .groupBy("RoomID")
-        .agg(F.min("SexKey").alias("lo"), F.max("SexKey").alias("hi"))
-        .where(F.col("lo") != F.col("hi"))
-        .select("RoomID")
-    )
-    return room_keys(rooms).join(mixed, "RoomID", "inner")
+    return room_sex_count(rooms, students, case_sensitive).where(F.col("SexCount") > 1).select("RoomID")
 
 
 def room_profile(
