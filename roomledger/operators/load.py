@@ -39,6 +39,7 @@ from roomledger.session import fresh_dir
 from roomledger.sources.delivered import explode_all, parse_files
 from roomledger.sources.tables import stage
 
+
 def run_unit() -> Column:
     """Load unit of the batch load: one run. Rooms precede students inside a run."""
     return F.col("run_id").cast("long")
@@ -181,7 +182,7 @@ def resolve_load(
 
 
 def room_status(resolved: DataFrame) -> DataFrame:
-    """Rooms known after the load: RoomID, and stored_run (null for rooms held before)."""
+    """Rooms the load stores: RoomID and stored_run, the run of the element that stores it."""
     stored = resolved.where((F.col("kind") == schemas.ROOM) & (F.col("outcome") == schemas.STORED))
     return stored.select(F.col("id").alias("RoomID"), F.col("run_id").alias("stored_run"))
 
