@@ -2,6 +2,9 @@
 
 import glob
 import json
+import xml.etree.ElementTree as ET
+
+import pytest
 
 from roomledger.operators import reports
 from roomledger.plans import jobs
@@ -10,7 +13,8 @@ from roomledger.sources.tables import append_rows, ensure_storage, read_files, r
 from roomledger import schemas
 
 
-def test_report_run_writes_each_report_once(spark, smallest, scratch):
+@pytest.mark.parametrize("fmt", ["json", "XML"])
+def test_report_run_writes_each_report_once(spark, smallest, scratch, fmt):
     paths = ensure_storage(spark, f"{scratch}/warehouse")
     append_rows(read_rooms(spark, table_path(smallest, "rooms")), paths["rooms"], schemas.ROOMS)
     append_rows(read_students(spark, table_path(smallest, "students")), paths["students"], schemas.STUDENTS)
@@ -20,7 +24,7 @@ def test_report_run_writes_each_report_once(spark, smallest, scratch):
         read_files(spark, table_path(smallest, "student_files")),
         f"{scratch}/warehouse",
         f"{scratch}/out",
-        "json",
+        fmt,
         database="pipeline_test",
     )
     got = {r.report: r.row_count for r in counts.collect()}
@@ -32,7 +36,12 @@ def test_report_run_writes_each_report_once(spark, smallest, scratch):
         "mixed_sex_rooms": reports.mixed_sex_rooms(rooms, students).count(),
     }
     for name in got:
-        documents = glob.glob(f"{scratch}/out/{name}.json/part-*")
-        assert sum(len(json.load(open(p))) for p in documents) == got[name]
+        documents = glob.glob(f"{scratch}/out/{name}.{fmt.lower()}/part-*")
+        if fmt == "json":
+            assert sum(len(json.load(open(p))) for p in documents) == got[name]
+        else:
+            roots = [ET.parse(p).getroot() for p in documents if open(p).read().strip()]
+            assert all(root.tag == "Records" for root in roots)
+            assert sum(len(root.findall("Data")) for root in roots) == got[name]
     assert spark.table("pipeline_test.students_by_room").count() == students.count()
     assert spark.table("pipeline_test.students").count() == students.count()
