@@ -34,7 +34,11 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that must write intermediate or output tables without a path from the caller put
     them here, never in a machine-local temporary folder.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    try:
+        folder = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) only carry the setting.
+        folder = None
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
