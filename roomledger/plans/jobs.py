@@ -51,13 +51,15 @@ def _elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered.scan_delivered(_room_files(spark, data_dir), _student_files(spark, data_dir))
 
 
-def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load decision for the folder, materialised: parsed rows are staged once, the
-    decision is written once, and every query built on it reads that table, so its plan
-    stays a scan instead of repeating the whole decision in each branch."""
+def _resolved(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
+    """The load decision for the folder. Parsed rows are staged once. With `reused`, for
+    queries that read the decision in several branches, the decision itself is written
+    once too, so each branch scans it instead of repeating the whole decision."""
     rows = load.delivered_rows(_room_files(spark, data_dir), _student_files(spark, data_dir))
     staged = stage(spark, rows, fresh_dir(spark, "delivered"))
     decided = load.resolve_load(staged, _rooms(spark, data_dir), _students(spark, data_dir))
+    if not reused:
+        return decided
     return stage(spark, decided.drop("bytes", "readable", "key_reason", "field_reason"), fresh_dir(spark, "decided"))
 
 
@@ -195,11 +197,11 @@ def refused_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load.check_foreign_key(_resolved(spark, data_dir), _rooms(spark, data_dir))
+    return load.check_foreign_key(_resolved(spark, data_dir, reused=True), _rooms(spark, data_dir))
 
 
 def late_room_refs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load.late_room_refs(_resolved(spark, data_dir), _rooms(spark, data_dir))
+    return load.late_room_refs(_resolved(spark, data_dir, reused=True), _rooms(spark, data_dir))
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
