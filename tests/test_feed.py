@@ -63,3 +63,14 @@ def test_replayed_batch_gives_the_same_tables(spark, smallest, scratch):
     assert sorted((tuple(r) for r in feed_students(spark, warehouse).collect()), key=repr) == first
     load_feed_batch(spark, files, 1, warehouse)
     assert sorted((tuple(r) for r in feed_students(spark, warehouse).collect()), key=repr) == first
+
+
+def test_folder_feed_job_matches_file_by_file_walk(spark, smallest):
+    from roomledger.plans import jobs
+
+    _, _, _, new_students = _expected(smallest)
+    students = jobs.stream_feed_load(spark, smallest)
+    base = set(pd.read_parquet(table_path(smallest, "students")).StudentID)
+    got = {r.StudentID: (r.Name, r.RoomID, r.Sex) for r in students.collect() if r.StudentID not in base}
+    assert got == {i: (n, room, s) for _, i, n, room, s in new_students}
+    assert students.count() == len(base) + len(new_students)
