@@ -66,3 +66,86 @@ def duplicate_keys(contents: DataFrame) -> DataFrame:
         .where(F.col("deliveries") >= 2)
         .select("kind", "id", "deliveries", "versions", "runs")
     )
+
+
+# The same results for an engine with JSON functions, over tables student_files and
+# students: readable files once, elements by position, ids that are 32-bit integers.
+FIRST_PER_KEY_SQL = """
+WITH files AS (
+    SELECT DISTINCT file_name, run_id, arrived_at, body FROM student_files
+),
+readable AS (
+    SELECT file_name, run_id, CAST(body AS JSON[]) AS items
+    FROM files
+    WHERE CASE
+        WHEN NOT json_valid(body) THEN false
+        WHEN json_type(body) <> 'ARRAY' THEN false
+        ELSE coalesce(list_bool_and(list_transform(CAST(body AS JSON[]), lambda e: json_type(e) = 'OBJECT')), true)
+    END
+),
+elements AS (
+    SELECT file_name, run_id, generate_subscripts(items, 1) - 1 AS pos, unnest(items) AS element
+    FROM readable
+),
+keyed AS (
+    SELECT file_name, run_id, pos,
+           CASE
+               WHEN json_type(element, '$.id') IN ('BIGINT', 'UBIGINT', 'HUGEINT')
+                   THEN TRY_CAST(json_extract(element, '$.id') AS HUGEINT)
+               WHEN json_type(element, '$.id') = 'VARCHAR'
+                    AND regexp_full_match(json_extract_string(element, '$.id'), '-?[0-9]+')
+                   THEN TRY_CAST(json_extract_string(element, '$.id') AS HUGEINT)
+           END AS id
+    FROM elements
+)
+SELECT CAST(id AS BIGINT) AS StudentID,
+       min({'run_id': run_id, 'file_name': file_name, 'pos': pos}).run_id AS run_id,
+       min({'run_id': run_id, 'file_name': file_name, 'pos': pos}).file_name AS file_name,
+       CAST(min({'run_id': run_id, 'file_name': file_name, 'pos': pos}).pos AS INTEGER) AS pos,
+       count(*) AS deliveries
+FROM keyed
+WHERE id BETWEEN -2147483648 AND 2147483647
+GROUP BY id
+"""
+
+NEW_KEYS_ONLY_SQL = """
+WITH files AS (
+    SELECT DISTINCT file_name, run_id, arrived_at, body FROM student_files
+),
+readable AS (
+    SELECT file_name, run_id, CAST(body AS JSON[]) AS items
+    FROM files
+    WHERE CASE
+        WHEN NOT json_valid(body) THEN false
+        WHEN json_type(body) <> 'ARRAY' THEN false
+        ELSE coalesce(list_bool_and(list_transform(CAST(body AS JSON[]), lambda e: json_type(e) = 'OBJECT')), true)
+    END
+),
+elements AS (
+    SELECT file_name, run_id, generate_subscripts(items, 1) - 1 AS pos, unnest(items) AS element
+    FROM readable
+),
+keyed AS (
+    SELECT file_name, run_id, pos,
+           CASE
+               WHEN json_type(element, '$.id') IN ('BIGINT', 'UBIGINT', 'HUGEINT')
+                   THEN TRY_CAST(json_extract(element, '$.id') AS HUGEINT)
+               WHEN json_type(element, '$.id') = 'VARCHAR'
+                    AND regexp_full_match(json_extract_string(element, '$.id'), '-?[0-9]+')
+                   THEN TRY_CAST(json_extract_string(element, '$.id') AS HUGEINT)
+           END AS id
+    FROM elements
+)
+SELECT f.StudentID, f.run_id, f.file_name, f.pos
+FROM (
+    SELECT CAST(id AS BIGINT) AS StudentID,
+           min({'run_id': run_id, 'file_name': file_name, 'pos': pos}).run_id AS run_id,
+           min({'run_id': run_id, 'file_name': file_name, 'pos': pos}).file_name AS file_name,
+           CAST(min({'run_id': run_id, 'file_name': file_name, 'pos': pos}).pos AS INTEGER) AS pos,
+           count(*) AS deliveries
+    FROM keyed
+    WHERE id BETWEEN -2147483648 AND 2147483647
+    GROUP BY id
+) f
+WHERE NOT EXISTS (SELECT 1 FROM students s WHERE s.StudentID = f.StudentID)
+"""

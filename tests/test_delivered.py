@@ -167,3 +167,18 @@ def test_unreadable_files_match_sql(spark, request, which):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{table_path(folder, table)}')")
     want = sorted(tuple(r) for r in con.execute(UNREADABLE_FILES_SQL).fetchall())
     assert sorted(tuple(r) for r in jobs.unreadable_files(spark, folder).collect()) == want
+
+
+@pytest.mark.parametrize("which", FOLDERS)
+def test_first_and_new_keys_match_sql(spark, request, which):
+    import duckdb
+
+    from roomledger.operators.keys import FIRST_PER_KEY_SQL, NEW_KEYS_ONLY_SQL
+
+    folder = request.getfixturevalue(which)
+    con = duckdb.connect()
+    for table in ("student_files", "students"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{table_path(folder, table)}')")
+    for sql, job in ((FIRST_PER_KEY_SQL, jobs.first_per_key), (NEW_KEYS_ONLY_SQL, jobs.new_keys_only)):
+        want = sorted(tuple(r) for r in con.execute(sql).fetchall())
+        assert sorted(tuple(r) for r in job(spark, folder).collect()) == want
