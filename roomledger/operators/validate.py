@@ -160,3 +160,54 @@ def parse_birthdays(student_elements: DataFrame) -> DataFrame:
     ).distinct()
     instant = parse_iso_instant(F.col("birthday_text"))
     return texts.select("birthday_text", instant.alias("Birthday"), instant.isNotNull().alias("ok"))
+
+
+# The same result for an engine with JSON functions, over tables room_files and
+# student_files: a missing key has no JSON type, an explicit null has type NULL.
+CHECK_KEYS_SQL = """
+WITH files AS (
+    SELECT DISTINCT 'room' AS kind, file_name, run_id, arrived_at, body FROM room_files
+    UNION ALL
+    SELECT DISTINCT 'student' AS kind, file_name, run_id, arrived_at, body FROM student_files
+),
+readable AS (
+    SELECT kind, file_name, CAST(body AS JSON[]) AS items
+    FROM files
+    WHERE CASE
+        WHEN NOT json_valid(body) THEN false
+        WHEN json_type(body) <> 'ARRAY' THEN false
+        ELSE coalesce(list_bool_and(list_transform(CAST(body AS JSON[]), lambda e: json_type(e) = 'OBJECT')), true)
+    END
+),
+elements AS (
+    SELECT kind, file_name, generate_subscripts(items, 1) - 1 AS pos, unnest(items) AS element
+    FROM readable
+),
+typed AS (
+    SELECT kind, file_name, pos, element,
+           json_type(element, '$.id') AS id_type,
+           CASE
+               WHEN json_type(element, '$.id') IN ('BIGINT', 'UBIGINT', 'HUGEINT')
+                   THEN TRY_CAST(json_extract(element, '$.id') AS HUGEINT)
+               WHEN json_type(element, '$.id') = 'VARCHAR'
+                    AND regexp_full_match(json_extract_string(element, '$.id'), '-?[0-9]+')
+                   THEN TRY_CAST(json_extract_string(element, '$.id') AS HUGEINT)
+           END AS id
+    FROM elements
+),
+reasons AS (
+    SELECT kind, file_name, CAST(pos AS INTEGER) AS pos,
+           CASE
+               WHEN id_type IS NULL THEN 'missing_field'
+               WHEN id_type = 'NULL' THEN 'null_key'
+               WHEN id IS NULL OR id NOT BETWEEN -2147483648 AND 2147483647 THEN 'bad_type'
+               WHEN kind = 'room' AND json_type(element, '$.name') IS NULL THEN 'missing_field'
+               WHEN kind = 'student' AND (json_type(element, '$.birthday') IS NULL
+                                          OR json_type(element, '$.name') IS NULL
+                                          OR json_type(element, '$.room') IS NULL
+                                          OR json_type(element, '$.sex') IS NULL) THEN 'missing_field'
+           END AS reason
+    FROM typed
+)
+SELECT kind, file_name, pos, reason FROM reasons WHERE reason IS NOT NULL
+"""

@@ -182,3 +182,17 @@ def test_first_and_new_keys_match_sql(spark, request, which):
     for sql, job in ((FIRST_PER_KEY_SQL, jobs.first_per_key), (NEW_KEYS_ONLY_SQL, jobs.new_keys_only)):
         want = sorted(tuple(r) for r in con.execute(sql).fetchall())
         assert sorted(tuple(r) for r in job(spark, folder).collect()) == want
+
+
+@pytest.mark.parametrize("which", FOLDERS)
+def test_check_keys_match_sql(spark, request, which):
+    import duckdb
+
+    from roomledger.operators.validate import CHECK_KEYS_SQL
+
+    folder = request.getfixturevalue(which)
+    con = duckdb.connect()
+    for table in ("room_files", "student_files"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{table_path(folder, table)}')")
+    want = sorted(tuple(r) for r in con.execute(CHECK_KEYS_SQL).fetchall())
+    assert sorted(tuple(r) for r in jobs.check_keys(spark, folder).collect()) == want
