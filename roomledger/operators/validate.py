@@ -211,3 +211,78 @@ reasons AS (
 )
 SELECT kind, file_name, pos, reason FROM reasons WHERE reason IS NOT NULL
 """
+
+# The same result for an engine with JSON functions, over tables room_files and
+# student_files. UTF-16 length is the character count plus one for each character
+# outside the basic plane; an ISO text must match the pattern and name a real date and
+# time of day.
+CHECK_DOMAINS_SQL = r"""
+WITH files AS (
+    SELECT DISTINCT 'room' AS kind, file_name, run_id, arrived_at, body FROM room_files
+    UNION ALL
+    SELECT DISTINCT 'student' AS kind, file_name, run_id, arrived_at, body FROM student_files
+),
+readable AS (
+    SELECT kind, file_name, CAST(body AS JSON[]) AS items
+    FROM files
+    WHERE CASE
+        WHEN NOT json_valid(body) THEN false
+        WHEN json_type(body) <> 'ARRAY' THEN false
+        ELSE coalesce(list_bool_and(list_transform(CAST(body AS JSON[]), lambda e: json_type(e) = 'OBJECT')), true)
+    END
+),
+elements AS (
+    SELECT kind, file_name, generate_subscripts(items, 1) - 1 AS pos, unnest(items) AS element
+    FROM readable
+),
+typed AS (
+    SELECT kind, file_name, CAST(pos AS INTEGER) AS pos,
+           CASE
+               WHEN json_type(element, '$.id') IN ('BIGINT', 'UBIGINT', 'HUGEINT')
+                   THEN TRY_CAST(json_extract(element, '$.id') AS HUGEINT)
+               WHEN json_type(element, '$.id') = 'VARCHAR'
+                    AND regexp_full_match(json_extract_string(element, '$.id'), '-?[0-9]+')
+                   THEN TRY_CAST(json_extract_string(element, '$.id') AS HUGEINT)
+           END AS id,
+           rtrim(json_extract_string(element, '$.name'), ' ') AS name,
+           rtrim(json_extract_string(element, '$.sex'), ' ') AS sex,
+           json_extract_string(element, '$.birthday') AS birthday,
+           json_type(element, '$.room') AS room_type,
+           json_extract_string(element, '$.room') AS room
+    FROM elements
+),
+checked AS (
+    SELECT *,
+           -- UTF-16 units: characters plus one more for each outside the basic plane.
+           length(name) + length(regexp_replace(name, '[^\x{10000}-\x{10FFFF}]', '', 'g')) AS name_units,
+           length(sex) + length(regexp_replace(sex, '[^\x{10000}-\x{10FFFF}]', '', 'g')) AS sex_units,
+           regexp_extract(birthday,
+               '^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$',
+               ['day', 'hh', 'mi', 'ss', 'fraction', 'offset']) AS parts
+    FROM typed
+    WHERE id BETWEEN -2147483648 AND 2147483647
+),
+failures AS (
+    SELECT kind, file_name, pos, 'name' AS field, 'too_long' AS reason FROM checked
+    WHERE name_units > CASE WHEN kind = 'room' THEN 9 ELSE 50 END
+    UNION ALL
+    SELECT kind, file_name, pos, 'sex', 'too_long' FROM checked WHERE kind = 'student' AND sex_units > 1
+    UNION ALL
+    SELECT kind, file_name, pos, 'birthday', 'bad_type' FROM checked
+    WHERE kind = 'student' AND birthday IS NOT NULL AND NOT coalesce(
+        parts.day <> ''
+        AND TRY_CAST(parts.day AS DATE) IS NOT NULL
+        AND coalesce(TRY_CAST(nullif(parts.hh, '') AS INTEGER), 0) < 24
+        AND coalesce(TRY_CAST(nullif(parts.mi, '') AS INTEGER), 0) < 60
+        AND coalesce(TRY_CAST(nullif(parts.ss, '') AS INTEGER), 0) < 60
+        AND (parts.offset IN ('', 'Z') OR TRY_CAST(substr(parts.offset, 2, 2) AS INTEGER) <= 18), false)
+    UNION ALL
+    SELECT kind, file_name, pos, 'room', 'bad_type' FROM checked
+    WHERE kind = 'student' AND room_type IS NOT NULL AND room_type <> 'NULL' AND NOT coalesce(
+        CASE
+            WHEN room_type IN ('BIGINT', 'UBIGINT', 'HUGEINT') THEN TRY_CAST(room AS HUGEINT)
+            WHEN room_type = 'VARCHAR' AND regexp_full_match(room, '-?[0-9]+') THEN TRY_CAST(room AS HUGEINT)
+        END BETWEEN -2147483648 AND 2147483647, false)
+)
+SELECT kind, file_name, pos, field, reason FROM failures
+"""

@@ -196,3 +196,17 @@ def test_check_keys_match_sql(spark, request, which):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{table_path(folder, table)}')")
     want = sorted(tuple(r) for r in con.execute(CHECK_KEYS_SQL).fetchall())
     assert sorted(tuple(r) for r in jobs.check_keys(spark, folder).collect()) == want
+
+
+@pytest.mark.parametrize("which", FOLDERS)
+def test_check_domains_match_sql(spark, request, which):
+    import duckdb
+
+    from roomledger.operators.validate import CHECK_DOMAINS_SQL
+
+    folder = request.getfixturevalue(which)
+    con = duckdb.connect()
+    for table in ("room_files", "student_files"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{table_path(folder, table)}')")
+    want = sorted(tuple(r) for r in con.execute(CHECK_DOMAINS_SQL).fetchall())
+    assert sorted(tuple(r) for r in jobs.check_domains(spark, folder).collect()) == want
