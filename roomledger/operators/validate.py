@@ -286,3 +286,39 @@ failures AS (
 )
 SELECT kind, file_name, pos, field, reason FROM failures
 """
+
+# The same result for an engine with JSON functions, over table room_files.
+PROJECT_ROOMS_SQL = """
+WITH files AS (
+    SELECT DISTINCT file_name, run_id, arrived_at, body FROM room_files
+),
+readable AS (
+    SELECT file_name, CAST(body AS JSON[]) AS items
+    FROM files
+    WHERE CASE
+        WHEN NOT json_valid(body) THEN false
+        WHEN json_type(body) <> 'ARRAY' THEN false
+        ELSE coalesce(list_bool_and(list_transform(CAST(body AS JSON[]), lambda e: json_type(e) = 'OBJECT')), true)
+    END
+),
+elements AS (
+    SELECT file_name, generate_subscripts(items, 1) - 1 AS pos, unnest(items) AS element
+    FROM readable
+),
+typed AS (
+    SELECT file_name, CAST(pos AS INTEGER) AS pos,
+           CASE
+               WHEN json_type(element, '$.id') IN ('BIGINT', 'UBIGINT', 'HUGEINT')
+                   THEN TRY_CAST(json_extract(element, '$.id') AS HUGEINT)
+               WHEN json_type(element, '$.id') = 'VARCHAR'
+                    AND regexp_full_match(json_extract_string(element, '$.id'), '-?[0-9]+')
+                   THEN TRY_CAST(json_extract_string(element, '$.id') AS HUGEINT)
+           END AS id,
+           json_extract_string(element, '$.name') AS RoomName
+    FROM elements
+)
+SELECT file_name, pos,
+       CASE WHEN id BETWEEN -2147483648 AND 2147483647 THEN CAST(id AS BIGINT) END AS RoomID,
+       RoomName
+FROM typed
+"""

@@ -210,3 +210,16 @@ def test_check_domains_match_sql(spark, request, which):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{table_path(folder, table)}')")
     want = sorted(tuple(r) for r in con.execute(CHECK_DOMAINS_SQL).fetchall())
     assert sorted(tuple(r) for r in jobs.check_domains(spark, folder).collect()) == want
+
+
+@pytest.mark.parametrize("which", FOLDERS)
+def test_project_rooms_match_sql(spark, request, which):
+    import duckdb
+
+    from roomledger.operators.validate import PROJECT_ROOMS_SQL
+
+    folder = request.getfixturevalue(which)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW room_files AS SELECT * FROM read_parquet('{table_path(folder, 'room_files')}')")
+    want = sorted((tuple(r) for r in con.execute(PROJECT_ROOMS_SQL).fetchall()), key=repr)
+    assert sorted((tuple(r) for r in jobs.project_rooms(spark, folder).collect()), key=repr) == want
