@@ -81,6 +81,21 @@ def features(texts: pa.Array, metadata: Sequence[np.ndarray]) -> Features:
     return Features(slots, values, distinct, dense)
 
 
+def all_features(table: pa.RecordBatch) -> Features:
+    """Features of a table of a text and its metadata, read a slice at a time."""
+    parts = []
+    for part in text_slices([table], table.schema.names[0]):
+        numbers = [np.nan_to_num(c.to_numpy(zero_copy_only=False).astype(np.float64)) for c in part.columns[1:]]
+        parts.append(features(part.column(0), numbers))
+    if not parts:
+        return features(table.column(0), [np.zeros(0)] * (table.num_columns - 1))
+    before = np.r_[0, np.cumsum([len(p.slots) for p in parts])]
+    return Features(
+        np.concatenate([p.slots for p in parts]), np.concatenate([p.values for p in parts]),
+        np.concatenate([[0], *[p.bounds[1:] + before[i] for i, p in enumerate(parts)]]), np.concatenate([p.dense for p in parts]),
+    )
+
+
 @dataclass
 class FactorisationMachine:
     bias: float
@@ -163,9 +178,9 @@ def train(
         F.col(id_column), F.col(text).alias("_text"), *[F.col(c).cast("double").alias(f"_m{i}") for i, c in enumerate(metadata)]
     ).where(F.coalesce(F.length("_text"), F.lit(0)) <= LONGEST_SAMPLE)
     rows, share = labelled_sample(narrow, labels, label, per_class, id_column)
-    table = rows.orderBy(id_column).drop(id_column).toArrow()
-    columns = [np.nan_to_num(table[f"_m{i}"].to_numpy().astype(np.float64)) for i in range(len(metadata))]
-    return fit(features(table["_text"], columns), table["target"].to_numpy(), share)
+    table = rows.orderBy(id_column).select("_text", *[f"_m{i}" for i in range(len(metadata))], "target").toArrow().combine_chunks()
+    columns = [c.combine_chunks() for c in table.columns[:-1]]
+    return fit(all_features(pa.RecordBatch.from_arrays(columns, names=table.schema.names[:-1])), table["target"].to_numpy(), share)
 
 
 def quality_score(spark: SparkSession, model: FactorisationMachine, text: Column, metadata: Sequence[Column]) -> Column:
@@ -176,10 +191,8 @@ def quality_score(spark: SparkSession, model: FactorisationMachine, text: Column
     def score(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for columns in batches:
             batch = pa.RecordBatch.from_arrays(list(columns), names=["text", *map(str, range(len(columns) - 1))])
-            out = [np.zeros(0)]
-            for part in text_slices([batch], "text"):
-                numbers = [np.nan_to_num(c.to_numpy(zero_copy_only=False).astype(np.float64)) for c in part.columns[1:]]
-                out.append(sigmoid(shared.value.logits(features(part.column("text"), numbers))))
+            parts = text_slices([batch], "text")
+            out = [np.zeros(0), *[sigmoid(shared.value.logits(all_features(part))) for part in parts]]
             yield pa.array(np.concatenate(out), pa.float64())
 
     return score(text, *[c.cast("double") for c in metadata])

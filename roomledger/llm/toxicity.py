@@ -59,6 +59,21 @@ def read_words(texts: pa.Array) -> Words:
     return Words(ids.astype(np.int32), words, (hashes & np.uint64(SLOTS - 1)).astype(np.int32), char_slots)
 
 
+def read_all_words(texts: pa.Array) -> Words:
+    """As `read_words`, but a slice of the texts at a time, to hold little memory. Words that
+    slices share are listed for each of them."""
+    table = pa.RecordBatch.from_arrays([texts], names=["text"])
+    parts = [read_words(part.column("text")) for part in text_slices([table], "text")]
+    known = np.r_[0, np.cumsum([len(p.word_slots) for p in parts])]
+    before = np.r_[0, np.cumsum([len(p.ids) for p in parts])]
+    return Words(
+        np.concatenate([p.ids + known[i] for i, p in enumerate(parts)]).astype(np.int32),
+        np.concatenate([[0], *[p.bounds[1:] + before[i] for i, p in enumerate(parts)]]),
+        np.concatenate([p.word_slots for p in parts]),
+        np.concatenate([p.char_slots for p in parts]),
+    )
+
+
 def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word and length of every window, and each text's range of windows. Windows
     overlap and cover each text whole; a text without words has one empty window."""
@@ -108,7 +123,7 @@ class Network:
         for j in range(there.shape[1]):
             some = np.flatnonzero(there[:, j])
             chars[some] += self.parameters["char"][words.char_slots[some, j]]
-        chars /= np.maximum(there.sum(axis=1), 1)[:, None].astype(np.float32)
+        chars /= np.sqrt(np.maximum(there.sum(axis=1), 1))[:, None].astype(np.float32)
         return np.hstack([self.parameters["word"][words.word_slots], chars])
 
     def projected(self, inputs: np.ndarray) -> np.ndarray:
@@ -184,7 +199,7 @@ class Network:
         out["word"] = scatter_rows(words.word_slots, by_input[:, :WIDTH], SLOTS)
         has = words.char_slots >= 0
         row, column = np.nonzero(has)
-        shares = by_input[row, WIDTH:] / has.sum(axis=1)[row][:, None]
+        shares = by_input[row, WIDTH:] / np.sqrt(has.sum(axis=1))[row][:, None].astype(np.float32)
         out["char"] = scatter_rows(words.char_slots[row, column], shares, SLOTS)
         return out
 
@@ -196,10 +211,14 @@ class Network:
             out[at : at + block] = self.forward(gates, ids, there)
         return out
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
+    def pooled(self, texts: pa.Array) -> np.ndarray:
+        """What `pooling` weighs, for each text."""
         words = read_words(texts)
         first, length, ranges = windows(words.bounds)
-        return sigmoid(_pooled(self.window_logits(words, first, length), ranges) @ self.pooling)
+        return _pooled(self.window_logits(words, first, length), ranges)
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        return sigmoid(self.pooled(texts) @ self.pooling)
 
 
 def _pooled(logits: np.ndarray, ranges: np.ndarray) -> np.ndarray:
@@ -208,34 +227,39 @@ def _pooled(logits: np.ndarray, ranges: np.ndarray) -> np.ndarray:
     return np.stack([highest, mean, np.ones(len(mean))], axis=1)
 
 
-def _evidence(slots: np.ndarray, owner: np.ndarray, target: np.ndarray) -> np.ndarray:
+def _evidence(slots: np.ndarray, doc: np.ndarray, target: np.ndarray) -> np.ndarray:
     """How much more often documents with a slot are toxic, as a log ratio, shrunken where
-    few documents have it and 0 below four."""
-    pairs = np.unique(owner.astype(np.int64) * SLOTS + slots)
-    doc, slot = pairs // SLOTS, pairs % SLOTS
-    ones = np.bincount(slot, target[doc], SLOTS)
-    rest = np.bincount(slot, minlength=SLOTS) - ones
+    few documents have it and 0 below four. `slots` has a row for each pair of a document
+    and a word in it; negative slots are none."""
+    ones, seen = np.zeros(SLOTS), np.zeros(SLOTS)
+    edges = np.searchsorted(doc, np.arange(0, len(target) + 256, 256))
+    for low, high in zip(edges[:-1], edges[1:]):
+        pairs = (doc[low:high, None] * SLOTS + slots[low:high])[slots[low:high] >= 0]
+        pairs = np.unique(pairs)
+        ones += np.bincount(pairs % SLOTS, target[pairs // SLOTS], SLOTS)
+        seen += np.bincount(pairs % SLOTS, minlength=SLOTS)
+    rest = seen - ones
     ratio = np.log((ones + 0.5) / (target.sum() + 1)) - np.log((rest + 0.5) / (len(target) - target.sum() + 1))
-    seen = ones + rest
     return (np.clip(ratio, -3, 3) * np.maximum(seen - 3, 0) / (seen + 3)).astype(np.float32)
 
 
-def fit(texts: pa.Array, target: np.ndarray, share: float, epochs: int = 6, batch: int = 64) -> Network:
-    """Train on bounded texts. A document's loss is that of its highest window, as its label
-    does not say where it is toxic. With one class only, the score is the labels' share."""
+def fit(texts: pa.Array, target: np.ndarray, share: float, epochs: int = 12, batch: int = 64) -> Network:
+    """Train on bounded texts. A document's logit is midway between its windows' highest and
+    mean, as its label does not say where it is toxic. With one class only, the score is the labels' share."""
     network = Network()
     if len(np.unique(target)) < 2:
         network.pooling = np.array([0.0, 0.0, prior_shift(share, 0.5)])
         return network
-    words = read_words(texts)
+    words = read_all_words(texts)
     first, length, ranges = windows(words.bounds)
     kept = [np.unique(np.linspace(a, b - 1, min(b - a, SAMPLE_WINDOWS)).astype(int)) for a, b in zip(ranges[:-1], ranges[1:])]
     owner = np.repeat(np.arange(len(target)), np.diff(words.bounds))
+    pairs = np.unique(owner * len(words.word_slots) + words.ids)
+    owner, used = pairs // len(words.word_slots), pairs % len(words.word_slots)
     parameters = network.parameters
     # Vectors start from each slot's evidence; training refines them with the rest.
-    parameters["word"][:, 0] = _evidence(words.word_slots[words.ids], owner, target)
-    row, column = np.nonzero(words.char_slots[words.ids] >= 0)
-    parameters["char"][:, 0] = _evidence(words.char_slots[words.ids[row], column], owner[row], target)
+    parameters["word"][:, 0] = _evidence(words.word_slots[used, None], owner, target)
+    parameters["char"][:, 0] = _evidence(words.char_slots[used], owner, target)
     optimiser = Adam(parameters, 0.01)
     random = np.random.default_rng(5)
     order = np.zeros(0, int)
@@ -254,10 +278,14 @@ def fit(texts: pa.Array, target: np.ndarray, share: float, epochs: int = 6, batc
         gates, keep = network.projected(inputs), {}
         logits = network.forward(gates, ids, there, keep)
         top = np.array([a + logits[a:b].argmax() for a, b in zip(edges[:-1], edges[1:])])
-        error = np.zeros(len(chosen))
-        error[top] = (sigmoid(logits[top]) - target[some]) / len(some)
+        count = np.diff(edges)
+        whole = (logits[top] + np.add.reduceat(logits, edges[:-1]) / count) / 2
+        wrong = (sigmoid(whole) - target[some]) / (2 * len(some))
+        error = np.repeat(wrong / count, count)
+        error[top] += wrong
         optimiser.step(network.gradients(part, inputs, ids, there, keep, error))
-    pooled = _pooled(network.window_logits(words, first, length), ranges)
+    table = pa.RecordBatch.from_arrays([texts], names=["text"])
+    pooled = np.concatenate([network.pooled(part.column("text")) for part in text_slices([table], "text")])
     pooling = {"w": network.pooling}
     weigh = Adam(pooling, 0.02)
     for _ in range(600):
@@ -277,7 +305,7 @@ def train(
     )
     rows, share = labelled_sample(narrow, labels, label, per_class, id_column)
     table = rows.orderBy(id_column).toArrow()
-    return fit(table["_text"], table["target"].to_numpy(), share)
+    return fit(table["_text"].combine_chunks(), table["target"].to_numpy(), share)
 
 
 def toxicity_score(spark: SparkSession, network: Network, text: Column) -> Column:

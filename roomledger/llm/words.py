@@ -74,7 +74,7 @@ def find_words(data: np.ndarray, bounds: np.ndarray, members: np.ndarray) -> tup
     return starts, ends, np.searchsorted(starts, bounds)
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     out = []
     for base in (_BASE, pow(_BASE, -1, 1 << 64)):
