@@ -21,7 +21,7 @@ from roomledger.sources.tables import stage, table_path
 
 WEIGHTS = (5, 2, 1)  # of the sources in order of their names, repeating
 MOST_REPEATS = 3
-SHARD_WORDS, LEAST_SHARDS = 20_000_000, 16
+SHARD_WORDS, LEAST_SHARDS = 10_000_000, 32
 SHARD_BLOCKS = 16  # mean number of blocks of a shard
 BLOCK_DOCUMENTS = 64  # least mean number of documents in a block
 WORD = r"[^\x20\x09-\x0D]+"
