@@ -15,14 +15,18 @@ spark.checkpoint.dir set to a folder every executor reaches.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from roomledger.plans import jobs
 from roomledger.plans.load_job import incremental_load
+from roomledger.plans.named_reports import DEFAULT_LIMIT, save_named_report
+from roomledger.plans.named_reports import REPORTS as NAMED_REPORTS
 from roomledger.plans.report_run import report_run
 from roomledger.session import build_session
-from roomledger.sources.export import export_result
-from roomledger.sources.tables import read_files
+from roomledger.sources.export import FORMATS, export_result
+from roomledger.sources.json_files import read_json_folder
+from roomledger.sources.tables import read_files, read_rooms, read_students, table_path
 from roomledger.streaming.feed import start_feed
 
 # Reports that take the data folder alone, by name.
@@ -50,6 +54,17 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--data", required=True, help="folder with rooms.parquet and students.parquet")
     report.add_argument("--out", required=True, help="target; its format is json unless it ends in .xml")
 
+    report.add_argument("--limit", type=int, help="rows of youngest_rooms and widest_age_spread_rooms")
+    report.add_argument("--as-of", help="date that ages are counted to, such as 2024-06-15")
+
+    save = commands.add_parser("save", help="save a report under its usual name as output.json or output.xml")
+    save.add_argument("query", choices=NAMED_REPORTS)
+    save.add_argument("--data", required=True, help="folder with rooms.parquet and students.parquet")
+    save.add_argument("--out", required=True, help="folder for the output")
+    save.add_argument("--limit", type=int, default=DEFAULT_LIMIT)
+    save.add_argument("--as-of")
+    save.add_argument("--format", default="json", choices=FORMATS)
+
     load = commands.add_parser("load", help="load delivered files into a warehouse")
     run = commands.add_parser("run", help="load, report, export and lay out")
     for command in (load, run):
@@ -57,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--student-files", required=True)
         command.add_argument("--warehouse", required=True)
         command.add_argument("--database")
+        command.add_argument("--json", action="store_true", help="both are folders of JSON files, by run and arrival")
     run.add_argument("--output", required=True)
     run.add_argument("--format", default="json")
     run.add_argument("--limit", type=int, default=5)
@@ -67,26 +83,41 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--students", required=True)
     feed.add_argument("--warehouse", required=True)
     feed.add_argument("--checkpoint", required=True)
+    feed.add_argument("--json", action="store_true", help="the folders hold JSON files, by run and arrival")
     feed.add_argument("--every", help="trigger interval such as '1 minute'; default: load what landed and stop")
     return parser
 
 
 def main(argv: list[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     spark = build_session()
+    read = read_json_folder if getattr(args, "json", False) else read_files
     if args.command == "report":
         fmt = "xml" if args.out.rstrip("/").endswith(".xml") else "json"
-        export_result(REPORTS[args.name](spark, args.data), args.out, fmt)
+        given = {name: value for name, value in (("limit", args.limit), ("as_of", args.as_of)) if value is not None}
+        refused = given.keys() - inspect.signature(REPORTS[args.name]).parameters.keys()
+        if refused:
+            parser.error(f"{args.name} takes no {' or '.join(sorted(refused))}")
+        if args.limit is not None and args.limit < 0:
+            parser.error("--limit must not be negative")
+        export_result(REPORTS[args.name](spark, args.data, **given), args.out, fmt)
+    elif args.command == "save":
+        tables = read_rooms(spark, table_path(args.data, "rooms")), read_students(spark, table_path(args.data, "students"))
+        try:
+            save_named_report(*tables, args.query, args.out, args.limit, args.as_of, args.format)
+        except ValueError as error:
+            parser.error(str(error))
     elif args.command == "load":
         outcomes = incremental_load(
-            spark, read_files(spark, args.room_files), read_files(spark, args.student_files), args.warehouse, args.database
+            spark, read(spark, args.room_files), read(spark, args.student_files), args.warehouse, args.database
         )
         outcomes.groupBy("kind", "outcome").count().orderBy("kind", "outcome").show(truncate=False)
     elif args.command == "run":
         counts = report_run(
             spark,
-            read_files(spark, args.room_files),
-            read_files(spark, args.student_files),
+            read(spark, args.room_files),
+            read(spark, args.student_files),
             args.warehouse,
             args.output,
             args.format,
@@ -104,6 +135,7 @@ def main(argv: list[str] | None = None) -> int:
             args.checkpoint,
             available_now=args.every is None,
             processing_time=args.every,
+            json_files=args.json,
         )
         query.awaitTermination()
     return 0

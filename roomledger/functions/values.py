@@ -11,14 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A JSON integer or a digit string, as text: optional minus sign, then ASCII digits only.
-INTEGER_TEXT = r"^-?[0-9]+$"
+# \z is the very end; $ would also match before a final line end.
+INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 # ISO 8601 instant starting with a full date: YYYY-MM-DD, then optionally T or a space and
 # hh:mm, hh:mm:ss or hh:mm:ss.fraction, then optionally Z or an offset +hh:mm / -hh:mm.
 ISO_INSTANT = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
+    r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})"
     r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 
@@ -59,14 +60,14 @@ def _instant_from_parts(parts: Column) -> Column:
     hour, minute, second = number(3, "0"), number(4, "0"), number(5, "0")
     fraction = F.substring(F.concat(part(6), F.lit("000000")), 1, 6)
     seconds = F.concat(second.cast("string"), F.lit("."), fraction).cast("decimal(8,6)")
-    offset = part(7)
-    zone = F.when((offset == "") | (offset == "Z"), F.lit("UTC")).otherwise(offset)
-    sane = (hour < 24) & (minute < 60) & (second < 60) & (
-        (offset == "") | (offset == "Z") | (F.substring(offset, 2, 2).cast("int") <= 18)
-    )
+    # The offset is subtracted from the instant read as UTC: zone names end at 18 hours.
+    offset = F.when((part(7) == "") | (part(7) == "Z"), F.lit("+00:00")).otherwise(part(7))
+    offset_hour, offset_minute = F.substring(offset, 2, 2).cast("int"), F.substring(offset, 5, 2).cast("int")
+    sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    sane = (hour < 24) & (minute < 60) & (second < 60) & (offset_hour < 24) & (offset_minute < 60)
     instant = F.try_make_timestamp(
-        part(0).cast("int"), part(1).cast("int"), part(2).cast("int"), hour, minute, seconds, zone
-    )
+        part(0).cast("int"), part(1).cast("int"), part(2).cast("int"), hour, minute, seconds, F.lit("UTC")
+    ) - F.make_dt_interval(F.lit(0), sign * offset_hour, sign * offset_minute)
     return F.when(sane, instant)
 
 

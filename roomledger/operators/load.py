@@ -28,6 +28,8 @@ joins on a key have one row per key on one side.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,17 +47,24 @@ def run_unit() -> Column:
     return F.col("run_id").cast("long")
 
 
-def delivered_rows(room_files: DataFrame, student_files: DataFrame) -> DataFrame:
-    """Every delivered element of both kinds, typed, plus one row per unreadable file.
+def delivered_rows(room_files: DataFrame | None, student_files: DataFrame | None) -> DataFrame:
+    """Every delivered element of both kinds (or of one, if the other is None), typed, plus one row per unreadable file.
 
     Each body is parsed exactly once here. Columns: kind, file_name, run_id, arrived_at,
     bytes, readable, pos, fields, id, key_reason, field_reason and the stored values
     RoomName (rooms) and Birthday, Name, RoomID, Sex (students). An unreadable file has
     readable false, pos null and key_reason 'bad_file'.
     """
-    files = parse_files(room_files, schemas.ROOM).unionByName(parse_files(student_files, schemas.STUDENT))
+    given = [(room_files, schemas.ROOM), (student_files, schemas.STUDENT)]
+    files = reduce(DataFrame.unionByName, [parse_files(files, kind) for files, kind in given if files is not None])
     keep = F.when(F.col("pos").isNull(), ~F.col("readable")).otherwise(F.lit(True))
-    rows = with_values(explode_all(files).where(keep))
+    return typed_elements(explode_all(files).where(keep), "bytes", "readable")
+
+
+def typed_elements(elements: DataFrame, *others: str) -> DataFrame:
+    """Elements with the reasons that speak against them and their values as stored, and the
+    columns `others` as they are."""
+    rows = with_values(elements)
     is_room = F.col("kind") == schemas.ROOM
     is_student = F.col("kind") == schemas.STUDENT
     return rows.select(
@@ -63,8 +72,8 @@ def delivered_rows(room_files: DataFrame, student_files: DataFrame) -> DataFrame
         "file_name",
         "run_id",
         "arrived_at",
-        "bytes",
-        "readable",
+        "version",
+        *others,
         "pos",
         "fields",
         "id",
@@ -82,17 +91,17 @@ def delivered_rows(room_files: DataFrame, student_files: DataFrame) -> DataFrame
     )
 
 
-ELEMENT_KEY = ["kind", "file_name", "run_id", "arrived_at", "pos"]
+ELEMENT_KEY = ["kind", "file_name", "run_id", "arrived_at", "version", "pos"]
 
 
 def _candidates(rows: DataFrame) -> DataFrame:
     """One row per (kind, id, unit): its first keyed element and that element's checks.
 
-    Within a unit files go by name (then arrival, should two differ only in that) and
+    Within a unit files go by name (then arrival and text, should two have one name) and
     elements by position. A sort-based partial aggregate finds the first element before
     the shuffle, so a key delivered very many times costs one row per task.
     """
-    first = F.min(F.struct("file_name", "arrived_at", "pos", "run_id", "field_reason", "RoomID"))
+    first = F.min(F.struct("file_name", "arrived_at", "version", "pos", "run_id", "field_reason", "RoomID"))
     return (
         rows.where(F.col("key_reason").isNull())
         .groupBy("kind", "id", "unit")

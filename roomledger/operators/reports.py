@@ -178,10 +178,10 @@ def stored_orphans(rooms: DataFrame, students: DataFrame) -> DataFrame:
     """Stored students whose RoomID names no room: the foreign key the table does not enforce.
 
     These students are counted in no room report, so a non-empty result means the room
-    reports undercount. Room keys are deduplicated before the anti join.
+    reports undercount. Both sides meet the join straight from their shuffles, so adaptive
+    execution can split a crowded room.
     """
-    known = rooms.select("RoomID").distinct()
-    return _housed(students).join(known, "RoomID", "left_anti").select("StudentID", "RoomID")
+    return _housed(students).join(rooms.select("RoomID"), "RoomID", "left_anti").select("StudentID", "RoomID")
 
 
 def room_name_issues(rooms: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:

@@ -10,11 +10,15 @@ so those jobs stage them once as Parquet first.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomledger import schemas
-from roomledger.operators import keys, load, reports, validate
+from roomledger.operators import history, keys, load, reports, validate
 from roomledger.operators.layout import cluster_tables, clustered_students
 from roomledger.plans.load_job import incremental_load as run_load
+from roomledger.plans.load_job import retry_orphans as retry_quarantined
+from roomledger.plans.named_reports import REPORTS as NAMED_REPORTS
+from roomledger.plans.named_reports import save_named_report
 from roomledger.plans.report_run import report_run as run_report_job
 from roomledger.session import fresh_dir
 from roomledger.sources import delivered
@@ -28,6 +32,7 @@ from roomledger.sources.tables import (
     stage,
     table_path,
 )
+from roomledger.streaming.feed import feed_lag as file_lag
 from roomledger.streaming.feed import feed_students, seed_feed, start_feed
 
 
@@ -181,11 +186,16 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loaded_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load.loaded_rooms(_rooms(spark, data_dir), _resolved(spark, data_dir))
+    """The rooms table after the load, written and read back. Student files are not read."""
+    rows = stage(spark, load.delivered_rows(_room_files(spark, data_dir), None), fresh_dir(spark, "delivered"))
+    resolved = load.resolve_load(rows, _rooms(spark, data_dir), spark.createDataFrame([], schemas.STUDENTS))
+    return stage(spark, load.loaded_rooms(_rooms(spark, data_dir), resolved), f"{fresh_dir(spark, 'loaded')}/rooms")
 
 
 def loaded_students(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load.loaded_students(_students(spark, data_dir), _resolved(spark, data_dir))
+    """The students table after the load, written and read back."""
+    loaded = load.loaded_students(_students(spark, data_dir), _resolved(spark, data_dir))
+    return stage(spark, loaded, f"{fresh_dir(spark, 'loaded')}/students")
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,14 +214,49 @@ def late_room_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.late_room_refs(_resolved(spark, data_dir, reused=True), _rooms(spark, data_dir))
 
 
-def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the delivered files into a fresh warehouse seeded with the folder's stored
-    tables, writing tables, quarantine and load log; returns the load's outcomes."""
+def _loaded_warehouse(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
     warehouse = fresh_dir(spark, "warehouse")
     paths = ensure_storage(spark, warehouse)
     append_rows(_rooms(spark, data_dir), paths["rooms"], schemas.ROOMS)
     append_rows(_students(spark, data_dir), paths["students"], schemas.STUDENTS)
-    return run_load(spark, _room_files(spark, data_dir), _student_files(spark, data_dir), warehouse)
+    return warehouse, run_load(spark, _room_files(spark, data_dir), _student_files(spark, data_dir), warehouse)
+
+
+def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered files into a fresh warehouse seeded with the folder's stored
+    tables, writing tables, quarantine and load log; returns the load's outcomes."""
+    return _loaded_warehouse(spark, data_dir)[1]
+
+
+def retry_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load everything, then the students whose room came after them; returns the latter."""
+    return retry_quarantined(spark, _loaded_warehouse(spark, data_dir)[0])
+
+
+# Changes from run to run
+
+
+def student_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each student's record over the runs."""
+    return history.student_history(_students(spark, data_dir), load.delivered_rows(None, _student_files(spark, data_dir)))
+
+
+def reports_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rooms, students, empty and mixed-sex rooms after the load of each run."""
+    runs = _room_files(spark, data_dir).select("run_id").union(_student_files(spark, data_dir).select("run_id"))
+    return history.reports_by_run(_rooms(spark, data_dir), _students(spark, data_dir), _resolved(spark, data_dir, reused=True), runs)
+
+
+def run_named_report(spark: SparkSession, data_dir: str, limit: int = 20, as_of: str = "2023-12-31") -> DataFrame:
+    """All four reports saved under their usual names, read back as one table."""
+    folder, found = fresh_dir(spark, "named-reports"), None
+    values = {"rooms_students_count": "StudentsCount", "min_avg_age_rooms": "AvgAge", "max_age_difference_rooms": "AgeDifference"}
+    for name in NAMED_REPORTS:
+        rows = save_named_report(_rooms(spark, data_dir), _students(spark, data_dir), name, f"{folder}/{name}", limit, as_of)
+        value = F.col(values[name]) if name in values else F.lit(None)
+        rows = rows.select(F.lit(name).alias("report"), F.col("RoomID").cast("bigint"), value.cast("bigint").alias("value"))
+        found = rows if found is None else found.union(rows)
+    return found
 
 
 # Exports
@@ -252,10 +297,7 @@ def cluster_students(spark: SparkSession, data_dir: str, buckets: int | None = N
 # Continuous loading
 
 
-def stream_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the folder's delivered files through the streaming load, starting from its
-    stored tables; returns the students table once everything landed is loaded."""
-
+def _fed_warehouse(spark: SparkSession, data_dir: str) -> str:
     work = fresh_dir(spark, "feed")
     seed_feed(spark, f"{work}/warehouse", _rooms(spark, data_dir), _students(spark, data_dir))
     query = start_feed(
@@ -266,7 +308,18 @@ def stream_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{work}/checkpoint",
     )
     query.awaitTermination()
-    return feed_students(spark, f"{work}/warehouse")
+    return f"{work}/warehouse"
+
+
+def stream_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed the folder's delivered files through the streaming load, starting from its
+    stored tables; returns the students table once everything landed is loaded."""
+    return feed_students(spark, _fed_warehouse(spark, data_dir))
+
+
+def feed_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each delivered file waited for the streaming load."""
+    return file_lag(spark, _fed_warehouse(spark, data_dir))
 
 
 # The whole job

@@ -10,8 +10,12 @@
 The appends read the written resolved table, never the tables being appended to.
 Loaded files are recorded last in a file ledger (name, run, arrival and a digest of the
 body), and files already in it are left out of later loads, so a rerun adds nothing
-and a file is never loaded twice. A crash before the ledger is written is finished by
-rerunning: keys stored by the broken run are skipped.
+and a file is never loaded twice.
+
+A load that breaks off before its decision is written leaves no trace in the tables. One
+that breaks off later is finished by the next load from that decision, never decided anew:
+quarantine, load log and ledger hold one partition for each load, which is replaced, and
+rows are only appended to rooms and students if their key is not there yet.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ from roomledger.operators.load import (
     delivered_rows,
     load_outcomes,
     resolve_load,
+    typed_elements,
 )
 from roomledger.sources.tables import append_rows, ensure_storage, read_if_present, read_rooms, read_students, stage
 
@@ -45,6 +50,7 @@ RESOLVED_COLUMNS = [
     "file_name",
     "run_id",
     "arrived_at",
+    "version",
     "pos",
     "fields",
     "id",
@@ -57,6 +63,13 @@ RESOLVED_COLUMNS = [
 ]
 
 
+LEDGER = "kind string, file_name string, run_id int, arrived_at timestamp, digest string, load_id string"
+LOAD_LOG = "kind string, file_name string, pos int, run_id int, id bigint, outcome string, load_id string"
+RECEIPTS = "kind string, file_name string, run_id int, elements long, stored long, skipped long, refused long, load_id string"
+QUARANTINED = ["kind", "file_name", "run_id", "arrived_at", "version", "pos", "fields", "outcome"]
+LOADS = "load_id string, finished boolean"
+
+
 def _ledger_entries(files: DataFrame, kind: str) -> DataFrame:
     return files.select(
         F.lit(kind).alias("kind"), "file_name", "run_id", "arrived_at", F.sha2(F.col("body"), 256).alias("digest")
@@ -65,7 +78,7 @@ def _ledger_entries(files: DataFrame, kind: str) -> DataFrame:
 
 def unloaded_files(spark: SparkSession, files: DataFrame, kind: str, ledger: str) -> DataFrame:
     """The file rows of `kind` not yet recorded in the ledger at `ledger`."""
-    recorded = read_if_present(spark, ledger)
+    recorded = read_if_present(spark, ledger, LEDGER)
     if recorded is None:
         return files
     done = recorded.where(F.col("kind") == kind).drop("kind", "load_id")
@@ -73,6 +86,76 @@ def unloaded_files(spark: SparkSession, files: DataFrame, kind: str, ledger: str
     return keyed.join(done, ["file_name", "run_id", "arrived_at", "digest"], "left_anti").drop("digest")
 
 
+def file_receipts(decided: DataFrame, files: DataFrame) -> DataFrame:
+    """One row for each loaded file: how many elements it had and what became of them.
+
+    An unreadable file has null elements. `files` are the load's ledger entries; those
+    without a row in the decision are empty arrays.
+    """
+    outcome = F.col("outcome")
+    counted = decided.groupBy("kind", "file_name", "run_id", "arrived_at", "version").agg(
+        F.count("pos").alias("elements"),
+        F.count_if(outcome == schemas.STORED).alias("stored"),
+        F.count_if(outcome == schemas.SKIPPED).alias("skipped"),
+        F.count_if(~outcome.isin(schemas.STORED, schemas.SKIPPED, schemas.BAD_FILE)).alias("refused"),
+        F.bool_or(outcome == schemas.BAD_FILE).alias("unreadable"),
+    ).withColumn("elements", F.when(~F.col("unreadable"), F.col("elements")))
+    identity = ["kind", "file_name", "run_id", "arrived_at"]
+    seen = counted.groupBy(*identity).agg(F.count(F.lit(1)).alias("seen"))
+    delivered = files.groupBy(*identity).agg(F.count(F.lit(1)).alias("files"))
+    missing = delivered.join(seen, identity, "left").withColumn("missing", F.col("files") - F.coalesce("seen", F.lit(0)))
+    empty = missing.where("missing > 0").select(*identity, F.explode(F.expr("sequence(1, missing)")).alias("one"))
+    counts = ["elements", "stored", "skipped", "refused"]
+    return counted.select("kind", "file_name", "run_id", *counts).unionByName(
+        empty.select("kind", "file_name", "run_id", *[F.lit(0).cast("long").alias(c) for c in counts])
+    )
+
+
+def _write_load(df: DataFrame, path: str, load_id: str) -> None:
+    """Write what one load adds to a table, in place of what it may have written before."""
+    (
+        df.withColumn("load_id", F.lit(load_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("load_id")
+        .parquet(path)
+    )
+
+
+def _mark(spark: SparkSession, warehouse: str, load_id: str, finished: bool) -> None:
+    spark.createDataFrame([(load_id, finished)], LOADS).coalesce(1).write.mode("append").parquet(f"{warehouse}/loads")
+
+
+def _broken_off(spark: SparkSession, warehouse: str) -> list[str]:
+    """Loads that were decided but not finished; normally none, or the last one."""
+    loads = read_if_present(spark, f"{warehouse}/loads", LOADS)
+    if loads is None:
+        return []
+    unfinished = loads.groupBy("load_id").agg(F.bool_or("finished").alias("finished")).where(~F.col("finished"))
+    return sorted(row.load_id for row in unfinished.collect())
+
+
+def _append_absent(df: DataFrame, path: str, schema, key: str) -> None:
+    stored = df.sparkSession.read.schema(schema).parquet(path).select(key)
+    append_rows(df.join(stored, key, "left_anti"), path, schema)
+
+
+def _apply(spark: SparkSession, warehouse: str, load_id: str, again: bool) -> None:
+    """Write a decided load to the tables; `again` if part of it may be there already."""
+    work = f"{warehouse}/_loads/{load_id}"
+    decided = spark.read.parquet(f"{work}/resolved")
+    append = _append_absent if again else lambda df, path, schema, key: append_rows(df, path, schema)
+    append(added_rooms(decided), f"{warehouse}/rooms", schemas.ROOMS, "RoomID")
+    append(added_students(decided), f"{warehouse}/students", schemas.STUDENTS, "StudentID")
+    refused = decided.where(F.col("outcome").isin(REFUSED)).select(*QUARANTINED)
+    _write_load(refused, f"{warehouse}/quarantine", load_id)
+    _write_load(load_outcomes(decided), f"{warehouse}/load_log", load_id)
+    files = spark.read.parquet(f"{work}/files")
+    _write_load(file_receipts(decided, files), f"{warehouse}/receipts", load_id)
+    _write_load(files, f"{warehouse}/file_log", load_id)
+    _mark(spark, warehouse, load_id, finished=True)
+
+
 def incremental_load(
     spark: SparkSession,
     room_files: DataFrame,
@@ -81,35 +164,55 @@ def incremental_load(
     database: str | None = None,
 ) -> DataFrame:
     """Load delivered room and student files into the warehouse tables, inserting only
-    unseen keys. Returns the outcome of every element, read back from the load log."""
+    unseen keys. Returns the outcome of every element, read back from the load log, those of
+    a load that had broken off and is finished now included."""
     paths = ensure_storage(spark, warehouse, database)
-    load_id = uuid.uuid4().hex[:12]
+    loads = _broken_off(spark, warehouse)
+    for load_id in loads:
+        _apply(spark, warehouse, load_id, again=True)
+    # The prefix keeps Spark from reading the partition's name as a number.
+    load_id = f"load-{uuid.uuid4().hex[:12]}"
     work = f"{warehouse}/_loads/{load_id}"
 
     ledger = f"{warehouse}/file_log"
     room_files = unloaded_files(spark, room_files, schemas.ROOM, ledger)
     student_files = unloaded_files(spark, student_files, schemas.STUDENT, ledger)
+    entries = _ledger_entries(room_files, schemas.ROOM).unionByName(_ledger_entries(student_files, schemas.STUDENT))
+    stage(spark, entries.distinct(), f"{work}/files")
 
     staged = stage(spark, delivered_rows(room_files, student_files), f"{work}/delivered")
     resolved = resolve_load(staged, read_rooms(spark, paths["rooms"]), read_students(spark, paths["students"]))
-    decided = stage(spark, resolved.select(*RESOLVED_COLUMNS), f"{work}/resolved")
-
-    append_rows(added_rooms(decided), paths["rooms"], schemas.ROOMS)
-    append_rows(added_students(decided), paths["students"], schemas.STUDENTS)
-    (
-        decided.where(F.col("outcome").isin(REFUSED))
-        .select("kind", "file_name", "run_id", "pos", "fields", "outcome", F.lit(load_id).alias("load_id"))
-        .write.mode("append")
-        .parquet(f"{warehouse}/quarantine")
-    )
-    outcomes = load_outcomes(decided).withColumn("load_id", F.lit(load_id))
-    outcomes.write.mode("append").parquet(f"{warehouse}/load_log")
-    (
-        _ledger_entries(room_files, schemas.ROOM)
-        .unionByName(_ledger_entries(student_files, schemas.STUDENT))
-        .distinct()
-        .withColumn("load_id", F.lit(load_id))
-        .write.mode("append")
-        .parquet(ledger)
-    )
-    return spark.read.parquet(f"{warehouse}/load_log").where(F.col("load_id") == load_id).drop("load_id")
+    stage(spark, resolved.select(*RESOLVED_COLUMNS), f"{work}/resolved")
+    _mark(spark, warehouse, load_id, finished=False)
+    _apply(spark, warehouse, load_id, again=False)
+    log = spark.read.schema(LOAD_LOG).parquet(f"{warehouse}/load_log")
+    return log.where(F.col("load_id").isin([*loads, load_id])).drop("load_id")
+
+
+def retry_orphans(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Load quarantined students whose room was unknown and has come since. Returns them.
+
+    Of elements with one id the first in load order is stored; the others stay in quarantine,
+    as do students whose room is still unknown. Students already stored are left as they
+    are, so a second call adds nothing. What is to be stored is written first: a call that
+    broke off is finished by the next one.
+    """
+    paths = ensure_storage(spark, warehouse)
+    quarantine, work = f"{warehouse}/quarantine", f"{warehouse}/_retries/{uuid.uuid4().hex[:12]}"
+    orphans = spark.read.parquet(quarantine).where((F.col("kind") == schemas.STUDENT) & (F.col("outcome") == schemas.ORPHAN))
+    typed = typed_elements(orphans.withColumn("readable", F.lit(True)), "load_id")
+    rooms = read_rooms(spark, paths["rooms"]).select("RoomID")
+    stored = read_students(spark, paths["students"]).select(F.col("StudentID").alias("id"))
+    order = F.struct("run_id", "file_name", "arrived_at", "version", "pos")
+    ready = typed.join(rooms, "RoomID", "left_semi").groupBy("id").agg(F.min_by(F.struct("*"), order).alias("first")).select("first.*")
+    # An element that was stored by a call that broke off is still in quarantine.
+    ready = stage(spark, ready.join(stored, "id", "left_anti"), f"{work}/ready")
+    added = ready.select("Birthday", F.col("id").cast("bigint").alias("StudentID"), "Name", F.col("RoomID").cast("bigint"), "Sex")
+    append_rows(added, paths["students"], schemas.STUDENTS)
+
+    element = ["load_id", "kind", "file_name", "run_id", "arrived_at", "version", "pos"]
+    touched = ready.select("load_id").distinct()
+    remaining = spark.read.parquet(quarantine).join(touched, "load_id", "left_semi").join(ready.select(*element), element, "left_anti")
+    remaining = stage(spark, remaining, f"{work}/remaining")
+    remaining.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(quarantine)
+    return added

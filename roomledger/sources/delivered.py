@@ -13,68 +13,67 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger import schemas
-from roomledger.session import shuffle_partitions
+from roomledger.session import fresh_dir
+from roomledger.sources.tables import stage
 
 ELEMENTS_TYPE = "array<map<string,string>>"
 # Each element again, as variant values: keeps JSON types apart (12 is not "12") and
 # renders an object with sorted keys, so equal contents give equal text.
 VARIANT_ELEMENTS_TYPE = "array<variant>"
+# Single quotes and NaN are not JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+FILE = ["file_name", "run_id", "arrived_at"]
 
-def distinct_files(files: DataFrame, partitions: int | None = None) -> DataFrame:
+
+def distinct_files(files: DataFrame) -> DataFrame:
     """Identical file rows (a file delivered twice) count once.
 
-    Rows are hashed on the file's identity into `partitions` parts (default: the
-    session's shuffle partitions) before the distinct: identical rows meet in one part,
-    so the distinct needs no second exchange, and because the count is fixed, adaptive
-    execution does not fold the few, large rows into a single task. Every later parse
-    therefore runs spread over that many tasks.
+    `version` numbers files that differ in nothing but their text, in the order of their
+    texts; it is 0 for all others. Which files come up again is found by name, run and
+    arrival alone and written as a short list, so that Spark knows its size: only the texts
+    on that list are shuffled and compared, the others stay in the task that read them.
     """
-    if partitions is None:
-        partitions = shuffle_partitions(files.sparkSession)
-    return (
-        files.select("file_name", "run_id", "arrived_at", "body")
-        .repartition(partitions, "file_name", "run_id", "arrived_at")
-        .distinct()
-    )
+    spark = files.sparkSession
+    files = files.select(*FILE, "body")
+    listed = files.groupBy(*FILE).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1).select(*FILE)
+    listed = stage(spark, listed, fresh_dir(spark, "repeated-files"))
+    by_text = Window.partitionBy(*FILE).orderBy("body")
+    again = files.join(listed, FILE, "left_semi").distinct().withColumn("version", F.row_number().over(by_text) - 1)
+    return files.join(listed, FILE, "left_anti").withColumn("version", F.lit(0)).unionByName(again)
 
 
-def _array_body(body: Column) -> Column:
-    # from_json tolerates text after the closing bracket; a document must be only the array.
-    return body.rlike(r"^\s*\[") & body.rlike(r"\]\s*$")
+def parse_array(body: Column, array_type: str) -> Column:
+    """The one JSON array a text holds, or null.
+
+    Spark's parser stops at the end of the first array and passes over what follows. Inside
+    another pair of brackets, text after the array is a second element or an error.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{array_type}>", STRICT_JSON)
+    return F.get(F.filter(F.array(parsed), lambda outer: F.size(outer) == 1), 0).getItem(0)
 
 
 def parse_files(files: DataFrame, kind: str) -> DataFrame:
     """Deduplicate file rows and parse each body once.
 
-    Returns kind, file_name, run_id, arrived_at, bytes, readable and `elements`, the array
-    of key/value maps, null for an unreadable body. A body is readable when it is a JSON
-    array whose elements are all objects; an empty array is readable.
+    Returns kind, file_name, run_id, arrived_at, version, bytes, readable and `elements`, the
+    array of key/value maps, null for an unreadable body. A body is readable when it is a
+    JSON array whose elements are all objects; an empty array is readable.
     """
-    parsed = F.from_json(F.col("body"), ELEMENTS_TYPE)
     return (
         distinct_files(files)
         .select(
             F.lit(kind).alias("kind"),
-            "file_name",
-            "run_id",
-            "arrived_at",
+            *FILE,
+            "version",
             F.octet_length("body").cast("bigint").alias("bytes"),
-            F.when(_array_body(F.col("body")), parsed).alias("parsed"),
+            parse_array(F.col("body"), ELEMENTS_TYPE).alias("parsed"),
         )
         .withColumn(
             "readable",
             F.col("parsed").isNotNull() & ~F.exists("parsed", lambda element: element.isNull()),
         )
-        .select(
-            "kind",
-            "file_name",
-            "run_id",
-            "arrived_at",
-            "bytes",
-            "readable",
-            F.when(F.col("readable"), F.col("parsed")).alias("elements"),
-        )
+        .select("kind", *FILE, "version", "bytes", "readable", F.when(F.col("readable"), F.col("parsed")).alias("elements"))
     )
 
 
@@ -92,6 +91,7 @@ def explode_all(parsed: DataFrame) -> DataFrame:
         "file_name",
         "run_id",
         "arrived_at",
+        "version",
         "bytes",
         "readable",
         F.posexplode_outer("elements").alias("pos", "fields"),
@@ -103,7 +103,7 @@ def explode_elements(parsed: DataFrame) -> DataFrame:
     return (
         explode_all(parsed)
         .where(F.col("pos").isNotNull())
-        .select("kind", "file_name", "run_id", "arrived_at", "pos", "fields")
+        .select("kind", *FILE, "version", "pos", "fields")
     )
 
 
@@ -125,16 +125,13 @@ def element_contents(files: DataFrame, kind: str) -> DataFrame:
     and the string "12" differ. Objects the variant parser refuses (duplicate keys) fall
     back to the sorted key/value text of the map.
     """
-    variants = F.from_json(F.col("body"), VARIANT_ELEMENTS_TYPE)
     parsed = (
         distinct_files(files)
         .select(
             F.lit(kind).alias("kind"),
-            "file_name",
-            "run_id",
-            "arrived_at",
-            F.when(_array_body(F.col("body")), F.from_json(F.col("body"), ELEMENTS_TYPE)).alias("parsed"),
-            variants.alias("variants"),
+            *FILE,
+            parse_array(F.col("body"), ELEMENTS_TYPE).alias("parsed"),
+            parse_array(F.col("body"), VARIANT_ELEMENTS_TYPE).alias("variants"),
         )
         .withColumn(
             "parsed",
@@ -153,7 +150,8 @@ def element_contents(files: DataFrame, kind: str) -> DataFrame:
         "arrived_at",
         F.posexplode_outer(pairs).alias("pos", "pair"),
     ).where(F.col("pos").isNotNull()).select("kind", "file_name", "run_id", "arrived_at", "pos", "pair.fields", "pair.variant")
-    sorted_map_text = F.to_json(F.map_from_entries(F.array_sort(F.map_entries("fields"))))
+    # A list of pairs, as a map would refuse a repeated key.
+    sorted_map_text = F.to_json(F.array_sort(F.map_entries("fields")))
     return exploded.select(
         "kind",
         "file_name",

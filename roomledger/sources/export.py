@@ -20,23 +20,15 @@ XML_NULL = "None"
 FORMATS = ("json", "xml")
 
 
-def _ensure_document(spark: SparkSession, target: str, empty_document: str) -> None:
-    # A result with no partitions at all leaves no part file; write the empty document then.
-    if spark.read.text(target).limit(1).count() == 0:
-        spark.createDataFrame([(empty_document,)], "value string").coalesce(1).write.mode("overwrite").text(target)
+def _write_documents(rows: DataFrame, target: str, opening: str, separator: str, closing: str) -> None:
+    """Write the texts of column `value` as one framed document for each partition.
 
-
-def export_json(df: DataFrame, target: str) -> None:
-    """Replace `target` with JSON array documents, one object per row, nulls written as null.
-
-    Spark renders every row as a JSON object; a small Arrow-batched step then frames each
-    partition's objects as one array, streaming, without holding the partition in memory.
+    Texts are streamed in Arrow batches, so no partition is held in memory. Partitions
+    without rows give no document, but for the first, which then gives an empty one.
     """
 
     # Defined here so it is shipped with the task by value: executors need only pandas.
-    def frame_json_arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # The first object opens the array, every later one is preceded by a comma and a
-        # last line closes it; the first partition of an empty result writes [].
+    def frame(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import pandas
         from pyspark import TaskContext
 
@@ -45,36 +37,35 @@ def export_json(df: DataFrame, target: str) -> None:
             if batch.empty:
                 continue
             lines = batch["value"].reset_index(drop=True)
-            prefix = pandas.Series([","] * len(lines))
+            prefix = pandas.Series([separator] * len(lines))
             if not opened:
-                prefix.iloc[0] = "["
+                prefix.iloc[0] = opening
                 opened = True
             yield pandas.DataFrame({"value": prefix + lines})
         if opened:
-            yield pandas.DataFrame({"value": ["]"]})
+            yield pandas.DataFrame({"value": [closing]})
         elif TaskContext.get().partitionId() == 0:
-            yield pandas.DataFrame({"value": ["[]"]})
+            yield pandas.DataFrame({"value": [opening + closing]})
 
+    rows.mapInPandas(frame, "value string").write.mode("overwrite").option("maxRecordsPerFile", 0).text(target)
+    # A result with no partitions at all leaves no part file; write the empty document then.
+    spark = rows.sparkSession
+    if spark.read.text(target).limit(1).count() == 0:
+        spark.createDataFrame([(opening + closing,)], "value string").coalesce(1).write.mode("overwrite").text(target)
+
+
+def export_json(df: DataFrame, target: str) -> None:
+    """Replace `target` with JSON array documents, one object per row, nulls written as null."""
     rows = df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("value"))
-    framed = rows.mapInPandas(frame_json_arrays, "value string")
-    framed.write.mode("overwrite").option("maxRecordsPerFile", 0).text(target)
-    _ensure_document(df.sparkSession, target, "[]")
+    _write_documents(rows, target, "[", ",", "]")
 
 
 def export_xml(df: DataFrame, target: str) -> None:
     """Replace `target` with UTF-8 XML documents: root Records, one Data per row, one child
     per column, `None` as the text of a null value; an empty result still has a root."""
-    (
-        df.write.mode("overwrite")
-        .format("xml")
-        .option("rootTag", XML_ROOT)
-        .option("rowTag", XML_ROW)
-        .option("nullValue", XML_NULL)
-        .option("encoding", "UTF-8")
-        .option("maxRecordsPerFile", 0)
-        .save(target)
-    )
-    _ensure_document(df.sparkSession, target, f"<{XML_ROOT}></{XML_ROOT}>")
+    options = {"rowTag": XML_ROW, "nullValue": XML_NULL}
+    rows = df.select(F.to_xml(F.struct(*df.columns), options).alias("value"))
+    _write_documents(rows, target, f"<{XML_ROOT}>", "", f"</{XML_ROOT}>")
 
 
 def export_result(df: DataFrame, target: str, format_name: str) -> None:

@@ -18,16 +18,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roomledger import schemas
 from roomledger.operators.load import added_rooms, added_students, delivered_rows, load_outcomes, resolve_load
 from roomledger.plans.load_job import REFUSED, RESOLVED_COLUMNS
+from roomledger.sources.json_files import read_json_folder
 from roomledger.sources.tables import conform, read_if_present, stage
 
 BATCH = "batch"
 SEED_BATCH = -1
-LEDGER_SCHEMA = "kind string, file_name string, run_id int, arrived_at timestamp, digest string"
+LEDGER_SCHEMA = (
+    T.StructType().add("kind", "string").add("file_name", "string").add("run_id", "integer").add("arrived_at", "timestamp").add("digest", "string")
+    .add("loaded_at", "timestamp")
+)
 
 
 def feed_unit() -> Column:
@@ -49,9 +54,14 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def _with_batch(schema: T.StructType) -> T.StructType:
+    """The schema as written. It is never inferred: a batch may have stored no row at all."""
+    return T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+
+
 def _before(spark: SparkSession, path: str, batch_id: int, schema) -> DataFrame:
     """Rows of a batch-partitioned table written by batches earlier than `batch_id`."""
-    frame = read_if_present(spark, path)
+    frame = read_if_present(spark, path, _with_batch(schema))
     if frame is None:
         return spark.createDataFrame([], schema)
     return frame.where(F.col(BATCH) < batch_id).drop(BATCH)
@@ -64,11 +74,20 @@ def seed_feed(spark: SparkSession, warehouse: str, rooms: DataFrame, students: D
 
 
 def feed_rooms(spark: SparkSession, warehouse: str) -> DataFrame:
-    return spark.read.parquet(f"{warehouse}/rooms").drop(BATCH)
+    return spark.read.schema(_with_batch(schemas.ROOMS)).parquet(f"{warehouse}/rooms").drop(BATCH)
 
 
 def feed_students(spark: SparkSession, warehouse: str) -> DataFrame:
-    return spark.read.parquet(f"{warehouse}/students").drop(BATCH).select(*[f.name for f in schemas.STUDENTS.fields])
+    return spark.read.schema(_with_batch(schemas.STUDENTS)).parquet(f"{warehouse}/students").drop(BATCH)
+
+
+def feed_lag(spark: SparkSession, warehouse: str) -> DataFrame:
+    """For every file the feed has taken, how long it waited: loaded_at is the time of its
+    micro-batch, and lag_seconds the whole seconds since it arrived."""
+    ledger = spark.read.schema(_with_batch(LEDGER_SCHEMA)).parquet(f"{warehouse}/file_log")
+    waited = F.unix_micros("loaded_at") - F.unix_micros("arrived_at")
+    lag = (waited - F.pmod(waited, F.lit(1_000_000))) / 1_000_000
+    return ledger.select("kind", "file_name", "run_id", "arrived_at", "loaded_at", lag.cast("bigint").alias("lag_seconds"))
 
 
 def load_feed_batch(spark: SparkSession, files: DataFrame, batch_id: int, warehouse: str) -> None:
@@ -82,9 +101,9 @@ def load_feed_batch(spark: SparkSession, files: DataFrame, batch_id: int, wareho
         .join(done.select("kind", "file_name", "run_id", "arrived_at", "digest"), ["kind", "file_name", "run_id", "arrived_at", "digest"], "left_anti")
     )
     work = f"{warehouse}/_batches/{batch_id}"
-    arrived = stage(spark, arrived, f"{work}/files")
-    room_files = arrived.where(F.col("kind") == schemas.ROOM).drop("kind", "digest")
-    student_files = arrived.where(F.col("kind") == schemas.STUDENT).drop("kind", "digest")
+    arrived = stage(spark, arrived.withColumn("loaded_at", F.current_timestamp()), f"{work}/files")
+    room_files = arrived.where(F.col("kind") == schemas.ROOM).drop("kind", "digest", "loaded_at")
+    student_files = arrived.where(F.col("kind") == schemas.STUDENT).drop("kind", "digest", "loaded_at")
 
     rooms_before = _before(spark, f"{warehouse}/rooms", batch_id, schemas.ROOMS)
     students_before = _before(spark, f"{warehouse}/students", batch_id, schemas.STUDENTS)
@@ -100,14 +119,15 @@ def load_feed_batch(spark: SparkSession, files: DataFrame, batch_id: int, wareho
         batch_id,
     )
     _write_batch(load_outcomes(decided), f"{warehouse}/load_log", batch_id)
-    _write_batch(arrived.select("kind", "file_name", "run_id", "arrived_at", "digest"), ledger_path, batch_id)
+    _write_batch(arrived.drop("body"), ledger_path, batch_id)
 
 
-def _file_stream(spark: SparkSession, source: str, kind: str, max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.DELIVERED_FILES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source).select(F.lit(kind).alias("kind"), "file_name", "run_id", "arrived_at", "body")
+def _file_stream(spark: SparkSession, source: str, kind: str, json_files: bool) -> DataFrame:
+    if json_files:
+        landed = read_json_folder(spark, source, stream=True)
+    else:
+        landed = spark.readStream.schema(schemas.DELIVERED_FILES).parquet(source)
+    return landed.select(F.lit(kind).alias("kind"), "file_name", "run_id", "arrived_at", "body")
 
 
 def start_feed(
@@ -118,20 +138,20 @@ def start_feed(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
-    max_files_per_trigger: int | None = None,
+    json_files: bool = False,
 ) -> StreamingQuery:
-    """Start the feed over two landing folders (or globs) of delivered-file Parquet rows.
+    """Start the feed over two landing folders (or globs) of delivered-file Parquet rows, or
+    with `json_files` of the JSON files themselves (see `sources.json_files`).
 
     `available_now` loads what has landed and stops; otherwise the stream runs with
     `processing_time` triggers. Restarting with the same `checkpoint` resumes it.
 
-    Files are ordered by arrival within a micro-batch, and a later micro-batch is taken
-    to hold later arrivals. A batch normally covers everything landed since the last
-    one; `max_files_per_trigger` caps each of the two streams separately, so set it only
-    where files of both kinds land in arrival order.
+    A batch takes everything that has landed in both folders since the last one, and orders
+    it by arrival. The number of files is not capped: a cap holds for each folder apart, and
+    students would be loaded before rooms that arrived sooner.
     """
-    landed = _file_stream(spark, room_source, schemas.ROOM, max_files_per_trigger).unionByName(
-        _file_stream(spark, student_source, schemas.STUDENT, max_files_per_trigger)
+    landed = _file_stream(spark, room_source, schemas.ROOM, json_files).unionByName(
+        _file_stream(spark, student_source, schemas.STUDENT, json_files)
     )
     writer = landed.writeStream.foreachBatch(
         lambda batch, batch_id: load_feed_batch(batch.sparkSession, batch, batch_id, warehouse)

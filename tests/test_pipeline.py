@@ -40,7 +40,7 @@ def test_report_run_writes_each_report_once(spark, smallest, scratch, fmt):
         if fmt == "json":
             assert sum(len(json.load(open(p))) for p in documents) == got[name]
         else:
-            roots = [ET.parse(p).getroot() for p in documents if open(p).read().strip()]
+            roots = [ET.parse(p).getroot() for p in documents]
             assert all(root.tag == "Records" for root in roots)
             assert sum(len(root.findall("Data")) for root in roots) == got[name]
     assert spark.table("pipeline_test.students_by_room").count() == students.count()
