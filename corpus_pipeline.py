@@ -3,6 +3,11 @@
 Each stage takes (spark, docs, data_dir) and returns the documents it keeps; the last one
 returns the mix, with a `shard` column. `data_dir` holds the tables that stages consult
 (`labels`, `benchmark`), one `<table>.parquet` each.
+
+Null texts count as empty in every stage: they are scored like empty ones, are near-duplicates
+of each other, contain no benchmark item and add no words to the mix, so the mix leaves them
+out. Repeated rows are judged alike, and one of them stays. No documents give no documents.
+Further columns pass through unchanged, except that the mix replaces a column named `shard`.
 """
 
 from __future__ import annotations

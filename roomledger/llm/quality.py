@@ -184,7 +184,11 @@ def train(
 
 
 def quality_score(spark: SparkSession, model: FactorisationMachine, text: Column, metadata: Sequence[Column]) -> Column:
-    """The chance, from 0 to 1, that a text is good, as a column of its documents."""
+    """The chance, from 0 to 1, that a text is good, as a column of its documents.
+
+    Null texts count as empty and null metadata as 0. Empty texts have a score of their own,
+    equal texts with equal metadata have equal scores.
+    """
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

@@ -309,7 +309,10 @@ def train(
 
 
 def toxicity_score(spark: SparkSession, network: Network, text: Column) -> Column:
-    """The chance, from 0 to 1, that a text is toxic, as a column of its documents."""
+    """The chance, from 0 to 1, that a text is toxic, as a column of its documents.
+
+    Null texts and texts without words count as one empty window; equal texts have equal scores.
+    """
     shared = spark.sparkContext.broadcast(network)
 
     @F.arrow_udf("double")

@@ -72,6 +72,8 @@ def page(body):
         ("<nav>Menu</nav><article><h1>Head &amp; tail</h1><p>One\n two<br>three<p class='ad big'>Buy<p>Four</article><footer>F</footer>", "Head & tail\nOne two three\nFour"),
         ("<article><header><h1>Title</h1><span>by me</span></header><p>Text<script>var a='</p>';</script> on</p><section id=comments><p>Hi</p></section></article>", "Title\nText on"),
         ("<main><div>A</div><aside>no</aside><div>B &lt;b&gt;</div></main><div>C</div>", "A\nB <b>"),
+        ("<div class='has-sidebar page'><article>A</article><div class='x side-menu'>B</div></div>", "A"),
+        ("<div class='no-comments'><div>A</div></div><ol class=commentlist><li>B</ol>", "A"),
         ("<article><p>never <b>closed", "never closed"),
         ("<!-- <article>x</article> --><article></article>", ""),
         ("", ""),
