@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from roomledger.operators import load, reports
 from roomledger.plans import jobs
 from roomledger.session import fresh_dir
+from roomledger.sources import delivered
 from roomledger.sources.tables import read_files, read_rooms, read_students, stage, table_path
 
 
@@ -91,3 +92,10 @@ def test_split_join_broadcasts_only_hot_rows(spark):
     for how in ("inner", "left", "left_semi", "left_anti"):
         want = _rows(large.join(small, large.k == small.key, how))
         assert _rows(split_hot_join(large, small, "k", "key", how, 10)) == want
+
+
+def test_texts_of_files_delivered_once_are_not_shuffled(spark, smallest):
+    # The short list of repeated files is broadcast; a join that sorts would shuffle the texts.
+    plan = _plan(delivered.parse_files(read_files(spark, table_path(smallest, "student_files")), "student"))
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+    assert "SortMergeJoin" not in plan
