@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.llm.components import connected_components
-from roomledger.llm.words import LOWER, segment_sums, text_bytes, text_slices
+from roomledger.llm.words import LOWER, segment_sums, staged_texts, text_bytes, text_slices
 from roomledger.session import fresh_dir
 from roomledger.sources.tables import stage, table_path
 
@@ -101,7 +101,7 @@ def near_duplicates(documents: DataFrame, text: str = "text", id_column: str = "
     """
     spark = documents.sparkSession
     folder = fresh_dir(spark, "simhash")
-    marked = stage(spark, documents.select(F.col(id_column).alias("id"), fingerprint(F.col(text), shingle_words).alias("fingerprint")), f"{folder}/documents")
+    marked = staged_texts(documents.select(F.col(id_column).alias("id"), fingerprint(F.col(text), shingle_words).alias("fingerprint")), f"{folder}/documents")
     nodes = stage(spark, marked.groupBy("fingerprint").agg(F.min("id").alias("node")), f"{folder}/nodes")
     links = stage(spark, fingerprint_links(nodes, max_distance), f"{folder}/links")
     named = links.join(nodes.toDF("a", "first"), "a").join(nodes.toDF("b", "second"), "b").select("first", "second")

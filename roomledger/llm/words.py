@@ -13,8 +13,12 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from roomledger.sources.tables import stage
 
 SLICE_BYTES = 1 << 20
+BATCH_ROWS = 1000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
@@ -28,6 +32,18 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 32
 
 
+def staged_texts(df: DataFrame, folder: str) -> DataFrame:
+    """`stage` for a table that Python tasks make from texts. Batches of BATCH_ROWS rows keep
+    the memory of an executor's workers low; the session's own setting comes back after."""
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(name)
+    conf.set(name, str(BATCH_ROWS))
+    try:
+        return stage(df.sparkSession, df, folder)
+    finally:
+        conf.set(name, before)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of one slice hold about `limit` bytes. A longer text
     is a slice of its own: texts are never split or shortened."""
