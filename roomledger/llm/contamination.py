@@ -1,16 +1,18 @@
 """Training documents that contain benchmark items, whole or edited.
 
 Word n-grams of the items are looked up in every document. How often each occurs in the
-corpus is counted first; an item's rarer n-grams are its seeds. Where a seed occurs, the
-passage around it is aligned with the item (Smith-Waterman over words), so copies with
-words changed, added or left out still score high. The benchmark is taken in blocks of
-bounded size, each of which meets all documents.
+corpus is counted first; all that occur are seeds, since an edited copy may keep only common
+ones. Where a seed occurs, the passage around it is aligned with the item (Smith-Waterman
+over words), so copies with words changed, added or left out still score high. Passages
+around rare seeds come first; others are aligned only if they have enough of the item's words
+to score as high. The benchmark is taken in blocks of bounded size, each of which meets all
+documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +25,14 @@ from roomledger.sources.tables import table_path
 WIDTH = 3  # words of a seed
 BLOCK_BYTES = 8 << 20  # of item text that meets the documents at once
 MATCH, OTHER, GAP = 2, -1, -1
+HITS = 1 << 20  # pairs of a seed's place and an item that are held at once
 _FILTER = (1 << 22) - 1
 
 
 @dataclass
 class Items:
-    """Benchmark items as word hashes, and their n-grams sorted by hash."""
+    """Benchmark items as word hashes, and their n-grams sorted by hash. `counts` says how
+    often the corpus has each n-gram."""
 
     ids: pa.Array
     words: np.ndarray
@@ -36,6 +40,7 @@ class Items:
     grams: np.ndarray
     owner: np.ndarray
     place: np.ndarray
+    counts: np.ndarray
 
     def lookup(self) -> np.ndarray:
         """A table that is true for the low bits of every seed, to pass over other words."""
@@ -50,7 +55,8 @@ def read_items(items: pa.Table) -> Items:
     owner = np.searchsorted(bounds, np.arange(len(grams)), "right") - 1
     whole = np.arange(len(grams)) + WIDTH <= bounds[owner + 1]
     order = np.flatnonzero(whole)[np.argsort(grams[whole], kind="stable")]
-    return Items(items["id"].combine_chunks(), words, bounds, grams[order], owner[order], (np.arange(len(grams)) - bounds[owner])[order])
+    place = (np.arange(len(grams)) - bounds[owner])[order]
+    return Items(items["id"].combine_chunks(), words, bounds, grams[order], owner[order], place, np.zeros(len(order), np.int64))
 
 
 def _hits(words: np.ndarray, bounds: np.ndarray, items: Items, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,17 +71,10 @@ def _hits(words: np.ndarray, bounds: np.ndarray, items: Items, table: np.ndarray
     return at[inside], first[inside]
 
 
-def rarer_grams(counts: np.ndarray, items: Items) -> Items:
-    """Keep of each item the half of its n-grams that the corpus has least, ties included."""
-    order = np.lexsort((counts, items.owner))
-    owner = items.owner[order]
-    first = np.searchsorted(owner, np.arange(len(items.ids)))
-    size = np.bincount(owner, minlength=len(items.ids))
-    limit = np.zeros(len(items.ids), np.int64)
-    has = size > 0
-    limit[has] = counts[order][first[has] + size[has] // 2]
-    keep = counts <= limit[items.owner]
-    return Items(items.ids, items.words, items.bounds, items.grams[keep], items.owner[keep], items.place[keep])
+def seeds(counts: np.ndarray, items: Items) -> Items:
+    """Keep the n-grams that the corpus has at all, with their counts."""
+    keep = counts > 0
+    return replace(items, grams=items.grams[keep], owner=items.owner[keep], place=items.place[keep], counts=counts[keep])
 
 
 def align(passages: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,12 +103,41 @@ def _gather(words: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return np.where(at < high[:, None], words[np.minimum(at, len(words) - 1)], np.uint64(0))
 
 
+def _blocks(runs: np.ndarray, widths: np.ndarray) -> Iterator[np.ndarray]:
+    """Cut `runs` into blocks of similar width and bounded size."""
+    runs = runs[np.argsort(widths[runs], kind="stable")]
+    while len(runs):
+        some = runs[:256]
+        some = some[: max(1, int((1 << 21) // max(1, widths[some].max())))]
+        yield some
+        runs = runs[len(some) :]
+
+
+def shared_words(passages: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """How many words of each row of `wanted` the same row of `passages` has anywhere."""
+    rows = np.arange(len(passages), dtype=np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
+    there, sought = np.sort((passages + rows).ravel()), wanted + rows
+    return ((there[np.minimum(np.searchsorted(there, sought), len(there) - 1)] == sought) & (wanted != 0)).sum(axis=1)
+
+
 def find_items(texts: pa.Array, items: Items, table: np.ndarray, least: float) -> tuple[np.ndarray, ...]:
     """Matches as arrays: text, item, score, first word and number of words of the passage."""
     words, bounds = word_hashes(texts, LETTERS)
     at, first = _hits(words, bounds, items, table)
-    last = np.searchsorted(items.grams, items.grams[first], "right") if len(at) else first
-    repeats = last - first
+    repeats = np.searchsorted(items.grams, items.grams[first], "right") - first
+    cuts = np.flatnonzero(np.diff(np.cumsum(repeats) // HITS, prepend=0))
+    parts = [_best_passages(words, bounds, items, *hits, least) for hits in zip(*(np.split(x, cuts) for x in (at, first, repeats)))]
+    text, item, score, begin, end = (np.concatenate(x) for x in zip(*parts))
+    order = np.lexsort((begin, -score, item, text))
+    text, item, score, begin, end = (x[order] for x in (text, item, score, begin, end))
+    single = np.ones(len(text), bool)
+    single[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1])
+    return text[single], item[single], score[single], (begin - bounds[text])[single], (end - begin)[single]
+
+
+def _best_passages(words: np.ndarray, bounds: np.ndarray, items: Items, at: np.ndarray, first: np.ndarray, repeats: np.ndarray, least: float) -> tuple[np.ndarray, ...]:
+    """Passages around the seeds at `at` that score at least `least`: text, item, score, first
+    word and the word behind the last. The best of each text and item is among them."""
     at = np.repeat(at, repeats)
     seed = np.repeat(first - np.r_[0, np.cumsum(repeats)][:-1], repeats) + np.arange(repeats.sum())
     item, text = items.owner[seed], np.searchsorted(bounds, at, "right") - 1
@@ -117,38 +145,45 @@ def find_items(texts: pa.Array, items: Items, table: np.ndarray, least: float) -
     slack = size // 4 + 4
     # Seeds on neighbouring diagonals lead to one passage; a passage is aligned once.
     order = np.lexsort((start, item, text))
-    text, item, start, size, slack = (x[order] for x in (text, item, start, size, slack))
-    new = np.ones(len(text), bool)
-    new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (start[1:] - start[:-1] > slack[1:] // 2)
+    text, item, start, size, slack, seed = (x[order] for x in (text, item, start, size, slack, seed))
+    other = np.ones(len(text), bool)
+    other[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1])
+    new = other.copy()
+    new[1:] |= start[1:] - start[:-1] > slack[1:] // 2
     run = np.flatnonzero(new)
     until = np.r_[run[1:], len(new)] - 1
+    pair = np.cumsum(other)[run] - 1
+    rarity = np.minimum.reduceat(items.counts[seed], run) if len(run) else run
     text, item, size, slack = text[run], item[run], size[run], slack[run]
     low = np.maximum(start[run] - slack, bounds[text])
     high = np.minimum(start[until] + size + slack, bounds[text + 1]) if len(run) else low
+    widths = np.maximum(high - low, size)
+    passages = lambda some: _gather(words, low[some], high[some])
+    wanted = lambda some: _gather(items.words, items.bounds[item[some]], items.bounds[item[some] + 1])
+
+    # No alignment matches more words than the passage shares with the item.
+    most = np.zeros(len(run))
+    for some in _blocks(np.arange(len(run)), widths):
+        most[some] = shared_words(passages(some), wanted(some)) / size[some]
     score, begin, end = np.zeros(len(run)), low.copy(), high.copy()
-    by_size = np.argsort(high - low, kind="stable")
-    done = 0
-    while done < len(run):
-        some = by_size[done : done + 256]
-        some = some[: max(1, int((1 << 21) // max(1, (high - low)[some].max())))]
-        done += len(some)
-        passages = _gather(words, low[some], high[some])
-        wanted = _gather(items.words, items.bounds[item[some]], items.bounds[item[some] + 1])
-        best, stop = align(passages, wanted)
-        score[some] = best / (MATCH * size[some])
-        good = np.flatnonzero(score[some] >= least)
-        if len(good):
-            # The same alignment backwards ends where the passage begins.
-            upto = low[some[good]] + stop[good]
-            reverse = lambda x, a, b: _gather(x[::-1], len(x) - b, len(x) - a)
-            _, length = align(reverse(words, low[some[good]], upto), reverse(items.words, items.bounds[item[some[good]]], items.bounds[item[some[good]] + 1]))
-            begin[some[good]], end[some[good]] = upto - length, upto
+    best = np.full(len(run), least)  # of each pair of a text and an item
+    by_rarity = np.lexsort((rarity, pair))
+    rarest = np.zeros(len(run), bool)
+    rarest[by_rarity[np.diff(pair[by_rarity], prepend=-1) > 0]] = True
+    for turn in (rarest, ~rarest):
+        for some in _blocks(np.flatnonzero(turn & (most >= best[pair])), widths):
+            top, stop = align(passages(some), wanted(some))
+            score[some] = top / (MATCH * size[some])
+            good = np.flatnonzero(score[some] >= least)
+            if len(good):
+                # The same alignment backwards ends where the passage begins.
+                fine, upto = some[good], low[some[good]] + stop[good]
+                reverse = lambda x, a, b: _gather(x[::-1], len(x) - b, len(x) - a)
+                _, length = align(reverse(words, low[fine], upto), reverse(items.words, items.bounds[item[fine]], items.bounds[item[fine] + 1]))
+                begin[fine], end[fine] = upto - length, upto
+        np.maximum.at(best, pair, score)
     kept = np.flatnonzero(score >= least)
-    kept = kept[np.lexsort((begin[kept], -score[kept], item[kept], text[kept]))]
-    single = np.ones(len(kept), bool)
-    single[1:] = (text[kept][1:] != text[kept][:-1]) | (item[kept][1:] != item[kept][:-1])
-    kept = kept[single]
-    return text[kept], item[kept], score[kept], begin[kept] - bounds[text[kept]], (end - begin)[kept]
+    return text[kept], item[kept], score[kept], begin[kept], end[kept]
 
 
 def _count_grams(documents: DataFrame, items: Items) -> np.ndarray:
@@ -174,7 +209,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, text: str = "t
     first_word, n_words), empty for clean and null texts.
 
     The score is the alignment's share of that of an exact copy; items from `least` up count.
-    Repeated items are taken once. Items of fewer than WIDTH words match nothing.
+    Repeated items are taken once. A copy is found by any WIDTH words in a row that it shares
+    with the item, so items of fewer words match nothing.
     """
     items = benchmark.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")).distinct()
     kind = items.schema["id"].dataType.simpleString()
@@ -183,7 +219,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, text: str = "t
     found = [F.array().cast(f"array<struct<item {kind}, score double, first_word long, n_words long>>")]
     for block in range(blocks):
         part = read_items(items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).orderBy("id", "text").toArrow())
-        found.append(_search(documents.sparkSession, F.col(text), rarer_grams(_count_grams(documents.select(F.col(text).alias("text")), part), part), kind, least))
+        found.append(_search(documents.sparkSession, F.col(text), seeds(_count_grams(documents.select(F.col(text).alias("text")), part), part), kind, least))
     return F.concat(*found)
 
 

@@ -87,6 +87,20 @@ def test_benchmark_items_are_found_whole_and_edited(spark):
     assert [x[0] for x in got[1]] == [1]
 
 
+def test_a_lone_copy_with_many_words_changed_is_found(spark):
+    # The items and their edited copies are made up for the test.
+    item = sentence(500, 38).split()
+    changed = " ".join(w if i % 4 else f"other{i}" for i, w in enumerate(item))
+    poor = " ".join(w if i % 3 or i > 20 else f"new{i}" for i, w in enumerate(item))
+    rows = [(0, f"{sentence(501, 60)} {changed} {sentence(502, 60)}"), (1, f"{poor} {sentence(503, 90)} {' '.join(item)}"), (2, sentence(504, 90))]
+    for some in (rows[:1], rows):
+        documents = spark.createDataFrame(some, "doc_id long, text string")
+        matches = benchmark_matches(documents, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+        got = {r.doc_id: [tuple(m) for m in r.m] for r in documents.select("doc_id", matches.alias("m")).collect()}
+        assert [m[0] for m in got[0]] == [7] and 0.6 < got[0][0][1] < 0.7
+    assert got[1] == [(7, 1.0, 128, 38)] and got[2] == []
+
+
 def test_benchmark_without_items(spark, odd_documents, no_documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert odd_documents.where(F.size(benchmark_matches(odd_documents, none)) > 0).count() == 0
