@@ -76,12 +76,30 @@ def exact_places(text: bytes, notice: Notice) -> list[int]:
     return [text.count(b" ", 0, at) for at in _all(text, b" %b " % notice.phrase.encode())]
 
 
-def _pattern(notice: Notice, cache: dict[str, regex.Pattern] = {}) -> regex.Pattern:
+def _patterns(notice: Notice, cache: dict[str, tuple[regex.Pattern, regex.Pattern]] = {}) -> tuple[regex.Pattern, regex.Pattern]:
+    """One pattern for the next place in a text, and one for the place with the fewest edits."""
     if notice.phrase not in cache:
-        cache[notice.phrase] = regex.compile(rf"(?<= )(?b:(?:{regex.escape(notice.phrase)}){{1<=e<={notice.edits}}})(?= )")
+        cache[notice.phrase] = tuple(regex.compile(rf"(?<= )(?{way}:(?:{regex.escape(notice.phrase)}){{1<=e<={notice.edits}}})(?= )") for way in "eb")
     return cache[notice.phrase]
 
 
+def _edited(part: str, notice: Notice) -> Iterator[regex.Match]:
+    """Edited places in text order, each with as few edits as it can be read with."""
+    following, closest = _patterns(notice)
+    numbers = lambda s: regex.findall(r"\d+", s)
+    at = 0
+    while match := following.search(part, at):
+        match = closest.search(part, match.start(), match.end() + 1) or match
+        found = match[0]
+        if notice.phrase in found:
+            at = match.start() + found.index(notice.phrase) + len(notice.phrase)
+        elif found != found.strip() or numbers(found) != numbers(notice.phrase) or not set(notice.exact) <= set(found.split()):
+            at = part.index(" ", match.start()) + 1  # the place sought may begin at the next word
+        else:
+            yield match
+            at = match.end()
+
+
 def edited_places(text: bytes, notice: Notice) -> list[Place]:
     """Places that differ from the phrase by one to `notice.edits` edits."""
     if not notice.edits:
@@ -97,11 +115,8 @@ def edited_places(text: bytes, notice: Notice) -> list[Place]:
     out = []
     for low, high in spans:
         part = text[low:high].decode(errors="surrogateescape")
-        for match in _pattern(notice).finditer(part):
+        for match in _edited(part, notice):
             found, edits = match[0], sum(match.fuzzy_counts)
-            numbers = lambda s: regex.findall(r"\d+", s)
-            if notice.phrase in found or found != found.strip() or numbers(found) != numbers(notice.phrase) or not set(notice.exact) <= set(found.split()):
-                continue
             before = low + len(part[: match.start()].encode(errors="surrogateescape"))
             passage = found.encode(errors="surrogateescape").decode(errors="replace")
             out.append(Place(notice.label, text.count(b" ", 0, before) - 1, found.count(" ") + 1, edits, 1 - edits / len(notice.phrase), passage))

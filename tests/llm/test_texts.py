@@ -62,6 +62,20 @@ def test_license_notices(spark, odd_documents):
     assert found.count() == odd_documents.count() and found.where("n_base > 0").count() == 0
 
 
+def test_neighbouring_license_notices(spark):
+    # The misspelt notices are made up for the test.
+    rows = {
+        "apche licnse version 2 formerly apache license version 1": [(0, 2)],
+        "apche licnse version 2 or apache licence version 2": [(0, 2), (5, 1)],
+        "apache license version 1 apache licence version 2 apche licnse version 2": [(4, 1), (8, 2)],
+        "a gnu lesser general publc license": [(1, 1)],
+        "1 mozilla public license": [(1, 0)],
+    }
+    documents = spark.createDataFrame([(t,) for t in rows], "text string")
+    for r in documents.select("text", license_notices(F.col("text")).alias("f")).select("text", "f.*").collect():
+        assert [(p.first_word, p.edits) for p in r.places] == rows[r.text], r
+
+
 def page(body):
     return f"<html><head><title>T</title></head><body>{body}</body></html>"
 
