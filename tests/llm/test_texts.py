@@ -108,3 +108,15 @@ def test_repeated_passages_go_where_no_article_is_marked(spark):
     assert got[10].text == got[11].text == notice and got[11].n_chars == len(notice)
     assert [got[i].text for i in (20, 21)] == ["", ""]
     assert main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_text_that_few_pages_share_stays_where_no_article_is_marked(spark):
+    notice, quoted, copied = sentence(1, 30), sentence(2, 20), sentence(3, 40)
+    own = {i: sentence(10 + i, 25) for i in range(12)}
+    own[0] = own[1] = quoted  # a passage of its own on two pages
+    own[2], own[3] = copied, f"{copied} and more"
+    own[4] += f" {notice}"  # inside a paragraph
+    rows = [(i, f"http://a.example/{i}", page(f"<div>{notice}</div><div>{text}</div>")) for i, text in own.items()]
+    rows += [rows[0]] * 3  # rows that repeat a page are not other pages
+    got = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == 15 and {r.page_id: r.text for r in got} == own
