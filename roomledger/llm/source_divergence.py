@@ -26,14 +26,14 @@ from roomledger.sources.tables import stage, table_path
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 UNIT = 1_000_000_000
-# Runs of ASCII letters and of characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# Terms are runs of ASCII letters and of characters beyond ASCII; this lies between them.
+BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def term_counts(documents: DataFrame) -> DataFrame:
     """Occurrences and documents of each term in each (lang, source)."""
-    terms = F.array_sort(F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(TERM), F.lit(0)))
+    terms = F.sort_array(F.array_remove(F.split(F.translate("text", UPPER, LOWER), BETWEEN_TERMS), ""))
     # In sorted order a document's first occurrence of a term follows another term.
     marked = F.transform("terms", lambda term, i: F.struct(term.alias("term"), (~F.get("terms", i - 1).eqNullSafe(term)).cast("int").alias("first")))
     return (
