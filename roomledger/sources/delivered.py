@@ -46,11 +46,20 @@ def distinct_files(files: DataFrame) -> DataFrame:
 def parse_array(body: Column, array_type: str) -> Column:
     """The one JSON array a text holds, or null.
 
-    Spark's parser stops at the end of the first array and passes over what follows. Inside
-    another pair of brackets, text after the array is a second element or an error.
+    Spark's parser stops at the end of the first array and passes over what follows. So the
+    text is read as the first of two elements, and the second, which names the text's own
+    digest, must come out behind it: a bracket too many ends the outer array before that, and
+    further text stands in between. The text is still parsed once.
     """
-    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{array_type}>", STRICT_JSON)
-    return F.get(F.filter(F.array(parsed), lambda outer: F.size(outer) == 1), 0).getItem(0)
+    digest = F.md5(body.cast("binary"))
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit(',[{"end":"'), digest, F.lit('"}]]')), f"array<{array_type}>", STRICT_JSON)
+    last = lambda outer: F.get(F.get(outer, 1), 0)
+    if array_type == ELEMENTS_TYPE:
+        end = lambda outer: last(outer)["end"]
+    else:
+        end = lambda outer: F.try_variant_get(last(outer), "$.end", "string")
+    complete = F.filter(F.array(parsed), lambda outer: (F.size(outer) == 2) & end(outer).eqNullSafe(digest))
+    return F.get(complete, 0).getItem(0)
 
 
 def parse_files(files: DataFrame, kind: str) -> DataFrame:

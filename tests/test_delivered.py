@@ -6,7 +6,10 @@ import pandas as pd
 import pytest
 
 import brute_force as bf
+from fixtures import file_rows
+from roomledger import schemas
 from roomledger.plans import jobs
+from roomledger.sources import delivered
 from roomledger.sources.tables import table_path
 
 FOLDERS = ["smallest", "odd"]
@@ -61,6 +64,21 @@ def test_unreadable_files(spark, request, which):
     assert got == want and len(got) >= 4
 
 
+def test_text_around_the_array_makes_a_file_unreadable(spark):
+    # Damaged bodies made up for the test: brackets too many, joined files, text behind the array.
+    one = '{"id": 1, "name": "A"}'
+    good = ["[]", f"[{one}]", f" \n[{one}, {one}]\t", '[{"id": 1, "name": "]] junk ,["}]']
+    bad = [f"[{one}]] junk", f"[{one}]],[[{one}]", f"[{one}]]", f"[{one}],[{one}]", f"[{one}][{one}]", f"[{one}],", f",[{one}]", f"[{one}] x", f"[[{one}]", f"[{one}", one, "", "null", "[1]", f"[{one}, null]"]
+    bad += [f'[{one}],[{{"end":"x"}}]]', f'[{one}],[{{"end":"x"}}]]]']
+    files = file_rows(spark, [(f"{k:02}", 1, body) for k, body in enumerate(good + bad)])
+    rows = delivered.parse_files(files, "room").orderBy("file_name").collect()
+    assert [r.readable for r in rows] == [True] * len(good) + [False] * len(bad)
+    assert [len(r.elements) for r in rows[: len(good)]] == [0, 1, 2, 1]
+    none = spark.createDataFrame([], schemas.DELIVERED_FILES)
+    assert delivered.unreadable_files(files, none).count() == len(bad)
+    assert delivered.element_contents(files, "room").count() == 4
+
+
 @pytest.mark.parametrize("which", FOLDERS)
 def test_late_files(spark, request, which):
     folder = request.getfixturevalue(which)
