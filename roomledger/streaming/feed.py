@@ -6,8 +6,8 @@ order of arrival, room files before student files, then by name: a key is skippe
 it is already stored or appeared earlier in the same file, and a room file landing
 late leaves the students that arrived before it as orphans.
 
-Exactly-once on restart: every table the feed writes (rooms, students, quarantine, load
-log, file ledger) is partitioned by micro-batch id, and a batch replaces only its own
+Exactly-once on restart: every table the feed writes (rooms, students, figures of rooms,
+quarantine, load log, file ledger) is partitioned by micro-batch id, and a batch replaces only its own
 partition. The stored state a batch reads is the tables restricted to earlier batch
 ids. So a batch replayed after a crash recomputes the same rows and overwrites whatever
 it had half written; files already in the ledger of an earlier batch are never loaded
@@ -16,23 +16,21 @@ again. The stream's own checkpoint records which files each batch took.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roomledger import schemas
+from roomledger.operators.figures import profile_from_figures, room_figures
 from roomledger.operators.load import added_rooms, added_students, delivered_rows, load_outcomes, resolve_load
 from roomledger.plans.load_job import REFUSED, RESOLVED_COLUMNS
 from roomledger.sources.json_files import read_json_folder
-from roomledger.sources.tables import conform, read_if_present, stage
+from roomledger.sources.tables import conform, stage
+from roomledger.streaming.pieces import BATCH, feed_table, layout, merge_batches, new_folder, replace_merged_batch
 
-BATCH = "batch"
 SEED_BATCH = -1
-LEDGER_SCHEMA = (
-    T.StructType().add("kind", "string").add("file_name", "string").add("run_id", "integer").add("arrived_at", "timestamp").add("digest", "string")
-    .add("loaded_at", "timestamp")
-)
 
 
 def feed_unit() -> Column:
@@ -54,37 +52,36 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    """The schema as written. It is never inferred: a batch may have stored no row at all."""
-    return T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
-
-
-def _before(spark: SparkSession, path: str, batch_id: int, schema) -> DataFrame:
-    """Rows of a batch-partitioned table written by batches earlier than `batch_id`."""
-    frame = read_if_present(spark, path, _with_batch(schema))
-    if frame is None:
-        return spark.createDataFrame([], schema)
-    return frame.where(F.col(BATCH) < batch_id).drop(BATCH)
+def _before(spark: SparkSession, warehouse: str, name: str, batch_id: int) -> DataFrame:
+    """Rows that batches earlier than `batch_id` gave a table."""
+    return feed_table(spark, warehouse, name).where(F.col(BATCH) < batch_id).drop(BATCH)
 
 
 def seed_feed(spark: SparkSession, warehouse: str, rooms: DataFrame, students: DataFrame) -> None:
     """Start the feed's tables from existing rooms and students (written as the seed batch)."""
     _write_batch(conform(rooms, schemas.ROOMS), f"{warehouse}/rooms", SEED_BATCH)
     _write_batch(conform(students, schemas.STUDENTS), f"{warehouse}/students", SEED_BATCH)
+    _write_batch(room_figures(students), f"{warehouse}/room_figures", SEED_BATCH)
 
 
 def feed_rooms(spark: SparkSession, warehouse: str) -> DataFrame:
-    return spark.read.schema(_with_batch(schemas.ROOMS)).parquet(f"{warehouse}/rooms").drop(BATCH)
+    return feed_table(spark, warehouse, "rooms").drop(BATCH)
 
 
 def feed_students(spark: SparkSession, warehouse: str) -> DataFrame:
-    return spark.read.schema(_with_batch(schemas.STUDENTS)).parquet(f"{warehouse}/students").drop(BATCH)
+    return feed_table(spark, warehouse, "students").drop(BATCH)
+
+
+def live_room_reports(spark: SparkSession, warehouse: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """All room reports as of now, one row for each room, from the figures that every batch
+    leaves. Students are not read, so the cost does not grow with them."""
+    return profile_from_figures(feed_rooms(spark, warehouse), feed_table(spark, warehouse, "room_figures").drop(BATCH), as_of)
 
 
 def feed_lag(spark: SparkSession, warehouse: str) -> DataFrame:
     """For every file the feed has taken, how long it waited: loaded_at is the time of its
     micro-batch, and lag_seconds the whole seconds since it arrived."""
-    ledger = spark.read.schema(_with_batch(LEDGER_SCHEMA)).parquet(f"{warehouse}/file_log")
+    ledger = feed_table(spark, warehouse, "file_log")
     waited = F.unix_micros("loaded_at") - F.unix_micros("arrived_at")
     lag = (waited - F.pmod(waited, F.lit(1_000_000))) / 1_000_000
     return ledger.select("kind", "file_name", "run_id", "arrived_at", "loaded_at", lag.cast("bigint").alias("lag_seconds"))
@@ -92,8 +89,10 @@ def feed_lag(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def load_feed_batch(spark: SparkSession, files: DataFrame, batch_id: int, warehouse: str) -> None:
     """Load one micro-batch of landed files (`kind` plus the delivered-file columns)."""
-    ledger_path = f"{warehouse}/file_log"
-    done = _before(spark, ledger_path, batch_id, LEDGER_SCHEMA)
+    state = layout(spark, warehouse)
+    merged_before = batch_id <= state.merged_to
+    folder = new_folder("again") if merged_before else state.open
+    done = _before(spark, warehouse, "file_log", batch_id)
     arrived = (
         files.select("kind", "file_name", "run_id", "arrived_at", "body")
         .distinct()
@@ -105,21 +104,25 @@ def load_feed_batch(spark: SparkSession, files: DataFrame, batch_id: int, wareho
     room_files = arrived.where(F.col("kind") == schemas.ROOM).drop("kind", "digest", "loaded_at")
     student_files = arrived.where(F.col("kind") == schemas.STUDENT).drop("kind", "digest", "loaded_at")
 
-    rooms_before = _before(spark, f"{warehouse}/rooms", batch_id, schemas.ROOMS)
-    students_before = _before(spark, f"{warehouse}/students", batch_id, schemas.STUDENTS)
+    rooms_before = _before(spark, warehouse, "rooms", batch_id)
+    students_before = _before(spark, warehouse, "students", batch_id)
     staged = stage(spark, delivered_rows(room_files, student_files), f"{work}/delivered")
     resolved = resolve_load(staged, rooms_before, students_before, unit=feed_unit())
     decided = stage(spark, resolved.select(*RESOLVED_COLUMNS), f"{work}/resolved")
 
-    _write_batch(added_rooms(decided), f"{warehouse}/rooms", batch_id)
-    _write_batch(added_students(decided), f"{warehouse}/students", batch_id)
-    _write_batch(
-        decided.where(F.col("outcome").isin(REFUSED)).select("kind", "file_name", "run_id", "pos", "fields", "outcome"),
-        f"{warehouse}/quarantine",
-        batch_id,
-    )
-    _write_batch(load_outcomes(decided), f"{warehouse}/load_log", batch_id)
-    _write_batch(arrived.drop("body"), ledger_path, batch_id)
+    refused = decided.where(F.col("outcome").isin(REFUSED)).select("kind", "file_name", "run_id", "pos", "fields", "outcome")
+    added = {
+        "rooms": added_rooms(decided),
+        "students": added_students(decided),
+        "room_figures": room_figures(added_students(decided)),
+        "quarantine": refused,
+        "load_log": load_outcomes(decided),
+        "file_log": arrived.drop("body"),
+    }
+    for name, rows in added.items():
+        _write_batch(rows, f"{warehouse}/{folder}/{name}", batch_id)
+    if merged_before:
+        replace_merged_batch(spark, warehouse, batch_id, folder)
 
 
 def _file_stream(spark: SparkSession, source: str, kind: str, json_files: bool) -> DataFrame:
@@ -139,6 +142,7 @@ def start_feed(
     available_now: bool = True,
     processing_time: str | None = None,
     json_files: bool = False,
+    merge_every: int | None = None,
 ) -> StreamingQuery:
     """Start the feed over two landing folders (or globs) of delivered-file Parquet rows, or
     with `json_files` of the JSON files themselves (see `sources.json_files`).
@@ -148,14 +152,19 @@ def start_feed(
 
     A batch takes everything that has landed in both folders since the last one, and orders
     it by arrival. The number of files is not capped: a cap holds for each folder apart, and
-    students would be loaded before rooms that arrived sooner.
+    students would be loaded before rooms that arrived sooner. With `merge_every` the stored
+    batches are merged after that many of them.
     """
     landed = _file_stream(spark, room_source, schemas.ROOM, json_files).unionByName(
         _file_stream(spark, student_source, schemas.STUDENT, json_files)
     )
-    writer = landed.writeStream.foreachBatch(
-        lambda batch, batch_id: load_feed_batch(batch.sparkSession, batch, batch_id, warehouse)
-    ).option("checkpointLocation", checkpoint)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        load_feed_batch(batch.sparkSession, batch, batch_id, warehouse)
+        if merge_every and (batch_id + 1) % merge_every == 0:
+            merge_batches(batch.sparkSession, warehouse)
+
+    writer = landed.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
