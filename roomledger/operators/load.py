@@ -145,7 +145,7 @@ def _decide(candidates: DataFrame, status: DataFrame) -> DataFrame:
         .when(F.col("check_reason").isNotNull(), F.col("check_reason"))
         .otherwise(F.lit(schemas.STORED))
     )
-    return candidates.join(status, "id", "left").select(*ELEMENT_KEY, outcome.alias("first_outcome"))
+    return candidates.join(status, "id", "left").select(*ELEMENT_KEY, "unit", outcome.alias("first_outcome"))
 
 
 def resolve_load(
@@ -160,7 +160,7 @@ def resolve_load(
     `unit` orders the load (default: one run per unit); it must compare across kinds, a
     room's unit being no later than the student units it serves. Keys and units are
     decided on candidate rows only (one per key and unit); every element is then joined
-    once, on its own identity, to the outcome of its candidate. Returns the input columns
+    once, on its own identity and unit, to the outcome of its candidate. Returns the input columns
     plus `unit` and `outcome`. Rooms with at least `hot_key_rows` candidate students
     are handled apart (see `operators.skew`).
 
@@ -187,7 +187,7 @@ def resolve_load(
     decided = _decide(room_candidates, room_status).unionByName(_decide(student_candidates, student_status))
 
     outcome = F.coalesce(F.col("key_reason"), F.col("first_outcome"), F.lit(schemas.SKIPPED))
-    return rows.join(decided, ELEMENT_KEY, "left").withColumn("outcome", outcome).drop("first_outcome")
+    return rows.join(decided, [*ELEMENT_KEY, "unit"], "left").withColumn("outcome", outcome).drop("first_outcome")
 
 
 def room_status(resolved: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from roomledger.operators import history, keys, load, reports, validate
 from roomledger.operators.layout import cluster_tables, clustered_students
 from roomledger.plans.load_job import incremental_load as run_load
 from roomledger.plans.load_job import retry_orphans as retry_quarantined
+from roomledger.plans.load_job import withdraw_run as withdraw_loaded_run
 from roomledger.plans.named_reports import REPORTS as NAMED_REPORTS
 from roomledger.plans.named_reports import save_named_report
 from roomledger.plans.report_run import report_run as run_report_job
@@ -233,6 +234,12 @@ def retry_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return retry_quarantined(spark, _loaded_warehouse(spark, data_dir)[0])
 
 
+def withdraw_run(spark: SparkSession, data_dir: str, run_id: int = 6) -> DataFrame:
+    """Load everything, then take one run back; returns the students table afterwards."""
+    paths = withdraw_loaded_run(spark, _loaded_warehouse(spark, data_dir)[0], run_id, fresh_dir(spark, "withdrawn"))
+    return read_students(spark, paths["students"])
+
+
 # Changes from run to run
 
 

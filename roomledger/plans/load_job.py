@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from roomledger import schemas
 from roomledger.operators.load import (
+    ELEMENT_KEY,
     added_rooms,
     added_students,
     delivered_rows,
@@ -34,7 +35,10 @@ from roomledger.operators.load import (
     resolve_load,
     typed_elements,
 )
-from roomledger.sources.tables import append_rows, ensure_storage, read_if_present, read_rooms, read_students, stage
+from roomledger.operators.skew import split_hot_join
+from roomledger.session import fresh_dir
+from roomledger.sources.delivered import FILE
+from roomledger.sources.tables import append_rows, conform, ensure_storage, read_if_present, read_rooms, read_students, stage
 
 REFUSED = [
     schemas.BAD_FILE,
@@ -67,7 +71,8 @@ LEDGER = "kind string, file_name string, run_id int, arrived_at timestamp, diges
 LOAD_LOG = "kind string, file_name string, pos int, run_id int, id bigint, outcome string, load_id string"
 RECEIPTS = "kind string, file_name string, run_id int, elements long, stored long, skipped long, refused long, load_id string"
 QUARANTINED = ["kind", "file_name", "run_id", "arrived_at", "version", "pos", "fields", "outcome"]
-LOADS = "load_id string, finished boolean"
+# `sequence` orders loads, later ones higher.
+LOADS = "load_id string, finished boolean, sequence long"
 
 
 def _ledger_entries(files: DataFrame, kind: str) -> DataFrame:
@@ -77,13 +82,18 @@ def _ledger_entries(files: DataFrame, kind: str) -> DataFrame:
 
 
 def unloaded_files(spark: SparkSession, files: DataFrame, kind: str, ledger: str) -> DataFrame:
-    """The file rows of `kind` not yet recorded in the ledger at `ledger`."""
+    """The file rows of `kind` not yet recorded in the ledger at `ledger`.
+
+    Which files come up again is found by name, run and arrival, and written as a short list,
+    so that Spark knows its size: only the texts on that list are hashed and compared.
+    """
     recorded = read_if_present(spark, ledger, LEDGER)
     if recorded is None:
         return files
-    done = recorded.where(F.col("kind") == kind).drop("kind", "load_id")
-    keyed = files.withColumn("digest", F.sha2(F.col("body"), 256))
-    return keyed.join(done, ["file_name", "run_id", "arrived_at", "digest"], "left_anti").drop("digest")
+    done = recorded.where(F.col("kind") == kind).select(*FILE, "digest")
+    again = stage(spark, files.select(*FILE).join(done, FILE, "left_semi").distinct(), fresh_dir(spark, "files-again"))
+    compared = files.join(again, FILE, "left_semi").withColumn("digest", F.sha2(F.col("body"), 256))
+    return files.join(again, FILE, "left_anti").unionByName(compared.join(done, [*FILE, "digest"], "left_anti").drop("digest"))
 
 
 def file_receipts(decided: DataFrame, files: DataFrame) -> DataFrame:
@@ -122,17 +132,29 @@ def _write_load(df: DataFrame, path: str, load_id: str) -> None:
     )
 
 
-def _mark(spark: SparkSession, warehouse: str, load_id: str, finished: bool) -> None:
-    spark.createDataFrame([(load_id, finished)], LOADS).coalesce(1).write.mode("append").parquet(f"{warehouse}/loads")
+def _mark(spark: SparkSession, warehouse: str, load_id: str, finished: bool, sequence: int | None = None) -> None:
+    spark.createDataFrame([(load_id, finished, sequence)], LOADS).coalesce(1).write.mode("append").parquet(f"{warehouse}/loads")
 
 
-def _broken_off(spark: SparkSession, warehouse: str) -> list[str]:
-    """Loads that were decided but not finished; normally none, or the last one."""
+def _loads(spark: SparkSession, warehouse: str) -> DataFrame:
+    """One row for each load that was decided: load_id, finished, sequence."""
     loads = read_if_present(spark, f"{warehouse}/loads", LOADS)
     if loads is None:
-        return []
-    unfinished = loads.groupBy("load_id").agg(F.bool_or("finished").alias("finished")).where(~F.col("finished"))
-    return sorted(row.load_id for row in unfinished.collect())
+        loads = spark.createDataFrame([], LOADS)
+    return loads.groupBy("load_id").agg(F.bool_or("finished").alias("finished"), F.coalesce(F.max("sequence"), F.lit(0)).alias("sequence"))
+
+
+def _finish_loads(spark: SparkSession, warehouse: str) -> list[str]:
+    """Finish loads that were decided but broke off; normally none, or the last one."""
+    unfinished = _loads(spark, warehouse).where(~F.col("finished")).orderBy("sequence").collect()
+    for row in unfinished:
+        _apply(spark, warehouse, row.load_id, again=True)
+    return [row.load_id for row in unfinished]
+
+
+def _next_sequence(spark: SparkSession, warehouse: str) -> int:
+    last = _loads(spark, warehouse).agg(F.max("sequence")).first()[0]
+    return 0 if last is None else last + 1
 
 
 def _append_absent(df: DataFrame, path: str, schema, key: str) -> None:
@@ -147,13 +169,40 @@ def _apply(spark: SparkSession, warehouse: str, load_id: str, again: bool) -> No
     append = _append_absent if again else lambda df, path, schema, key: append_rows(df, path, schema)
     append(added_rooms(decided), f"{warehouse}/rooms", schemas.ROOMS, "RoomID")
     append(added_students(decided), f"{warehouse}/students", schemas.STUDENTS, "StudentID")
-    refused = decided.where(F.col("outcome").isin(REFUSED)).select(*QUARANTINED)
-    _write_load(refused, f"{warehouse}/quarantine", load_id)
+    released = read_if_present(spark, f"{work}/released")
+    if released is None:
+        refused = decided.where(F.col("outcome").isin(REFUSED))
+        _record(spark, warehouse, load_id, decided, refused, spark.read.parquet(f"{work}/files"))
+    else:
+        _write_load(load_outcomes(decided), f"{warehouse}/load_log", load_id)
+        _release(spark, warehouse, released, f"{work}/remaining")
+    _mark(spark, warehouse, load_id, finished=True)
+
+
+def _record(spark: SparkSession, warehouse: str, load_id: str, decided: DataFrame, refused: DataFrame, files: DataFrame) -> None:
+    """Write quarantine, load log, receipts and file ledger of a decided load."""
+    _write_load(refused.select(*QUARANTINED), f"{warehouse}/quarantine", load_id)
     _write_load(load_outcomes(decided), f"{warehouse}/load_log", load_id)
-    files = spark.read.parquet(f"{work}/files")
     _write_load(file_receipts(decided, files), f"{warehouse}/receipts", load_id)
     _write_load(files, f"{warehouse}/file_log", load_id)
-    _mark(spark, warehouse, load_id, finished=True)
+
+
+def _release(spark: SparkSession, warehouse: str, released: DataFrame, folder: str) -> None:
+    """Take elements out of the quarantine. `released` names them and the loads they came with."""
+    quarantine = f"{warehouse}/quarantine"
+    held = spark.read.parquet(quarantine)
+    touched = released.select("load_id").distinct()
+    remaining = held.join(touched, "load_id", "left_semi").join(released, ["load_id", *ELEMENT_KEY], "left_anti")
+    remaining = stage(spark, remaining, folder)
+    remaining.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(quarantine)
+    # A load of which nothing remains writes no partition, so its old one is emptied.
+    for row in touched.join(remaining, "load_id", "left_anti").collect():
+        held.drop("load_id").limit(0).write.mode("overwrite").parquet(f"{quarantine}/load_id={row.load_id}")
+
+
+def _numbered(decided: DataFrame, sequence: int, retried: bool = False) -> DataFrame:
+    """A decision with the place of its load among all, and whether it decides elements anew."""
+    return decided.withColumn("sequence", F.lit(sequence).cast("long")).withColumn("retried", F.lit(retried))
 
 
 def incremental_load(
@@ -167,9 +216,7 @@ def incremental_load(
     unseen keys. Returns the outcome of every element, read back from the load log, those of
     a load that had broken off and is finished now included."""
     paths = ensure_storage(spark, warehouse, database)
-    loads = _broken_off(spark, warehouse)
-    for load_id in loads:
-        _apply(spark, warehouse, load_id, again=True)
+    loads = _finish_loads(spark, warehouse)
     # The prefix keeps Spark from reading the partition's name as a number.
     load_id = f"load-{uuid.uuid4().hex[:12]}"
     work = f"{warehouse}/_loads/{load_id}"
@@ -182,8 +229,9 @@ def incremental_load(
 
     staged = stage(spark, delivered_rows(room_files, student_files), f"{work}/delivered")
     resolved = resolve_load(staged, read_rooms(spark, paths["rooms"]), read_students(spark, paths["students"]))
-    stage(spark, resolved.select(*RESOLVED_COLUMNS), f"{work}/resolved")
-    _mark(spark, warehouse, load_id, finished=False)
+    sequence = _next_sequence(spark, warehouse)
+    stage(spark, _numbered(resolved.select(*RESOLVED_COLUMNS), sequence), f"{work}/resolved")
+    _mark(spark, warehouse, load_id, finished=False, sequence=sequence)
     _apply(spark, warehouse, load_id, again=False)
     log = spark.read.schema(LOAD_LOG).parquet(f"{warehouse}/load_log")
     return log.where(F.col("load_id").isin([*loads, load_id])).drop("load_id")
@@ -194,25 +242,97 @@ def retry_orphans(spark: SparkSession, warehouse: str) -> DataFrame:
 
     Of elements with one id the first in load order is stored; the others stay in quarantine,
     as do students whose room is still unknown. Students already stored are left as they
-    are, so a second call adds nothing. What is to be stored is written first: a call that
-    broke off is finished by the next one.
+    are, so a second call adds nothing. The call is a load of its own: it is decided before
+    anything is written, and one that broke off is finished by the next load or call.
     """
     paths = ensure_storage(spark, warehouse)
-    quarantine, work = f"{warehouse}/quarantine", f"{warehouse}/_retries/{uuid.uuid4().hex[:12]}"
-    orphans = spark.read.parquet(quarantine).where((F.col("kind") == schemas.STUDENT) & (F.col("outcome") == schemas.ORPHAN))
+    _finish_loads(spark, warehouse)
+    load_id = f"load-{uuid.uuid4().hex[:12]}"
+    work, sequence = f"{warehouse}/_loads/{load_id}", _next_sequence(spark, warehouse)
+    held = read_if_present(spark, f"{warehouse}/quarantine")
+    if held is None:
+        return spark.createDataFrame([], schemas.STUDENTS)
+    orphans = held.where((F.col("kind") == schemas.STUDENT) & (F.col("outcome") == schemas.ORPHAN))
     typed = typed_elements(orphans.withColumn("readable", F.lit(True)), "load_id")
     rooms = read_rooms(spark, paths["rooms"]).select("RoomID")
     stored = read_students(spark, paths["students"]).select(F.col("StudentID").alias("id"))
     order = F.struct("run_id", "file_name", "arrived_at", "version", "pos")
     ready = typed.join(rooms, "RoomID", "left_semi").groupBy("id").agg(F.min_by(F.struct("*"), order).alias("first")).select("first.*")
-    # An element that was stored by a call that broke off is still in quarantine.
-    ready = stage(spark, ready.join(stored, "id", "left_anti"), f"{work}/ready")
-    added = ready.select("Birthday", F.col("id").cast("bigint").alias("StudentID"), "Name", F.col("RoomID").cast("bigint"), "Sex")
-    append_rows(added, paths["students"], schemas.STUDENTS)
-
-    element = ["load_id", "kind", "file_name", "run_id", "arrived_at", "version", "pos"]
-    touched = ready.select("load_id").distinct()
-    remaining = spark.read.parquet(quarantine).join(touched, "load_id", "left_semi").join(ready.select(*element), element, "left_anti")
-    remaining = stage(spark, remaining, f"{work}/remaining")
-    remaining.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(quarantine)
-    return added
+    ready = stage(spark, ready.join(stored, "id", "left_anti").withColumn("outcome", F.lit(schemas.STORED)), f"{work}/ready")
+    stage(spark, ready.select("load_id", *ELEMENT_KEY), f"{work}/released")
+    stage(spark, spark.createDataFrame([], LEDGER).drop("load_id"), f"{work}/files")
+    decided = stage(spark, _numbered(ready.select(*RESOLVED_COLUMNS), sequence, retried=True), f"{work}/resolved")
+    _mark(spark, warehouse, load_id, finished=False, sequence=sequence)
+    _apply(spark, warehouse, load_id, again=False)
+    return added_students(decided)
+
+
+def withdraw_run(spark: SparkSession, warehouse: str, run_id: int, target: str) -> dict[str, str]:
+    """Take back every file of one run: writes to the new folder `target` the warehouse as if
+    the run had never been delivered, and returns the paths of its rooms and students.
+
+    What other runs delivered is decided again only where the run made a difference: for the
+    keys that it stored, and for students who were to live in its rooms. All other rows,
+    refusals and records are taken over. Students that `retry_orphans` stored stay as long as
+    their element and their room do. The run's files do not count as loaded any more, so the
+    run can be delivered again. The old warehouse is left as it is, and a withdrawal that
+    breaks off has changed nothing; start it again with another folder.
+
+    Decisions are read from the loads' own folders under `_loads`, so keep those for as long as
+    a run may have to be withdrawn.
+    """
+    ensure_storage(spark, warehouse)
+    _finish_loads(spark, warehouse)
+    loads = [f"{warehouse}/_loads/{row.load_id}" for row in _loads(spark, warehouse).select("load_id").collect()]
+    rooms, students = read_rooms(spark, f"{warehouse}/rooms"), read_students(spark, f"{warehouse}/students")
+    paths = {"rooms": f"{target}/rooms", "students": f"{target}/students"}
+    if not loads:
+        rooms.write.parquet(paths["rooms"])
+        students.write.parquet(paths["students"])
+        return paths
+
+    load_id = f"load-{uuid.uuid4().hex[:12]}"
+    work = f"{target}/_loads/{load_id}"
+    history = spark.read.parquet(*[f"{load}/resolved" for load in loads])
+    is_room, stored = F.col("kind") == schemas.ROOM, F.col("outcome") == schemas.STORED
+    kept, withdrawn = history.where(F.col("run_id") != run_id), history.where((F.col("run_id") == run_id) & stored)
+
+    lost_rooms = withdrawn.where(is_room).select(F.col("id").alias("lost_room"))
+    housed = kept.where(~is_room & F.col("RoomID").isNotNull() & F.col("id").isNotNull()).select("kind", "id", "RoomID")
+    hanging = split_hot_join(housed, lost_rooms, "RoomID", "lost_room", "left_semi").select("kind", "id")
+    keys = stage(spark, withdrawn.select("kind", "id").union(hanging).distinct(), f"{work}/keys")
+
+    again = stage(spark, kept.join(keys, ["kind", "id"], "left_semi"), f"{work}/again")
+    # Rooms that stay are decided along with them, from the one element that stored each.
+    known = kept.where(is_room & stored).join(keys, ["kind", "id"], "left_anti")
+    known = known.join(again.select(F.col("RoomID").alias("id")).where("id IS NOT NULL").distinct(), "id", "left_semi")
+    elements = again.withColumn("decide", F.lit(True)).unionByName(known.withColumn("decide", F.lit(False)))
+    given = [*ELEMENT_KEY, "fields", "sequence", "retried", "decide", F.lit(True).alias("readable")]
+    typed = stage(spark, typed_elements(elements.select(*given), "sequence", "retried", "decide"), f"{work}/delivered")
+    loaded = history.where(stored).select("kind", "id").distinct()
+    loaded_rooms, loaded_students = (loaded.where(F.col("kind") == kind).select(F.col("id").alias(key)) for kind, key in ((schemas.ROOM, "RoomID"), (schemas.STUDENT, "StudentID")))
+    asked = keys.where(~is_room).select(F.col("id").alias("StudentID"))
+    resolved = resolve_load(
+        typed,
+        rooms.join(loaded_rooms, "RoomID", "left_anti"),
+        students.join(asked, "StudentID", "left_semi").join(loaded_students, "StudentID", "left_anti"),
+        unit=F.struct("sequence", "run_id"),
+    )
+    # An element that a retry no longer stores is left as the load before had decided it.
+    redone = resolved.where(F.col("decide") & (stored | ~F.col("retried"))).select(*RESOLVED_COLUMNS, "sequence", "retried")
+    redone = stage(spark, redone, f"{work}/redone")
+    decided = stage(spark, kept.join(keys, ["kind", "id"], "left_anti").unionByName(redone), f"{work}/resolved")
+
+    files = spark.read.schema(LEDGER).parquet(*[f"{load}/files" for load in loads]).drop("load_id").where(F.col("run_id") != run_id)
+    files = stage(spark, files, f"{work}/files")
+    changed = keys.join(loaded, ["kind", "id"], "left_semi")
+    for name, key, kind, frame, added, schema in (
+        ("rooms", "RoomID", schemas.ROOM, rooms, added_rooms(redone), schemas.ROOMS),
+        ("students", "StudentID", schemas.STUDENT, students, added_students(redone), schemas.STUDENTS),
+    ):
+        gone = changed.where(F.col("kind") == kind).select(F.col("id").alias(key))
+        conform(frame.join(gone, key, "left_anti").unionByName(added), schema).write.parquet(paths[name])
+    refused = decided.where(F.col("outcome").isin(REFUSED)).join(decided.where("retried").select(*ELEMENT_KEY), ELEMENT_KEY, "left_anti")
+    _record(spark, target, load_id, decided.where("NOT retried"), refused, files)
+    _mark(spark, target, load_id, finished=True, sequence=_next_sequence(spark, warehouse))
+    return paths
