@@ -38,6 +38,7 @@ from roomledger.operators.load import (
 from roomledger.operators.skew import split_hot_join
 from roomledger.session import fresh_dir
 from roomledger.sources.delivered import FILE
+from roomledger.sources.json_array import read_json_array
 from roomledger.sources.tables import append_rows, conform, ensure_storage, read_if_present, read_rooms, read_students, stage
 
 REFUSED = [
@@ -205,6 +206,16 @@ def _numbered(decided: DataFrame, sequence: int, retried: bool = False) -> DataF
     return decided.withColumn("sequence", F.lit(sequence).cast("long")).withColumn("retried", F.lit(retried))
 
 
+def _load_rows(spark: SparkSession, warehouse: str, load_id: str, delivered: DataFrame) -> None:
+    """Decide typed elements against the tables as they stand, then write them."""
+    work, sequence = f"{warehouse}/_loads/{load_id}", _next_sequence(spark, warehouse)
+    staged = stage(spark, delivered, f"{work}/delivered")
+    resolved = resolve_load(staged, read_rooms(spark, f"{warehouse}/rooms"), read_students(spark, f"{warehouse}/students"))
+    stage(spark, _numbered(resolved.select(*RESOLVED_COLUMNS), sequence), f"{work}/resolved")
+    _mark(spark, warehouse, load_id, finished=False, sequence=sequence)
+    _apply(spark, warehouse, load_id, again=False)
+
+
 def incremental_load(
     spark: SparkSession,
     room_files: DataFrame,
@@ -215,7 +226,7 @@ def incremental_load(
     """Load delivered room and student files into the warehouse tables, inserting only
     unseen keys. Returns the outcome of every element, read back from the load log, those of
     a load that had broken off and is finished now included."""
-    paths = ensure_storage(spark, warehouse, database)
+    ensure_storage(spark, warehouse, database)
     loads = _finish_loads(spark, warehouse)
     # The prefix keeps Spark from reading the partition's name as a number.
     load_id = f"load-{uuid.uuid4().hex[:12]}"
@@ -227,16 +238,34 @@ def incremental_load(
     entries = _ledger_entries(room_files, schemas.ROOM).unionByName(_ledger_entries(student_files, schemas.STUDENT))
     stage(spark, entries.distinct(), f"{work}/files")
 
-    staged = stage(spark, delivered_rows(room_files, student_files), f"{work}/delivered")
-    resolved = resolve_load(staged, read_rooms(spark, paths["rooms"]), read_students(spark, paths["students"]))
-    sequence = _next_sequence(spark, warehouse)
-    stage(spark, _numbered(resolved.select(*RESOLVED_COLUMNS), sequence), f"{work}/resolved")
-    _mark(spark, warehouse, load_id, finished=False, sequence=sequence)
-    _apply(spark, warehouse, load_id, again=False)
+    _load_rows(spark, warehouse, load_id, delivered_rows(room_files, student_files))
     log = spark.read.schema(LOAD_LOG).parquet(f"{warehouse}/load_log")
     return log.where(F.col("load_id").isin([*loads, load_id])).drop("load_id")
 
 
+def load_file_pair(spark: SparkSession, room_file: str, student_file: str, warehouse: str, run_id: int = 0) -> DataFrame:
+    """Load one JSON file of rooms and one of students as one run, rooms first. Returns kind,
+    pos, id and outcome of every element.
+
+    Each file holds one array of objects and may be larger than a worker's memory. Both are
+    read and checked before anything is written; if one is damaged, ValueError is raised.
+    A pair that is loaded again finds all its keys stored.
+    """
+    found = []
+    for kind, path in ((schemas.ROOM, room_file), (schemas.STUDENT, student_file)):
+        named = {"kind": F.lit(kind), "file_name": F.lit(path.rstrip("/").rsplit("/", 1)[-1]), "run_id": F.lit(run_id)}
+        # Positions in the load's tables are 32-bit numbers.
+        found.append(read_json_array(spark, path).withColumns(named).withColumn("pos", F.col("pos").cast("int")))
+    same = {"arrived_at": F.current_timestamp(), "version": F.lit(0), "readable": F.lit(True)}
+    ensure_storage(spark, warehouse)
+    _finish_loads(spark, warehouse)
+    load_id = f"load-{uuid.uuid4().hex[:12]}"
+    stage(spark, spark.createDataFrame([], LEDGER).drop("load_id"), f"{warehouse}/_loads/{load_id}/files")
+    _load_rows(spark, warehouse, load_id, typed_elements(found[0].unionByName(found[1]).withColumns(same), "readable"))
+    log = spark.read.schema(LOAD_LOG).parquet(f"{warehouse}/load_log").where(F.col("load_id") == load_id)
+    return log.select("kind", F.col("pos").cast("long").alias("pos"), "id", "outcome")
+
+
 def retry_orphans(spark: SparkSession, warehouse: str) -> DataFrame:
     """Load quarantined students whose room was unknown and has come since. Returns them.
 
