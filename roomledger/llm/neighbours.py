@@ -128,14 +128,26 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
         F.col("id").isNotNull() & F.col("vector").isNotNull() & F.forall("vector", lambda x: F.coalesce(x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
     ).withColumn("size", size).where((F.col("size") > 0) & (F.col("size") < float("inf")))
     widths = usable.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("n"), F.median("size").alias("median")).orderBy(F.desc("n"), "width").first()
-    schema = "query_id long, vec_id long, score double"
     if widths is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     usable = usable.where(F.size("vector") == widths["width"])
     usual = USUAL * widths["median"]
     asked = stage(spark, usable.where("query").select("id", "vector"), f"{folder}/queries")
+    found = stage(spark, _search(asked, usable, usual, k, tables, probes), f"{folder}/found")
+    # Hashing may meet too few candidates, as in small tables. Such queries are compared with all.
+    served = found.groupBy("query_id").agg(F.count("*").alias("found")).where(F.col("found") >= min(k, widths["n"] - 1))
+    short = stage(spark, asked.join(served, F.col("id") == F.col("query_id"), "left_anti"), f"{folder}/short")
+    if short.isEmpty():
+        return found
+    return found.join(served, "query_id", "left_semi").select(found.columns).union(_search(short, usable, 0.0, k, tables, probes))
+
+
+def _search(asked: DataFrame, usable: DataFrame, usual: float, k: int, tables: int, probes: int) -> DataFrame:
+    """The k nearest rows of `usable` for each row of `asked`, among those that hashing meets
+    and all vectors longer than `usual`."""
+    spark, schema = asked.sparkSession, "query_id long, vec_id long, score double"
     blocks = -(-asked.count() // QUERY_BLOCK)
-    found = None
+    found = spark.createDataFrame([], schema)
     for block in range(blocks):
         part = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).orderBy("id").toArrow()
         shared = spark.sparkContext.broadcast((part["id"].to_numpy(), _matrix(part["vector"].combine_chunks())))
@@ -155,10 +167,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
                 for at in range(0, len(query), 1 << 16):
                     yield pa.RecordBatch.from_arrays([pa.array(x[at : at + (1 << 16)]) for x in (query, near, score)], names=["query_id", "vec_id", "score"])
 
-        one = usable.select("id", "vector", "size").mapInArrow(compare, schema)
-        found = one if found is None else found.union(one)
-    if found is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        found = found.union(usable.select("id", "vector", "size").mapInArrow(compare, schema))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -39,6 +39,14 @@ def test_neighbours_against_brute_force(spark):
     assert all(336 in {j for _, j in got[i]} for i in want if i != 336 and 336 in {j for _, j in want[i]})
 
 
+@pytest.mark.parametrize("count", [2, 15, 21, 41])
+def test_every_query_gets_all_that_are_due(spark, count):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(count).normal(size=(count, 64)))]
+    got = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 5 == 0)
+    found = Counter(r.query_id for r in got.collect())
+    assert found == {i: min(20, count - 1) for i in range(0, count, 5)}
+
+
 def test_few_and_no_vectors(spark):
     kind = "vec_id long, embedding array<float>"
     few = nearest_neighbours(spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0])], kind), F.lit(True))
