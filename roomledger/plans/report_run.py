@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roomledger.operators import reports
 from roomledger.operators.layout import cluster_tables
 from roomledger.plans.load_job import incremental_load
-from roomledger.sources.export import export_result, read_export
+from roomledger.sources.export import checked_format, export_result, read_export
 from roomledger.sources.tables import ensure_storage, read_rooms, read_students
 
 
@@ -30,8 +30,9 @@ def report_run(
     database: str | None = None,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Run the job; returns one row per report with the number of rows it wrote."""
-    fmt = export_format.lower()
+    """Run the job; returns one row per report with the number of rows it wrote. An unknown
+    format is refused before anything is loaded."""
+    fmt = checked_format(export_format)
     paths = ensure_storage(spark, warehouse, database)
     incremental_load(spark, room_files, student_files, warehouse, database)
 

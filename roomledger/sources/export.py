@@ -68,12 +68,18 @@ def export_xml(df: DataFrame, target: str) -> None:
     _write_documents(rows, target, f"<{XML_ROOT}>", "", f"</{XML_ROOT}>")
 
 
-def export_result(df: DataFrame, target: str, format_name: str) -> None:
-    """Export by format name, compared ignoring case. Anything but json or xml, and an xml
-    target whose name does not end in `.xml`, is refused before anything is written."""
+def checked_format(format_name: str) -> str:
+    """The format's name in lower case; anything but json or xml is refused."""
     chosen = str(format_name).lower()
     if chosen not in FORMATS:
         raise ValueError(f"unsupported export format {format_name!r}; use json or xml")
+    return chosen
+
+
+def export_result(df: DataFrame, target: str, format_name: str) -> None:
+    """Export by format name, compared ignoring case. Anything but json or xml, and an xml
+    target whose name does not end in `.xml`, is refused before anything is written."""
+    chosen = checked_format(format_name)
     if chosen == "xml" and not target.rstrip("/").endswith(".xml"):
         raise ValueError(f"an xml target must end in .xml, got {target!r}")
     (export_json if chosen == "json" else export_xml)(df, target)

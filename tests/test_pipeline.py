@@ -2,6 +2,7 @@
 
 import glob
 import json
+import os
 import xml.etree.ElementTree as ET
 
 import pytest
@@ -45,3 +46,10 @@ def test_report_run_writes_each_report_once(spark, smallest, scratch, fmt):
             assert sum(len(root.findall("Data")) for root in roots) == got[name]
     assert spark.table("pipeline_test.students_by_room").count() == students.count()
     assert spark.table("pipeline_test.students").count() == students.count()
+
+
+def test_unknown_format_is_refused_before_loading(spark, scratch):
+    files = spark.createDataFrame([], schemas.DELIVERED_FILES)
+    with pytest.raises(ValueError):
+        report_run(spark, files, files, f"{scratch}/warehouse", f"{scratch}/output", "csv")
+    assert not os.path.exists(f"{scratch}/warehouse")
