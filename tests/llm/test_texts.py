@@ -1,14 +1,17 @@
 import math
+import random
 import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from made_up import odd_rows, sentence
 from pyspark.sql import functions as F
 
 from roomledger.llm.licenses import license_notices
-from roomledger.llm.main_text import main_texts, read_blocks
+from roomledger.llm import main_text
+from roomledger.llm.main_text import main_texts, read_blocks, repeated_tokens, suffix_array
 from roomledger.llm.samples import fold
 from roomledger.llm.suffix_tree import text_scores
 
@@ -84,6 +87,8 @@ def page(body):
     "body, text",
     [
         ("<nav>Menu</nav><article><h1>Head &amp; tail</h1><p>One\n two<br>three<p class='ad big'>Buy<p>Four</article><footer>F</footer>", "Head & tail\nOne two three\nFour"),
+        ("<main><p>The story itself is long.</p><article>A teaser</article></main>", "The story itself is long."),
+        ("<article><p>A</p><div class='share-price'>B</div><section id='social-history'>C</section><div class='comment-list_2'>D</div></article>", "A\nB\nC"),
         ("<article><header><h1>Title</h1><span>by me</span></header><p>Text<script>var a='</p>';</script> on</p><section id=comments><p>Hi</p></section></article>", "Title\nText on"),
         ("<main><div>A</div><aside>no</aside><div>B &lt;b&gt;</div></main><div>C</div>", "A\nB <b>"),
         ("<div class='has-sidebar page'><article>A</article><div class='x side-menu'>B</div></div>", "A"),
@@ -94,7 +99,7 @@ def page(body):
     ],
 )
 def test_blocks_of_an_article(body, text):
-    marked, unmarked, _ = read_blocks(page(body) if body and "never" not in body else body)
+    marked, unmarked = read_blocks(page(body) if body and "never" not in body else body)
     assert "\n".join(marked or unmarked) == text
 
 
@@ -110,6 +115,44 @@ def test_repeated_passages_go_where_no_article_is_marked(spark):
     assert main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_suffix_array_matches_sorted_suffixes(seed):
+    choose = random.Random(seed)
+    codes = [choose.randrange(1 + seed) for _ in range(choose.choice((0, 1, 60, 300)))] * (1 + seed % 3) + [99]
+    order, common = suffix_array(np.array(codes))
+    assert order.tolist() == sorted(range(len(codes)), key=lambda i: codes[i:])
+    for i in range(1, len(codes)):
+        a, b = codes[order[i - 1] :], codes[order[i] :]
+        assert common[i] == next(k for k, (x, y) in enumerate(zip(a, b)) if x != y)
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_repeated_tokens_match_a_plain_count(seed):
+    choose, width = random.Random(seed), main_text.REPEAT
+    shared = [[choose.randrange(50) for _ in range(choose.randrange(5, 30))] for _ in range(4)]
+    texts = [sum((choose.choice(shared) if choose.random() < 0.5 else [choose.randrange(50) for _ in range(9)] for _ in range(choose.randrange(5))), []) for _ in range(14)]
+    pages = [choose.randrange(9) for _ in texts]
+    holders = {}
+    for page, text in zip(pages, texts):
+        for i in range(len(text) - width + 1):
+            holders.setdefault(tuple(text[i : i + width]), set()).add(page)
+    often = {p for p, h in holders.items() if len(h) >= max(main_text.PAGES, main_text.SHARE * len(set(pages)))}
+    want = [any(tuple(text[i : i + width]) in often for i in range(max(0, at - width + 1), at + 1)) for text in texts for at in range(len(text))]
+    tokens = np.array(sum(texts, []), np.uint64)
+    number = np.unique(pages, return_inverse=True)[1]
+    assert repeated_tokens(tokens, np.cumsum([0, *map(len, texts)]), number).tolist() == want
+
+
+def test_a_host_with_much_text_is_split(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "ARRAY_TOKENS", 2000)
+    monkeypatch.setattr(main_text, "ARRAY_PAGES", 20)
+    notice, long = sentence(1, 30), sentence(2, 30_000)
+    own = {i: sentence(10 + i, 25) for i in range(100)} | {100: long}
+    rows = [(i, "http://a.example/", page(f"<div>{notice}</div><div>{text}</div>"), "x", 1) for i, text in own.items()]
+    got = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string, host string, row int")).collect()
+    assert len(got) == 101 and {r.page_id: r.text for r in got} == own
+
+
 def test_text_that_few_pages_share_stays_where_no_article_is_marked(spark):
     notice, quoted, copied = sentence(1, 30), sentence(2, 20), sentence(3, 40)
     own = {i: sentence(10 + i, 25) for i in range(12)}
