@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,9 +73,24 @@ def _all(text: bytes, part: bytes) -> Iterator[int]:
         at = text.find(part, at + 1)
 
 
-def exact_places(text: bytes, notice: Notice) -> list[int]:
-    """First word of each place; `text` has one blank before, between and after its words."""
-    return [text.count(b" ", 0, at) for at in _all(text, b" %b " % notice.phrase.encode())]
+class SpacedText:
+    """A text with one blank before, between and after its words. `word_at` numbers the word
+    that begins behind the blank at each of some places."""
+
+    def __init__(self, words: list[bytes]):
+        self.text = b" %b " % b" ".join(words) if words else b""
+
+    @cached_property
+    def _blanks(self) -> np.ndarray:
+        return np.flatnonzero(np.frombuffer(self.text, np.uint8) == 0x20)
+
+    def word_at(self, blanks: list[int]) -> list[int]:
+        return np.searchsorted(self._blanks, blanks).tolist() if blanks else []
+
+
+def exact_places(spaced: SpacedText, notice: Notice) -> list[int]:
+    """First word of each place."""
+    return spaced.word_at(list(_all(spaced.text, b" %b " % notice.phrase.encode())))
 
 
 def _patterns(notice: Notice, cache: dict[str, tuple[regex.Pattern, regex.Pattern]] = {}) -> tuple[regex.Pattern, regex.Pattern]:
@@ -100,10 +117,11 @@ def _edited(part: str, notice: Notice) -> Iterator[regex.Match]:
             at = match.end()
 
 
-def edited_places(text: bytes, notice: Notice) -> list[Place]:
+def edited_places(spaced: SpacedText, notice: Notice) -> list[Place]:
     """Places that differ from the phrase by one to `notice.edits` edits."""
     if not notice.edits:
         return []
+    text = spaced.text
     reach = len(notice.phrase) + 4 * notice.edits + 2
     spots, spans = sorted({at for piece in notice.pieces for at in _all(text, piece)}), []
     for at in spots:
@@ -112,24 +130,28 @@ def edited_places(text: bytes, notice: Notice) -> list[Place]:
             spans[-1][1] = high
         else:
             spans.append([low, high])
-    out = []
+    found, blanks = [], []
     for low, high in spans:
         part = text[low:high].decode(errors="surrogateescape")
+        before, read = low, 0
         for match in _edited(part, notice):
-            found, edits = match[0], sum(match.fuzzy_counts)
-            before = low + len(part[: match.start()].encode(errors="surrogateescape"))
-            passage = found.encode(errors="surrogateescape").decode(errors="replace")
-            out.append(Place(notice.label, text.count(b" ", 0, before) - 1, found.count(" ") + 1, edits, 1 - edits / len(notice.phrase), passage))
+            before, read = before + len(part[read : match.start()].encode(errors="surrogateescape")), match.start()
+            found.append((match[0], sum(match.fuzzy_counts)))
+            blanks.append(before - 1)
+    out = []
+    for at, (passage, edits) in zip(spaced.word_at(blanks), found):
+        readable = passage.encode(errors="surrogateescape").decode(errors="replace")
+        out.append(Place(notice.label, at, passage.count(" ") + 1, edits, 1 - edits / len(notice.phrase), readable))
     return out
 
 
 def scan(text: bytes, notices: Iterable[Notice]) -> dict:
     """Everything reported about one text of translated bytes."""
     words = text.split()
-    spaced = b" %b " % b" ".join(words)
+    spaced = SpacedText(words)
     places, base, base_labels = [], [], set()
     for notice in notices:
-        exact = exact_places(spaced, notice) if words else []
+        exact = exact_places(spaced, notice)
         count = notice.phrase.count(" ") + 1
         places += [Place(notice.label, at, count, 0, 1.0, notice.phrase) for at in exact]
         if notice.base and exact:

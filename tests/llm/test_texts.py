@@ -9,7 +9,7 @@ import pytest
 from made_up import odd_rows, sentence
 from pyspark.sql import functions as F
 
-from roomledger.llm.licenses import license_notices
+from roomledger.llm.licenses import NOTICES, license_notices, scan
 from roomledger.llm import main_text
 from roomledger.llm.main_text import main_texts, read_blocks, repeated_tokens, suffix_array
 from roomledger.llm.samples import fold
@@ -79,6 +79,40 @@ def test_neighbouring_license_notices(spark):
         assert [(p.first_word, p.edits) for p in r.places] == rows[r.text], r
 
 
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_notices_match_brute_force(seed):
+    # The texts, with notices and misspelt notices, are made up for the test.
+    choose = random.Random(seed)
+    phrases = {n.phrase: n for n in NOTICES}
+    words, planted = ["é"], {}
+    for _ in range(60):
+        phrase = choose.choice(list(phrases))
+        changed = phrase.split()
+        if phrases[phrase].edits and choose.random() < 0.5:
+            changed[-2] = changed[-2][:1] + "q" + changed[-2][2:]  # one letter replaced
+        if not set(phrases[phrase].exact) - set(changed):
+            planted[len(words)] = (phrases[phrase].label, int(changed != phrase.split()))
+        words += [*changed, *sentence(choose.random(), choose.randrange(9, 14)).split()]
+    found = scan(" ".join(words).encode(), NOTICES)
+    base = [i for i in range(len(words)) for n in NOTICES if n.base and words[i : i + len(n.phrase.split())] == n.phrase.split()]
+    assert (found["n_words"], found["n_base"], found["first_word"], found["last_word"]) == (len(words), len(base), min(base, default=None), max(base, default=None))
+    places = {(p["first_word"], p["label"]): p for p in found["places"]}
+    for at, (label, edits) in planted.items():
+        assert places[at, label]["edits"] == edits
+    for (at, label), p in places.items():
+        passage = " ".join(words[at : at + p["n_words"]])
+        assert passage == p["passage"] and p["edits"] == min(distance(passage, n.phrase) for n in NOTICES if n.label == label)
+
+
 def page(body):
     return f"<html><head><title>T</title></head><body>{body}</body></html>"
 
