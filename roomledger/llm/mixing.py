@@ -1,9 +1,10 @@
 """A training mix that takes each source up to its target share, dealt out to shards.
 
 Everything here is DataFrame and SQL expressions. Documents fall into blocks by a hash of
-their id. A source's target is met by whole passes over its blocks, then by blocks in an
-order of their own, and at last by single documents of one more block. That fixes how many
-blocks each source gives. A splitting tree deals them out: at each node the blocks of all
+their id; a document that is large for its source is a block of its own. A source's target is
+met by whole passes over its blocks, then by the large documents that fit into the rest, by
+blocks in an order of their own, and at last by single documents of one more block. That fixes
+how many blocks each source gives. A splitting tree deals them out: at each node the blocks of all
 sources are divided between the two halves of the shards by drawing without replacement
 (a multivariate hypergeometric draw), down to single shards. So every shard has its exact
 number of blocks and, but for chance, the same mix. Drawing is by hashes: reruns agree.
@@ -24,6 +25,9 @@ MOST_REPEATS = 3
 SHARD_WORDS, LEAST_SHARDS = 10_000_000, 32
 SHARD_BLOCKS = 16  # mean number of blocks of a shard
 BLOCK_DOCUMENTS = 64  # least mean number of documents in a block
+# A large document has over so many times its source's mean size, and over this part of the
+# source: there are fewer than LARGE_PART of them.
+LARGE_MEANS, LARGE_PART = 8, 500
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Splits the blocks of a node (`counts`, one number for each source) between its two halves:
@@ -60,6 +64,19 @@ aggregate(
 )
 """
 
+# Goes through large documents from the largest, and takes the blocks of those that still fit.
+FITTING_LARGE = """
+aggregate(
+  reverse(array_sort(large)),
+  named_struct('room', rest, 'blocks', cast(array() AS array<bigint>)),
+  (state, one) -> IF(
+    one.words <= state.room,
+    named_struct('room', state.room - one.words, 'blocks', concat(state.blocks, array(one.block))),
+    state
+  )
+)
+"""
+
 
 @dataclass
 class Mix:
@@ -96,8 +113,10 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     return rows.select(*sizes.columns, "number", F.least("most", F.col("level") * F.col("weight")).alias("target"))
 
 
-def _block(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64(F.lit(3), "id"), blocks)
+def _block() -> Column:
+    """The block of an `id`: from 0 by hash, or below 0 for one of the source's `large` ones."""
+    place = F.coalesce(F.array_position("large", F.col("id")), F.lit(0))
+    return F.when(place > 0, -place).otherwise(F.pmod(F.xxhash64(F.lit(3), "id"), "blocks"))
 
 
 def plan_mix(sized: DataFrame, folder: str) -> Mix:
@@ -110,17 +129,27 @@ def plan_mix(sized: DataFrame, folder: str) -> Mix:
     block_words = max(1, words // (shards * SHARD_BLOCKS))
     # A block has enough documents for some of them to fit any amount closely.
     blocks = F.least(F.ceil(F.col("source_size") / block_words), F.floor(F.col("documents") / BLOCK_DOCUMENTS))
+    least = F.greatest(F.col("source_size") / LARGE_PART, LARGE_MEANS * F.col("source_size") / F.greatest("documents", F.lit(1)))
+    bounds = sources.select(F.col("source").alias("known"), "number", least.alias("least"))
+    large = sized.join(bounds, F.col("source").eqNullSafe(F.col("known"))).where("size > least")
+    large = large.groupBy("number").agg(F.array_sort(F.collect_set("id")).alias("large"))
     sources = sources.withColumn("blocks", F.greatest(F.lit(1), blocks).cast("long")).drop("documents")
-    sources = stage(spark, sources, f"{folder}/sources")
+    sources = stage(spark, sources.join(large, "number", "left"), f"{folder}/sources")
 
     located = sized.where("size > 0").join(sources, sized["source"].eqNullSafe(sources["source"])).select(
-        "id", "size", "number", "target", "source_size", _block(F.col("blocks")).alias("block")
+        "id", "size", "number", "target", "source_size", _block().alias("block")
     )
     blocks = located.groupBy("number", "block").agg(F.sum("size").alias("words"), F.first("target").alias("target"), F.first("source_size").alias("source_size"))
     passes = F.floor(F.col("target") / F.col("source_size"))
-    order = Window.partitionBy("number").orderBy(F.xxhash64(F.lit(5), "number", "block"), "block")
     blocks = blocks.withColumn("passes", passes).withColumn("rest", F.round(F.col("target") - F.col("passes") * F.col("source_size")).cast("long"))
-    blocks = stage(spark, blocks.withColumn("before", F.sum("words").over(order) - F.col("words")), f"{folder}/blocks")
+    fitting = blocks.where("block < 0").groupBy("number").agg(F.first("rest").alias("rest"), F.collect_list(F.struct("words", "block")).alias("large"))
+    blocks = blocks.join(fitting.select("number", F.expr(FITTING_LARGE).alias("fitting")), "number", "left")
+    # Large documents that fit stand before all blocks, those that do not behind the rest.
+    order = Window.partitionBy("number", F.col("block") < 0).orderBy(F.xxhash64(F.lit(5), "number", "block"), "block")
+    behind = F.when(F.array_contains("fitting.blocks", F.col("block")), F.lit(0)).otherwise(F.col("rest"))
+    before = F.when(F.col("block") < 0, behind).otherwise(F.sum("words").over(order) - F.col("words"))
+    blocks = blocks.withColumn("before", before).withColumn("rest", F.when(F.col("block") < 0, F.col("rest")).otherwise(F.coalesce("fitting.room", "rest")))
+    blocks = stage(spark, blocks.drop("fitting"), f"{folder}/blocks")
 
     # The block in which the last pass ends gives single documents.
     last = blocks.where("before < rest AND before + words > rest").select("number", "block", (F.col("rest") - F.col("before")).alias("needed"))
@@ -165,7 +194,7 @@ def split_blocks(quotas: DataFrame, shards: int) -> DataFrame:
 def _shards(documents: DataFrame, mix: Mix, source: Column) -> DataFrame:
     """Add `shards`, the shards that take a document (with repeats), to rows with an `id`."""
     known = mix.sources.withColumnRenamed("source", "known")
-    placed = documents.join(known, source.eqNullSafe(F.col("known"))).withColumn("block", _block(F.col("blocks")))
+    placed = documents.join(known, source.eqNullSafe(F.col("known"))).withColumn("block", _block())
     fits = F.filter("draws", lambda d: d["picked"].isNull() | F.array_contains(d["picked"], F.col("id")))
     return placed.join(mix.draws, ["number", "block"], "left").withColumn("shards", F.coalesce(F.transform(fits, lambda d: d["shard"]), F.array().cast("array<long>")))
 

@@ -142,3 +142,9 @@ def test_mix_comes_near_its_targets_and_agrees_with_the_mixed_documents(spark, o
     assert sorted((r.doc_id, r["size"]) for r in odd) == sorted((r[0], count(r[1])) for r in odd_rows())
     assert mixed_documents(odd_documents).columns == [c for c in odd_documents.columns if c != "shard"] + ["shard"]
     assert mixed_documents(no_documents).count() == mix_amounts(no_documents).count() == 0
+
+
+def test_mix_meets_targets_of_sources_with_a_dominant_document(spark):
+    rows = spark.range(12 * 3000).select(F.col("id").alias("doc_id"), F.expr("concat('s', char(97 + id DIV 3000))").alias("source"), F.expr("repeat('w ', IF(id % 3000 = 77, 30000, 5 + pmod(hash(id), 11)))").alias("text"))
+    sources = mix_amounts(rows).groupBy(F.expr("doc_id DIV 3000")).agg(F.sum("taken").alias("taken"), F.first("target").alias("target"), F.max(F.col("taken") / F.col("size")).alias("most")).collect()
+    assert len(sources) == 12 and all(abs(r.taken / r.target - 1) < 0.01 and r.most <= 3 for r in sources), sources
