@@ -20,27 +20,36 @@ from pyspark.sql import functions as F
 
 from roomledger.llm.samples import fold, labelled_sample
 from roomledger.llm.training import Adam, prior_shift, scatter_rows, sigmoid
-from roomledger.llm.words import LETTERS, LOWER, SpanHasher, find_words, mix, text_bytes, text_slices
+from roomledger.llm.words import LETTERS, LOWER, SpanHasher, find_words, mix, segment_sums, text_bytes, text_slices
 from roomledger.sources.tables import table_path
 
 WINDOW, STRIDE = 32, 24
 SLOTS = 1 << 15
 WIDTH = 6  # of a word vector, and of a character vector
 STATE = 8  # of each direction
-PIECES = 12  # character trigrams of a word that are read, besides its beginnings
+BEGINNINGS = (2, 4, 5, 6)  # lengths of a word's beginnings that are read beside its trigrams
 LONGEST_SAMPLE = 60_000
-SAMPLE_WINDOWS = 12  # of each document that is learned from
+SAMPLE_WINDOWS = 12  # of a document in each step of learning, besides the most telling one
 
 
 @dataclass
 class Words:
-    """The words of some texts: `ids` points into the distinct words, whose hashed word slot
-    and character slots (-1: none) are `word_slots` and `char_slots`."""
+    """The words of some texts: `ids` points into the distinct words, whose hashed word slots
+    are `word_slots`. A word's character slots are a range of `char_slots`, from one number in
+    `char_bounds` to the next."""
 
     ids: np.ndarray
     bounds: np.ndarray
     word_slots: np.ndarray
     char_slots: np.ndarray
+    char_bounds: np.ndarray
+
+
+def _ranges(bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places in the chosen ranges, and where each chosen range starts among them."""
+    lengths = np.diff(bounds)[chosen]
+    starts = np.r_[0, np.cumsum(lengths)]
+    return np.arange(starts[-1]) + np.repeat(bounds[:-1][chosen] - starts[:-1], lengths), starts
 
 
 def read_words(texts: pa.Array) -> Words:
@@ -50,13 +59,19 @@ def read_words(texts: pa.Array) -> Words:
     hasher = SpanHasher(data)
     hashes, first, ids = np.unique(hasher(starts, ends), return_index=True, return_inverse=True)
     starts, ends = starts[first], ends[first]
-    char_slots = np.full((len(first), PIECES + 4), -1, np.int32)
-    spans = [(k, k + 3) for k in range(PIECES)] + [(0, k) for k in (2, 4, 5, 6)]
-    for j, (low, high) in enumerate(spans):
-        there = np.flatnonzero(starts + high <= ends)
-        marked = hasher(starts[there] + low, starts[there] + high) + np.uint64((low == 0) + 2 * (j >= PIECES))
-        char_slots[there, j] = mix(marked) & np.uint64(SLOTS - 1)
-    return Words(ids.astype(np.int32), words, (hashes & np.uint64(SLOTS - 1)).astype(np.int32), char_slots)
+    lengths, numbers = ends - starts, np.arange(len(first))
+    trigrams = np.maximum(lengths - 2, 0)
+    owner = np.repeat(numbers, trigrams)
+    at = np.arange(len(owner)) - np.repeat(np.cumsum(trigrams) - trigrams, trigrams)
+    owners, slots = [owner], [hasher(starts[owner] + at, starts[owner] + at + 3) + (at == 0).astype(np.uint64)]
+    for length in BEGINNINGS:
+        there = numbers[lengths >= length]
+        owners.append(there)
+        slots.append(hasher(starts[there], starts[there] + length) + np.uint64(3))
+    owner = np.concatenate(owners)
+    char_slots = (mix(np.concatenate(slots)) & np.uint64(SLOTS - 1)).astype(np.int32)[np.argsort(owner, kind="stable")]
+    char_bounds = np.r_[0, np.cumsum(np.bincount(owner, minlength=len(first)))]
+    return Words(ids.astype(np.int32), words, (hashes & np.uint64(SLOTS - 1)).astype(np.int32), char_slots, char_bounds)
 
 
 def read_all_words(texts: pa.Array) -> Words:
@@ -66,11 +81,13 @@ def read_all_words(texts: pa.Array) -> Words:
     parts = [read_words(part.column("text")) for part in text_slices([table], "text")]
     known = np.r_[0, np.cumsum([len(p.word_slots) for p in parts])]
     before = np.r_[0, np.cumsum([len(p.ids) for p in parts])]
+    chars = np.r_[0, np.cumsum([len(p.char_slots) for p in parts])]
     return Words(
         np.concatenate([p.ids + known[i] for i, p in enumerate(parts)]).astype(np.int32),
         np.concatenate([[0], *[p.bounds[1:] + before[i] for i, p in enumerate(parts)]]),
         np.concatenate([p.word_slots for p in parts]),
         np.concatenate([p.char_slots for p in parts]),
+        np.concatenate([[0], *[p.char_bounds[1:] + chars[i] for i, p in enumerate(parts)]]),
     )
 
 
@@ -118,12 +135,9 @@ class Network:
 
     def inputs(self, words: Words) -> np.ndarray:
         """The input vector of each distinct word."""
-        there = words.char_slots >= 0
-        chars = np.zeros((len(words.word_slots), WIDTH), np.float32)
-        for j in range(there.shape[1]):
-            some = np.flatnonzero(there[:, j])
-            chars[some] += self.parameters["char"][words.char_slots[some, j]]
-        chars /= np.sqrt(np.maximum(there.sum(axis=1), 1))[:, None].astype(np.float32)
+        count = np.diff(words.char_bounds)
+        chars = segment_sums(self.parameters["char"][words.char_slots], words.char_bounds)
+        chars = (chars / np.sqrt(np.maximum(count, 1))[:, None]).astype(np.float32)
         return np.hstack([self.parameters["word"][words.word_slots], chars])
 
     def projected(self, inputs: np.ndarray) -> np.ndarray:
@@ -197,10 +211,9 @@ class Network:
         out["inward"] = inputs.T @ by_word
         by_input = by_word @ parameters["inward"].T
         out["word"] = scatter_rows(words.word_slots, by_input[:, :WIDTH], SLOTS)
-        has = words.char_slots >= 0
-        row, column = np.nonzero(has)
-        shares = by_input[row, WIDTH:] / np.sqrt(has.sum(axis=1))[row][:, None].astype(np.float32)
-        out["char"] = scatter_rows(words.char_slots[row, column], shares, SLOTS)
+        count = np.diff(words.char_bounds)
+        shares = by_input[:, WIDTH:] / np.sqrt(np.maximum(count, 1))[:, None].astype(np.float32)
+        out["char"] = scatter_rows(words.char_slots, np.repeat(shares, count, axis=0), SLOTS)
         return out
 
     def window_logits(self, words: Words, first: np.ndarray, length: np.ndarray, block: int = 2048) -> np.ndarray:
@@ -227,15 +240,15 @@ def _pooled(logits: np.ndarray, ranges: np.ndarray) -> np.ndarray:
     return np.stack([highest, mean, np.ones(len(mean))], axis=1)
 
 
-def _evidence(slots: np.ndarray, doc: np.ndarray, target: np.ndarray) -> np.ndarray:
+def _evidence(slots: np.ndarray, bounds: np.ndarray, doc: np.ndarray, used: np.ndarray, target: np.ndarray) -> np.ndarray:
     """How much more often documents with a slot are toxic, as a log ratio, shrunken where
-    few documents have it and 0 below four. `slots` has a row for each pair of a document
-    and a word in it; negative slots are none."""
+    few documents have it and 0 below four. `doc` and `used` pair documents with the words
+    in them; a word's slots are a range of `slots`."""
     ones, seen = np.zeros(SLOTS), np.zeros(SLOTS)
     edges = np.searchsorted(doc, np.arange(0, len(target) + 256, 256))
     for low, high in zip(edges[:-1], edges[1:]):
-        pairs = (doc[low:high, None] * SLOTS + slots[low:high])[slots[low:high] >= 0]
-        pairs = np.unique(pairs)
+        places, starts = _ranges(bounds, used[low:high])
+        pairs = np.unique(np.repeat(doc[low:high], np.diff(starts)) * SLOTS + slots[places])
         ones += np.bincount(pairs % SLOTS, target[pairs // SLOTS], SLOTS)
         seen += np.bincount(pairs % SLOTS, minlength=SLOTS)
     rest = seen - ones
@@ -252,26 +265,34 @@ def fit(texts: pa.Array, target: np.ndarray, share: float, epochs: int = 12, bat
         return network
     words = read_all_words(texts)
     first, length, ranges = windows(words.bounds)
-    kept = [np.unique(np.linspace(a, b - 1, min(b - a, SAMPLE_WINDOWS)).astype(int)) for a, b in zip(ranges[:-1], ranges[1:])]
+    spread = [np.unique(np.linspace(a, b - 1, min(b - a, SAMPLE_WINDOWS)).astype(int)) for a, b in zip(ranges[:-1], ranges[1:])]
+    long = np.flatnonzero(np.diff(ranges) > SAMPLE_WINDOWS)
     owner = np.repeat(np.arange(len(target)), np.diff(words.bounds))
     pairs = np.unique(owner * len(words.word_slots) + words.ids)
     owner, used = pairs // len(words.word_slots), pairs % len(words.word_slots)
     parameters = network.parameters
     # Vectors start from each slot's evidence; training refines them with the rest.
-    parameters["word"][:, 0] = _evidence(words.word_slots[used, None], owner, target)
-    parameters["char"][:, 0] = _evidence(words.char_slots[used], owner, target)
+    parameters["word"][:, 0] = _evidence(words.word_slots, np.arange(len(words.word_slots) + 1), owner, used, target)
+    parameters["char"][:, 0] = _evidence(words.char_slots, words.char_bounds, owner, used, target)
     optimiser = Adam(parameters, 0.01)
     random = np.random.default_rng(5)
     order = np.zeros(0, int)
     for _ in range(max(40, epochs * len(target) // batch)):
         if len(order) < batch:
             order = np.r_[order, random.permutation(len(target))]
+            # A short toxic passage may lie between the windows that are spread over a long text.
+            every, starts = _ranges(ranges, long)
+            logits = network.window_logits(words, first[every], length[every])
+            kept = spread.copy()
+            for i, low, high in zip(long, starts[:-1], starts[1:]):
+                kept[i] = np.union1d(spread[i], every[low + logits[low:high].argmax()])
         some, order = order[:batch], order[batch:]
         chosen = np.concatenate([kept[i] for i in some])
         edges = np.r_[0, np.cumsum([len(kept[i]) for i in some])]
         used, local = np.unique(_steps(words.ids, first[chosen], length[chosen], len(words.word_slots))[0], return_inverse=True)
         used = used[used < len(words.word_slots)]
-        part = Words(local, words.bounds, words.word_slots[used], words.char_slots[used])
+        places, char_bounds = _ranges(words.char_bounds, used)
+        part = Words(local, words.bounds, words.word_slots[used], words.char_slots[places], char_bounds)
         there = np.arange(int(length[chosen].max(initial=1)))[:, None] < length[chosen][None, :]
         ids = local.reshape(there.shape)
         inputs = network.inputs(part)

@@ -84,6 +84,23 @@ def test_network_gradients_match_differences_of_the_loss():
         assert measured == pytest.approx(computed, rel=0.05, abs=2e-3), name
 
 
+def test_words_are_read_whole():
+    long = "донаудампфшиффартс"
+    words = toxicity.read_words(pa.array([f"{long}а {long}б ab x"]))
+    first, second, short, letter = (set(words.char_slots[a:b].tolist()) for a, b in np.array([words.char_bounds[:-1], words.char_bounds[1:]]).T[words.ids])
+    assert first != second and len(first & second) > 30 and len(short) == 1 and not letter
+
+
+def test_a_short_passage_in_long_texts_is_learned_from():
+    # The marked words stand for a toxic passage and are made up for the test.
+    texts = [sentence(i, 3000).split() for i in range(80)]
+    for i in range(0, 80, 2):
+        texts[i][100 + 31 * i : 103 + 31 * i] = ["vileword", "vilerword", "vilestword"]
+    texts, target = [" ".join(t) for t in texts], np.tile([1.0, 0.0], 40)
+    network = toxicity.fit(pa.array(texts[:60]), target[:60], 0.5)
+    assert ((network.scores(pa.array(texts[60:])) >= 0.5) == target[60:]).mean() >= 0.9
+
+
 def test_windows_cover_texts_whole_and_overlap():
     for count in (0, 1, 31, 32, 33, 100, 1000):
         first, length, ranges = toxicity.windows(np.array([0, count]))
