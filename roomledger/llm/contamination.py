@@ -5,7 +5,8 @@ corpus is counted first; all that occur are seeds, since an edited copy may keep
 ones. Where a seed occurs, the passage around it is aligned with the item (Smith-Waterman
 over words), so copies with words changed, added or left out still score high. Passages
 around rare seeds come first; others are aligned only if they have enough of the item's words
-to score as high. The benchmark is taken in blocks of bounded size, each of which meets all
+to score as high. A phrase that many items share leads only to those of them that have another
+telling word in the document. The benchmark is taken in blocks of bounded size, each of which meets all
 documents.
 """
 
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +28,15 @@ WIDTH = 3  # words of a seed
 BLOCK_BYTES = 8 << 20  # of item text that meets the documents at once
 MATCH, OTHER, GAP = 2, -1, -1
 HITS = 1 << 20  # pairs of a seed's place and an item that are held at once
+SHARED = 8  # items with one seed from which on their telling words are looked up first
 _FILTER = (1 << 22) - 1
 
 
 @dataclass
 class Items:
     """Benchmark items as word hashes, and their n-grams sorted by hash. `counts` says how
-    often the corpus has each n-gram."""
+    often the corpus has each n-gram. `telling` has each item's rarest words, sorted, and
+    `teller` their items: a passage with none of an item's telling words scores too low."""
 
     ids: pa.Array
     words: np.ndarray
@@ -41,6 +45,13 @@ class Items:
     owner: np.ndarray
     place: np.ndarray
     counts: np.ndarray
+    telling: np.ndarray
+    teller: np.ndarray
+
+    @cached_property
+    def codes(self) -> np.ndarray:
+        """The first index of each seed's n-gram and its item, as one ascending number."""
+        return np.searchsorted(self.grams, self.grams) * len(self.ids) + self.owner
 
     def lookup(self) -> np.ndarray:
         """A table that is true for the low bits of every seed, to pass over other words."""
@@ -49,14 +60,26 @@ class Items:
         return table
 
 
-def read_items(items: pa.Table) -> Items:
+def _telling_words(words: np.ndarray, bounds: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """So many of each item's words, rarest among all items first, that an alignment without
+    any of them matches less than the share `least` of the item. Sorted, with their items."""
+    _, kind, counts = np.unique(words, return_inverse=True, return_counts=True)
+    owner, sizes = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), np.diff(bounds)
+    order = np.lexsort((counts[kind], owner))
+    enough = sizes - np.ceil(least * sizes - 1e-9).astype(np.int64) + 1
+    order = order[np.arange(len(words)) - bounds[owner] < enough[owner]]
+    order = order[np.argsort(words[order], kind="stable")]
+    return words[order], owner[order]
+
+
+def read_items(items: pa.Table, least: float) -> Items:
     words, bounds = word_hashes(items["text"], LETTERS)
     grams = gram_hashes(words, WIDTH)
     owner = np.searchsorted(bounds, np.arange(len(grams)), "right") - 1
     whole = np.arange(len(grams)) + WIDTH <= bounds[owner + 1]
     order = np.flatnonzero(whole)[np.argsort(grams[whole], kind="stable")]
     place = (np.arange(len(grams)) - bounds[owner])[order]
-    return Items(items["id"].combine_chunks(), words, bounds, grams[order], owner[order], place, np.zeros(len(order), np.int64))
+    return Items(items["id"].combine_chunks(), words, bounds, grams[order], owner[order], place, np.zeros(len(order), np.int64), *_telling_words(words, bounds, least))
 
 
 def _hits(words: np.ndarray, bounds: np.ndarray, items: Items, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,13 +143,50 @@ def shared_words(passages: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return ((there[np.minimum(np.searchsorted(there, sought), len(there) - 1)] == sought) & (wanted != 0)).sum(axis=1)
 
 
+def _expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each index as often as `counts` says, and the number of its repeat from 0."""
+    index = np.repeat(np.arange(len(counts)), counts)
+    return index, np.arange(len(index)) - np.r_[0, np.cumsum(counts)][index]
+
+
+def _told(words: np.ndarray, bounds: np.ndarray, texts: np.ndarray, items: Items) -> np.ndarray:
+    """Pairs of one of `texts` and an item with a telling word in it, as ascending numbers."""
+    found = [np.zeros(0, np.int64)]
+    for text in texts:
+        own = np.unique(words[bounds[text] : bounds[text + 1]])
+        first = np.searchsorted(items.telling, own)
+        word, step = _expand(np.searchsorted(items.telling, own, "right") - first)
+        found.append(text * len(items.ids) + np.unique(items.teller[first[word] + step]))
+    return np.concatenate(found)
+
+
+def _seed_pairs(words: np.ndarray, bounds: np.ndarray, items: Items, table: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of seeds and the seeds' indexes, one pair for each item that may be there, in
+    parts of bounded size."""
+    at, first = _hits(words, bounds, items, table)
+    repeats = np.searchsorted(items.grams, items.grams[first], "right") - first
+    text = np.searchsorted(bounds, at, "right") - 1
+    asked = np.unique(text[repeats >= SHARED])
+    told = _told(words, bounds, asked, items)
+    near = np.searchsorted(told, text * len(items.ids))
+    others = np.searchsorted(told, (text + 1) * len(items.ids)) - near
+    fewer = np.isin(text, asked) & (others < repeats)
+    counts = np.where(fewer, others, repeats)
+    cuts = np.flatnonzero(np.diff(np.cumsum(counts) // HITS, prepend=0))
+    for some in np.split(np.arange(len(at)), cuts):
+        hit, step = _expand(counts[some])
+        hit = some[hit]
+        by_item = fewer[hit]
+        codes = first[hit[by_item]] * len(items.ids) + told[near[hit[by_item]] + step[by_item]] % len(items.ids)
+        start = np.searchsorted(items.codes, codes)
+        pair, again = _expand(np.searchsorted(items.codes, codes, "right") - start)
+        yield np.r_[at[hit[~by_item]], at[hit[by_item][pair]]], np.r_[(first[hit] + step)[~by_item], start[pair] + again]
+
+
 def find_items(texts: pa.Array, items: Items, table: np.ndarray, least: float) -> tuple[np.ndarray, ...]:
     """Matches as arrays: text, item, score, first word and number of words of the passage."""
     words, bounds = word_hashes(texts, LETTERS)
-    at, first = _hits(words, bounds, items, table)
-    repeats = np.searchsorted(items.grams, items.grams[first], "right") - first
-    cuts = np.flatnonzero(np.diff(np.cumsum(repeats) // HITS, prepend=0))
-    parts = [_best_passages(words, bounds, items, *hits, least) for hits in zip(*(np.split(x, cuts) for x in (at, first, repeats)))]
+    parts = [_best_passages(words, bounds, items, *pairs, least) for pairs in _seed_pairs(words, bounds, items, table)]
     text, item, score, begin, end = (np.concatenate(x) for x in zip(*parts))
     order = np.lexsort((begin, -score, item, text))
     text, item, score, begin, end = (x[order] for x in (text, item, score, begin, end))
@@ -135,11 +195,9 @@ def find_items(texts: pa.Array, items: Items, table: np.ndarray, least: float) -
     return text[single], item[single], score[single], (begin - bounds[text])[single], (end - begin)[single]
 
 
-def _best_passages(words: np.ndarray, bounds: np.ndarray, items: Items, at: np.ndarray, first: np.ndarray, repeats: np.ndarray, least: float) -> tuple[np.ndarray, ...]:
+def _best_passages(words: np.ndarray, bounds: np.ndarray, items: Items, at: np.ndarray, seed: np.ndarray, least: float) -> tuple[np.ndarray, ...]:
     """Passages around the seeds at `at` that score at least `least`: text, item, score, first
     word and the word behind the last. The best of each text and item is among them."""
-    at = np.repeat(at, repeats)
-    seed = np.repeat(first - np.r_[0, np.cumsum(repeats)][:-1], repeats) + np.arange(repeats.sum())
     item, text = items.owner[seed], np.searchsorted(bounds, at, "right") - 1
     start, size = at - items.place[seed], np.diff(items.bounds)[item]
     slack = size // 4 + 4
@@ -218,7 +276,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, text: str = "t
     blocks = -(-size // BLOCK_BYTES)
     found = [F.array().cast(f"array<struct<item {kind}, score double, first_word long, n_words long>>")]
     for block in range(blocks):
-        part = read_items(items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).orderBy("id", "text").toArrow())
+        part = read_items(items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).orderBy("id", "text").toArrow(), least)
         found.append(_search(documents.sparkSession, F.col(text), seeds(_count_grams(documents.select(F.col(text).alias("text")), part), part), kind, least))
     return F.concat(*found)
 

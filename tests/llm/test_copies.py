@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 import xxhash
@@ -107,3 +107,34 @@ def test_benchmark_without_items(spark, odd_documents, no_documents):
     some = spark.createDataFrame([("x", odd_rows()[4][1])], "item_id string, text string")
     assert no_documents.where(F.size(benchmark_matches(no_documents, some)) > 0).count() == 0
     assert odd_documents.where(F.size(benchmark_matches(odd_documents, some)) > 0).select("doc_id").collect() == [(4,)]
+
+
+def plain_alignment(passage, item):
+    """Smith-Waterman over words, cell by cell, as a share of an exact copy's score."""
+    above, best = [0] * (len(item) + 1), 0
+    for word in passage:
+        row = [0]
+        for j, wanted in enumerate(item):
+            row.append(max(0, above[j] + (2 if word == wanted else -1), above[j + 1] - 1, row[j] - 1))
+        above, best = row, max(best, *row)
+    return best / (2 * len(item))
+
+
+def test_items_with_a_stock_phrase_match_plain_alignment(spark):
+    # The items, their edited copies and the phrase that all of them share are made up for the test.
+    phrase, choose = "which of these is", random.Random(5)
+    items = [f"{phrase} {sentence(600 + i, 12 + i % 9)}" for i in range(40)]
+    texts = []
+    for i in range(30):
+        copy = [w if choose.random() > i / 50 else f"new{i}" for w in items[i].split()]
+        texts.append(f"{sentence(700 + i, 15)} {' '.join(copy)} {sentence(800 + i, 15)} {phrase} {sentence(900 + i, 5)}")
+    grams = lambda words: {tuple(words[k : k + 3]) for k in range(len(words) - 2)}
+    want = {}
+    for (d, text), (i, item) in product(enumerate(texts), enumerate(items)):
+        score = plain_alignment(text.split(), item.split()) if grams(text.split()) & grams(item.split()) else 0
+        if score >= 0.5:
+            want[d, i] = score
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    matches = benchmark_matches(documents, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    got = {(r.doc_id, m["item"]): m.score for r in documents.select("doc_id", matches.alias("m")).collect() for m in r.m}
+    assert got == want and 10 < len(want) < 40
