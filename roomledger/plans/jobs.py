@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roomledger import schemas
 from roomledger.operators import history, keys, load, reports, validate
 from roomledger.operators.layout import cluster_tables, clustered_students
+from roomledger.plans.load_job import apply_updates as update_loaded
 from roomledger.plans.load_job import incremental_load as run_load
 from roomledger.plans.load_job import retry_orphans as retry_quarantined
 from roomledger.plans.load_job import withdraw_run as withdraw_loaded_run
@@ -240,6 +241,12 @@ def withdraw_run(spark: SparkSession, data_dir: str, run_id: int = 6) -> DataFra
     return read_students(spark, paths["students"])
 
 
+def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load everything, then bring rooms and students up to their latest delivered values;
+    returns the students table afterwards."""
+    return update_loaded(spark, _loaded_warehouse(spark, data_dir)[0])
+
+
 # Changes from run to run
 
 

@@ -36,6 +36,7 @@ from roomledger.operators.load import (
     typed_elements,
 )
 from roomledger.operators.skew import split_hot_join
+from roomledger.operators.updates import latest_rooms, latest_students, with_latest
 from roomledger.session import fresh_dir
 from roomledger.sources.delivered import FILE
 from roomledger.sources.json_array import read_json_array
@@ -166,6 +167,12 @@ def _append_absent(df: DataFrame, path: str, schema, key: str) -> None:
 def _apply(spark: SparkSession, warehouse: str, load_id: str, again: bool) -> None:
     """Write a decided load to the tables; `again` if part of it may be there already."""
     work = f"{warehouse}/_loads/{load_id}"
+    updated = read_if_present(spark, f"{work}/updated_students", schemas.STUDENTS)
+    if updated is not None:
+        read_rooms(spark, f"{work}/updated_rooms").write.mode("overwrite").parquet(f"{warehouse}/rooms")
+        updated.write.mode("overwrite").parquet(f"{warehouse}/students")
+        _mark(spark, warehouse, load_id, finished=True)
+        return
     decided = spark.read.parquet(f"{work}/resolved")
     append = _append_absent if again else lambda df, path, schema, key: append_rows(df, path, schema)
     append(added_rooms(decided), f"{warehouse}/rooms", schemas.ROOMS, "RoomID")
@@ -296,6 +303,40 @@ def retry_orphans(spark: SparkSession, warehouse: str) -> DataFrame:
     return added_students(decided)
 
 
+def apply_updates(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Bring stored rooms and students up to their latest delivered values, which loads skip.
+    Returns the students table afterwards, with one row for each student.
+
+    Of each key the last acceptable element in load order counts, whatever its outcome was,
+    and its values are taken together. Students do not move into unknown rooms. No key comes
+    or goes, so a second call changes nothing, and later loads insert what they would have
+    inserted anyway.
+
+    Both new tables are written whole before an old one is replaced. A call that breaks off
+    while it replaces them is finished by the next load or call; until then readers may find
+    a table incomplete. Deliveries are read from the loads' own folders under `_loads`.
+    """
+    paths = ensure_storage(spark, warehouse)
+    _finish_loads(spark, warehouse)
+    loads = [row.load_id for row in _loads(spark, warehouse).select("load_id").collect()]
+    if not loads:
+        return read_students(spark, paths["students"])
+    load_id = f"load-{uuid.uuid4().hex[:12]}"
+    work, sequence = f"{warehouse}/_loads/{load_id}", _next_sequence(spark, warehouse)
+    history = spark.read.parquet(*[f"{warehouse}/_loads/{load}/resolved" for load in loads]).where(F.col("id").isNotNull())
+    given = history.select(*ELEMENT_KEY, "fields", F.lit(True).alias("readable"))
+    rows = stage(spark, typed_elements(given).drop("fields"), fresh_dir(spark, "deliveries"))
+    rooms, students = read_rooms(spark, paths["rooms"]), read_students(spark, paths["students"])
+    # An update decides no element and brings no file.
+    stage(spark, _numbered(history.select(*RESOLVED_COLUMNS).limit(0), sequence), f"{work}/resolved")
+    stage(spark, spark.createDataFrame([], LEDGER).drop("load_id"), f"{work}/files")
+    stage(spark, conform(with_latest(rooms, latest_rooms(rows), "RoomID"), schemas.ROOMS), f"{work}/updated_rooms")
+    stage(spark, conform(with_latest(students, latest_students(rows, rooms), "StudentID"), schemas.STUDENTS), f"{work}/updated_students")
+    _mark(spark, warehouse, load_id, finished=False, sequence=sequence)
+    _apply(spark, warehouse, load_id, again=False)
+    return read_students(spark, paths["students"])
+
+
 def withdraw_run(spark: SparkSession, warehouse: str, run_id: int, target: str) -> dict[str, str]:
     """Take back every file of one run: writes to the new folder `target` the warehouse as if
     the run had never been delivered, and returns the paths of its rooms and students.
@@ -308,11 +349,14 @@ def withdraw_run(spark: SparkSession, warehouse: str, run_id: int, target: str)
     breaks off has changed nothing; start it again with another folder.
 
     Decisions are read from the loads' own folders under `_loads`, so keep those for as long as
-    a run may have to be withdrawn.
+    a run may have to be withdrawn. After `apply_updates` the tables no longer tell which values
+    they had before the run, so ValueError is raised: withdraw first, then update.
     """
     ensure_storage(spark, warehouse)
     _finish_loads(spark, warehouse)
     loads = [f"{warehouse}/_loads/{row.load_id}" for row in _loads(spark, warehouse).select("load_id").collect()]
+    if any(read_if_present(spark, f"{load}/updated_students", schemas.STUDENTS) is not None for load in loads):
+        raise ValueError("the tables hold later updates, from which no run can be withdrawn")
     rooms, students = read_rooms(spark, f"{warehouse}/rooms"), read_students(spark, f"{warehouse}/students")
     paths = {"rooms": f"{target}/rooms", "students": f"{target}/students"}
     if not loads:
