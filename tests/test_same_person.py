@@ -42,6 +42,9 @@ def test_people_against_all_pairs(spark):
     got = same_person(spark.createDataFrame(rows, schemas.STUDENTS).repartition(3))
     want = all_pairs(rows)
     assert sorted(map(tuple, got.collect())) == want and len(want) > 20
+    # Every date dealt out by parts of names.
+    dealt = same_person(spark.createDataFrame(rows, schemas.STUDENTS), date_names=0)
+    assert sorted(map(tuple, dealt.collect())) == want
 
 
 def test_nobody(spark):
