@@ -113,9 +113,10 @@ def _candidates(rows: DataFrame) -> DataFrame:
 def _key_status(passing: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Per key: pre_stored (held before the load) or stored_unit, the earliest unit whose
     first element passes every check. Keys stored neither way are absent; one row per key."""
-    before = stored_keys.select(F.col("key").cast("bigint").alias("id")).distinct()
-    storing = passing.join(before, "id", "left_anti").groupBy("id").agg(F.min("unit").alias("stored_unit"))
-    return before.withColumn("pre_stored", F.lit(True)).unionByName(storing, allowMissingColumns=True)
+    before = stored_keys.select(F.col("key").cast("bigint").alias("id"), F.lit(True).alias("pre_stored"))
+    both = before.unionByName(passing.select(F.col("id").cast("bigint").alias("id"), "unit"), allowMissingColumns=True)
+    status = both.groupBy("id").agg(F.bool_or("pre_stored").alias("pre_stored"), F.min("unit").alias("stored_unit"))
+    return status.withColumn("stored_unit", F.when(F.col("pre_stored").isNull(), F.col("stored_unit")))
 
 
 def _with_room_check(student_candidates: DataFrame, room_status: DataFrame, hot_key_rows: int) -> DataFrame:

@@ -37,7 +37,7 @@ from roomledger.operators.load import (
 )
 from roomledger.operators.skew import split_hot_join
 from roomledger.operators.updates import latest_rooms, latest_students, with_latest
-from roomledger.session import fresh_dir
+from roomledger.session import fresh_dir, in_small_tasks
 from roomledger.sources.delivered import FILE
 from roomledger.sources.json_array import read_json_array
 from roomledger.sources.tables import append_rows, conform, ensure_storage, read_if_present, read_rooms, read_students, stage
@@ -223,6 +223,7 @@ def _load_rows(spark: SparkSession, warehouse: str, load_id: str, delivered: Dat
     _apply(spark, warehouse, load_id, again=False)
 
 
+@in_small_tasks
 def incremental_load(
     spark: SparkSession,
     room_files: DataFrame,
@@ -250,6 +251,7 @@ def incremental_load(
     return log.where(F.col("load_id").isin([*loads, load_id])).drop("load_id")
 
 
+@in_small_tasks
 def load_file_pair(spark: SparkSession, room_file: str, student_file: str, warehouse: str, run_id: int = 0) -> DataFrame:
     """Load one JSON file of rooms and one of students as one run, rooms first. Returns kind,
     pos, id and outcome of every element.
@@ -273,6 +275,7 @@ def load_file_pair(spark: SparkSession, room_file: str, student_file: str, wareh
     return log.select("kind", F.col("pos").cast("long").alias("pos"), "id", "outcome")
 
 
+@in_small_tasks
 def retry_orphans(spark: SparkSession, warehouse: str) -> DataFrame:
     """Load quarantined students whose room was unknown and has come since. Returns them.
 
@@ -303,6 +306,7 @@ def retry_orphans(spark: SparkSession, warehouse: str) -> DataFrame:
     return added_students(decided)
 
 
+@in_small_tasks
 def apply_updates(spark: SparkSession, warehouse: str) -> DataFrame:
     """Bring stored rooms and students up to their latest delivered values, which loads skip.
     Returns the students table afterwards, with one row for each student.
@@ -337,6 +341,7 @@ def apply_updates(spark: SparkSession, warehouse: str) -> DataFrame:
     return read_students(spark, paths["students"])
 
 
+@in_small_tasks
 def withdraw_run(spark: SparkSession, warehouse: str, run_id: int, target: str) -> dict[str, str]:
     """Take back every file of one run: writes to the new folder `target` the warehouse as if
     the run had never been delivered, and returns the paths of its rooms and students.
