@@ -26,6 +26,7 @@ from roomledger import schemas
 from roomledger.operators.figures import profile_from_figures, room_figures
 from roomledger.operators.load import added_rooms, added_students, delivered_rows, load_outcomes, resolve_load
 from roomledger.plans.load_job import REFUSED, RESOLVED_COLUMNS
+from roomledger.session import in_small_tasks
 from roomledger.sources.json_files import read_json_folder
 from roomledger.sources.tables import conform, stage
 from roomledger.streaming.pieces import BATCH, feed_table, layout, merge_batches, new_folder, replace_merged_batch
@@ -87,6 +88,7 @@ def feed_lag(spark: SparkSession, warehouse: str) -> DataFrame:
     return ledger.select("kind", "file_name", "run_id", "arrived_at", "loaded_at", lag.cast("bigint").alias("lag_seconds"))
 
 
+@in_small_tasks
 def load_feed_batch(spark: SparkSession, files: DataFrame, batch_id: int, warehouse: str) -> None:
     """Load one micro-batch of landed files (`kind` plus the delivered-file columns)."""
     state = layout(spark, warehouse)
