@@ -20,6 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomledger.session import in_small_tasks
 from roomledger.sources.tables import read_if_present
 
 BATCH = "batch"
@@ -104,6 +105,7 @@ def replace_merged_batch(spark: SparkSession, warehouse: str, batch_id: int, fol
     _publish(spark, warehouse, state._replace(version=state.version + 1, pieces=[*older, again]))
 
 
+@in_small_tasks
 def merge_batches(spark: SparkSession, warehouse: str, rows_per_piece: int = ROWS_PER_PIECE) -> bool:
     """Merge all batches since the last merge, and pieces that are still small, into one piece.
 
