@@ -1,11 +1,16 @@
-"""Main text of web pages: markup first, then what a host repeats.
+"""Main text of web pages: markup and what a host repeats.
 
 A page is read as blocks of text. Elements that are never part of an article (menus, forms,
 adverts, comments and the like, by tag or by class) are left out. Where a page marks its
-article, the rest of that element is the text: it stays whole, even if other pages have the
-same words. Where nothing is marked, boilerplate is what recurs across the host's pages: blocks
-that consist of passages found on a good share of them go. Text that a few pages quote or copy
-stays, and so does a paragraph with any words of its own.
+article, the rest of that element is proposed as the text, and else all blocks are. Which of
+them are boilerplate is then seen from the passages that recur across the host's pages. Blocks
+without any words but theirs go:
+
+- Where nothing is marked, passages that a good share of such pages have, or that a good share
+  of the host's pages have in what markup leaves out.
+- In a marked article, passages that a good share of the articles have and that a good share of
+  the pages have outside of articles too, such as a notice that stands among the paragraphs.
+  Articles quote and copy each other, and menus name them; either alone takes nothing away.
 
 Repeated passages come from a suffix array. The tokens of a host's pages are joined to one
 stream, its suffixes are sorted, and neighbours with long common prefixes show what recurs. A
@@ -25,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.llm.words import NOT_SPACE, staged_texts, text_slices, word_hashes
+from roomledger.llm.words import NOT_SPACE, text_slices, word_hashes
 from roomledger.session import fresh_dir
 from roomledger.sources.tables import stage, table_path
 
@@ -33,8 +38,11 @@ REPEAT = 8  # tokens of the shortest repeated passage
 # Boilerplate is on at least so many pages of a host, and on this share of them.
 PAGES, SHARE = 3, 0.25
 # A host's pages share one suffix array up to so many tokens. Beyond, they are dealt out to
-# several, but not to so many that one has fewer than ARRAY_PAGES pages on average.
-ARRAY_TOKENS, ARRAY_PAGES = 1_000_000, 64
+# several, but not to so many that one has fewer than ARRAY_PAGES pages on average. A token
+# counts as TOKEN_BYTES of a page.
+ARRAY_TOKENS, ARRAY_PAGES, TOKEN_BYTES = 50_000, 64, 6
+# Whose passages a text holds: a page without a marked article, what markup leaves out, an article.
+UNMARKED, LEFT_OUT, ARTICLE = range(3)
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     |<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|object|title)\b.*?(?:</(?P=raw)\s*>|\Z)
@@ -79,7 +87,12 @@ def _dropped(tag: str, rest: str) -> bool:
 
 
 def read_blocks(page: str) -> tuple[list[str], list[str]]:
-    """Blocks of the marked article, or else all blocks that may be one.
+    """Blocks of the marked article, or else all blocks that may be one."""
+    return read_page(page)[:2]
+
+
+def read_page(page: str) -> tuple[list[str], list[str], str]:
+    """Blocks of the marked article, or else all blocks that may be one, and the text left out.
 
     The article is what article elements hold, or what the main element holds beside them if
     that is more: a story may be followed by teasers that are articles of their own. In a header only the headings count. An element that is never closed ends with its article
@@ -87,6 +100,7 @@ def read_blocks(page: str) -> tuple[list[str], list[str]]:
     zones: dict[str, list[str]] = {"article": [], "main": [], "": []}
     depth = {"article": 0, "main": 0}
     pieces: list[str] = []
+    left_out: list[str] = []
     skipping, level, header, heading, at = "", 0, 0, False, 0
 
     def flush() -> None:
@@ -97,8 +111,7 @@ def read_blocks(page: str) -> tuple[list[str], list[str]]:
                 zones["article" if depth["article"] else "main" if depth["main"] else ""].append(text)
 
     def read(text: str) -> None:
-        if not skipping and (heading or not header):
-            pieces.append(text)
+        (pieces if not skipping and (heading or not header) else left_out).append(text)
 
     for found in MARKUP.finditer(page):
         if found.start() > at:
@@ -108,6 +121,8 @@ def read_blocks(page: str) -> tuple[list[str], list[str]]:
         if tag is None:
             continue
         tag, closing = tag.lower(), bool(found["end"])
+        if tag in BLOCKS or tag in SPACES:
+            left_out.append(" ")
         if skipping:
             # A paragraph has no paragraph inside: the next block ends it.
             if tag == skipping and (closing or tag != "p"):
@@ -136,7 +151,10 @@ def read_blocks(page: str) -> tuple[list[str], list[str]]:
         read(page[at:])
     flush()
     marked = max(zones["article"], zones["main"], key=lambda blocks: sum(map(len, blocks)))
-    return (marked, []) if marked else ([], zones[""])
+    beside = " ".join(entities.unescape("".join(left_out)).split())
+    if not marked:
+        return [], zones[""], beside
+    return marked, [], " ".join([beside, *(block for blocks in zones.values() if blocks is not marked for block in blocks)])
 
 
 def host_of(url: str | None) -> str:
@@ -181,9 +199,13 @@ def suffix_array(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, common
 
 
-def repeated_tokens(tokens: np.ndarray, bounds: np.ndarray, pages: np.ndarray) -> np.ndarray:
+def repeated_tokens(tokens: np.ndarray, bounds: np.ndarray, pages: np.ndarray, kinds: np.ndarray | None = None) -> np.ndarray:
     """Which tokens lie in a passage of REPEAT or more that is on many of the pages. Texts are
-    ranges of `tokens`; `pages` numbers each text's page from 0, as a page may be repeated."""
+    ranges of `tokens`; `pages` numbers each text's page from 0, as a page may be repeated.
+
+    `kinds` tells whose passages a text holds, by default UNMARKED. Many pages are a share of
+    those with a text of that kind. Articles must share a passage with each other, too."""
+    kinds = np.zeros(len(pages), np.int64) if kinds is None else kinds
     lengths = np.diff(bounds)
     distinct, codes = np.unique(tokens, return_inverse=True)
     # A code of its own ends each text, so no common prefix goes beyond.
@@ -191,10 +213,15 @@ def repeated_tokens(tokens: np.ndarray, bounds: np.ndarray, pages: np.ndarray) -
     page = np.repeat(pages, lengths + 1)
     order, common = suffix_array(stream)
     passage = np.cumsum(common < REPEAT) - 1
-    count = len(np.unique(pages))
-    holders = np.unique(passage * count + page[order]) // count
-    often = np.bincount(holders, minlength=len(order)) >= max(PAGES, SHARE * count)
-    starts = order[often[passage]]
+    kind = np.repeat(kinds, lengths + 1)[order]
+
+    def on_many(one: int) -> np.ndarray:
+        count, held = len(np.unique(pages[kinds == one])), kind == one
+        holders = np.unique(passage[held] * (pages.max(initial=0) + 1) + page[order[held]]) // (pages.max(initial=0) + 1)
+        return np.bincount(holders, minlength=len(order)) >= max(PAGES, SHARE * count)
+
+    beside = on_many(UNMARKED) | on_many(LEFT_OUT)
+    starts = order[beside[passage] & ((kind != ARTICLE) | on_many(ARTICLE)[passage])]
     steps = np.bincount(starts, minlength=len(stream) + REPEAT) - np.bincount(starts + REPEAT, minlength=len(stream) + REPEAT)
     return np.delete(np.cumsum(steps)[: len(stream)] > 0, bounds[1:] + np.arange(len(lengths)))
 
@@ -206,32 +233,40 @@ def own_blocks(blocks: list[str], repeated: np.ndarray) -> str:
     return "\n".join([b for b, own in zip(blocks, np.split(~repeated, ends[:-1])) if own.any()] or blocks)
 
 
-PARSED = "row long, page_id long, url string, host string, text string, blocks array<string>, n_tokens long"
+def _hosts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hosts = pa.array([host_of(url) for url in batch.column("url").to_pylist()], pa.string())
+        yield pa.RecordBatch.from_arrays([hosts, batch.column("size")], names=["host", "size"])
+
+
+PARSED = "page long, page_id long, url string, host string, marked boolean, blocks array<string>, left_out string"
 _BLOCKS = pa.list_(pa.string())
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches, "html"):
-        found = [read_blocks(page or "") for page in part.column("html").to_pylist()]
-        texts = ["\n".join(marked) if marked or not others else None for marked, others in found]
+        found = [read_page(page or "") for page in part.column("html").to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [
-                *(part.column(name) for name in ("row", "page_id", "url")),
+                *(part.column(name) for name in ("page", "page_id", "url")),
                 pa.array([host_of(url) for url in part.column("url").to_pylist()], pa.string()),
-                pa.array(texts, pa.string()),
-                pa.array([others for _, others in found], _BLOCKS),
-                pa.array([sum(len(block.split()) for block in others) for _, others in found], pa.int64()),
+                pa.array([bool(marked) for marked, _, _ in found]),
+                pa.array([marked or others for marked, others, _ in found], _BLOCKS),
+                pa.array([left_out for _, _, left_out in found], pa.string()),
             ],
-            names=["row", "page_id", "url", "host", "text", "blocks", "n_tokens"],
+            names=["page", "page_id", "url", "host", "marked", "blocks", "left_out"],
         )
 
 
 def _clean(pages: pa.Table) -> pa.Table:
     """Texts of pages that share a suffix array."""
     blocks = pages.column("blocks").to_pylist()
-    tokens, bounds = word_hashes(pa.array([" ".join(b) for b in blocks], pa.string()), NOT_SPACE)
+    texts = [" ".join(b) for b in blocks] + pages.column("left_out").to_pylist()
+    tokens, bounds = word_hashes(pa.array(texts, pa.string()), NOT_SPACE)
     _, page = np.unique(pages.column("page").to_numpy(), return_inverse=True)
-    repeated = np.split(repeated_tokens(tokens, bounds, page), bounds[1:-1])
+    marked = pages.column("marked").to_numpy()
+    kinds = np.concatenate([np.where(marked, ARTICLE, UNMARKED), np.full(len(marked), LEFT_OUT)])
+    repeated = np.split(repeated_tokens(tokens, bounds, np.tile(page, 2), kinds), bounds[1:-1])
     texts = pa.array([own_blocks(b, r) for b, r in zip(blocks, repeated)], pa.string())
     return pages.select(["page_id", "url"]).append_column("text", texts)
 
@@ -241,20 +276,19 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     Blocks stand in page order on lines of their own, with single blanks inside. Null html,
     and pages without article text, give an empty text. Every row gives one row; rows that
-    repeat a page do not count as further pages. Only pages that mark no article are shuffled.
+    repeat a page do not count as further pages. Texts are shuffled once, by host.
     """
     spark, folder = pages.sparkSession, fresh_dir(pages.sparkSession, "main-text")
-    numbered = pages.select(F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("long"), "url", "html")
-    parsed = staged_texts(numbered.mapInArrow(_parse, PARSED), f"{folder}/parsed")
-    unmarked = parsed.where("text IS NULL").withColumn("page", F.coalesce("page_id", -1 - F.col("row")))
-    arrays = F.least(F.ceil(F.sum("n_tokens") / ARRAY_TOKENS), F.floor(F.count("*") / ARRAY_PAGES))
-    # Most hosts need one array. Only the others are listed, to be joined.
-    crowded = unmarked.groupBy("host").agg(arrays.alias("arrays")).where("arrays > 1")
-    dealt = unmarked.join(stage(spark, crowded, f"{folder}/crowded"), "host", "left")
-    dealt = dealt.withColumn("array", F.pmod(F.xxhash64("page"), F.coalesce("arrays", F.lit(1))))
-    cleaned = dealt.select("host", "array", "page", "page_id", "url", "blocks").groupBy("host", "array").applyInArrow(_clean, "page_id long, url string, text string")
-    whole = parsed.where("text IS NOT NULL").select("page_id", "url", "text")
-    return whole.union(cleaned).withColumn("n_chars", F.length("text").cast("long"))
+    # Most hosts need one array. Only the others are listed: at most one for ARRAY_TOKENS.
+    sizes = pages.select("url", F.coalesce(F.octet_length("html"), F.lit(0)).cast("long").alias("size")).mapInArrow(_hosts, "host string, size long")
+    arrays = F.least(F.ceil(F.sum("size") / (ARRAY_TOKENS * TOKEN_BYTES)), F.floor(F.count("*") / ARRAY_PAGES))
+    crowded = stage(spark, sizes.groupBy("host").agg(arrays.alias("arrays")).where("arrays > 1"), f"{folder}/crowded")
+    page = F.coalesce(F.col("page_id").cast("long"), -1 - F.monotonically_increasing_id())
+    parsed = pages.select(page.alias("page"), F.col("page_id").cast("long"), "url", "html").mapInArrow(_parse, PARSED)
+    dealt = parsed.join(F.broadcast(crowded), "host", "left")
+    dealt = dealt.withColumn("array", F.pmod(F.xxhash64("page"), F.coalesce("arrays", F.lit(1)))).drop("arrays")
+    cleaned = dealt.groupBy("host", "array").applyInArrow(_clean, "page_id long, url string, text string")
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

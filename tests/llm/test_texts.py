@@ -149,6 +149,16 @@ def test_repeated_passages_go_where_no_article_is_marked(spark):
     assert main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_a_notice_among_the_paragraphs_of_articles_goes(spark):
+    notice, quoted, popular = sentence(1, 30), sentence(2, 20), sentence(3, 12)
+    own = {i: f"{sentence(10 + i, 25)}\n{quoted}" for i in range(8)}  # articles may share text
+    own[0] = f"{popular}\n{own[0]}"  # the menus of all pages name this one
+    bodies = {i: "".join(f"<p>{text}</p>" for text in [*own[i].split("\n"), notice]) for i in own}
+    rows = [(i, "http://a.example/", page(f"<nav>{popular}</nav><article>{body}</article><footer>{notice}</footer>")) for i, body in bodies.items()]
+    got = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == 8 and {r.page_id: r.text for r in got} == own
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_suffix_array_matches_sorted_suffixes(seed):
     choose = random.Random(seed)
