@@ -256,7 +256,8 @@ def load_file_pair(spark: SparkSession, room_file: str, student_file: str, wareh
     """Load one JSON file of rooms and one of students as one run, rooms first. Returns kind,
     pos, id and outcome of every element.
 
-    Each file holds one array of objects and may be larger than a worker's memory. Both are
+    Each file holds one array of objects and may be larger than a worker's memory, or be a
+    folder of parts that make one array in order of their names. Both are
     read and checked before anything is written; if one is damaged, ValueError is raised.
     A pair that is loaded again finds all its keys stored.
     """

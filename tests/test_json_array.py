@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 
 import pytest
 
@@ -46,6 +47,21 @@ def test_elements_do_not_depend_on_the_ranges(spark, scratch, ranges, size):
     assert read_json_array(spark, written(scratch, "none", " [ \n] ")).count() == 0
 
 
+@pytest.mark.parametrize("step, size", [(9, 1000), (80, 31)])
+def test_an_array_may_lie_in_parts(spark, scratch, ranges, step, size):
+    ranges(size)
+    text = json.dumps(ELEMENTS[:3] + [{"e": '\\"}', "t": True}, {"q": "a}b"}])
+    os.mkdir(f"{scratch}/parts")
+    for number, part in enumerate(re.findall(rf"(?:\\.|[^\\]){{1,{step}}}", text)):
+        written(f"{scratch}/parts", f"part-{number:05d}", part)
+    rows = read_json_array(spark, f"{scratch}/parts").orderBy("pos").collect()
+    assert [(r.pos, set(r.fields)) for r in rows] == [(pos, set(e)) for pos, e in enumerate(json.loads(text))]
+    assert rows[0].fields["name"] == ELEMENTS[0]["name"] and rows[-1].fields == {"q": "a}b"}
+    written(f"{scratch}/parts", "part-99999", "]")
+    with pytest.raises(ValueError):
+        read_json_array(spark, f"{scratch}/parts")
+
+
 def test_damaged_files_are_refused_before_anything_is_written(spark, scratch, ranges):
     ranges(20)
     good = written(scratch, "good", '[{"id": 1, "name": "A"}]')
