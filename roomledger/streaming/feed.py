@@ -32,6 +32,8 @@ from roomledger.sources.tables import conform, stage
 from roomledger.streaming.pieces import BATCH, feed_table, layout, merge_batches, new_folder, replace_merged_batch
 
 SEED_BATCH = -1
+# Row groups end by size after any row; by default they hold a hundred texts at least.
+LARGE_ROWS = {"parquet.page.size.row.check.min": 1}
 
 
 def feed_unit() -> Column:
@@ -95,13 +97,15 @@ def load_feed_batch(spark: SparkSession, files: DataFrame, batch_id: int, wareho
     merged_before = batch_id <= state.merged_to
     folder = new_folder("again") if merged_before else state.open
     done = _before(spark, warehouse, "file_log", batch_id)
+    work = f"{warehouse}/_batches/{batch_id}"
+    # One task may have to read all that landed, as from a large row group, and comparing texts
+    # takes memory for each. So it only writes them in small pieces, which many tasks compare.
+    landed = stage(spark, files.select("kind", "file_name", "run_id", "arrived_at", "body"), f"{work}/landed", **LARGE_ROWS)
     arrived = (
-        files.select("kind", "file_name", "run_id", "arrived_at", "body")
-        .distinct()
+        landed.distinct()
         .withColumn("digest", F.sha2(F.col("body"), 256))
         .join(done.select("kind", "file_name", "run_id", "arrived_at", "digest"), ["kind", "file_name", "run_id", "arrived_at", "digest"], "left_anti")
     )
-    work = f"{warehouse}/_batches/{batch_id}"
     arrived = stage(spark, arrived.withColumn("loaded_at", F.current_timestamp()), f"{work}/files")
     room_files = arrived.where(F.col("kind") == schemas.ROOM).drop("kind", "digest", "loaded_at")
     student_files = arrived.where(F.col("kind") == schemas.STUDENT).drop("kind", "digest", "loaded_at")
