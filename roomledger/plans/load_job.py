@@ -38,7 +38,7 @@ from roomledger.operators.load import (
 from roomledger.operators.skew import split_hot_join
 from roomledger.operators.updates import latest_rooms, latest_students, with_latest
 from roomledger.session import fresh_dir, in_small_tasks
-from roomledger.sources.delivered import FILE
+from roomledger.sources.delivered import FILE, in_pieces
 from roomledger.sources.json_array import read_json_array
 from roomledger.sources.tables import append_rows, conform, ensure_storage, read_if_present, read_rooms, read_students, stage
 
@@ -241,8 +241,9 @@ def incremental_load(
     work = f"{warehouse}/_loads/{load_id}"
 
     ledger = f"{warehouse}/file_log"
-    room_files = unloaded_files(spark, room_files, schemas.ROOM, ledger)
-    student_files = unloaded_files(spark, student_files, schemas.STUDENT, ledger)
+    landed = fresh_dir(spark, "landed")
+    room_files = in_pieces(unloaded_files(spark, room_files, schemas.ROOM, ledger), f"{landed}/rooms")
+    student_files = in_pieces(unloaded_files(spark, student_files, schemas.STUDENT, ledger), f"{landed}/students")
     entries = _ledger_entries(room_files, schemas.ROOM).unionByName(_ledger_entries(student_files, schemas.STUDENT))
     stage(spark, entries.distinct(), f"{work}/files")
 

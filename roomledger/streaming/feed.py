@@ -27,13 +27,12 @@ from roomledger.operators.figures import profile_from_figures, room_figures
 from roomledger.operators.load import added_rooms, added_students, delivered_rows, load_outcomes, resolve_load
 from roomledger.plans.load_job import REFUSED, RESOLVED_COLUMNS
 from roomledger.session import in_small_tasks
+from roomledger.sources.delivered import in_pieces
 from roomledger.sources.json_files import read_json_folder
 from roomledger.sources.tables import conform, stage
 from roomledger.streaming.pieces import BATCH, feed_table, layout, merge_batches, new_folder, replace_merged_batch
 
 SEED_BATCH = -1
-# Row groups end by size after any row; by default they hold a hundred texts at least.
-LARGE_ROWS = {"parquet.page.size.row.check.min": 1}
 
 
 def feed_unit() -> Column:
@@ -98,9 +97,7 @@ def load_feed_batch(spark: SparkSession, files: DataFrame, batch_id: int, wareho
     folder = new_folder("again") if merged_before else state.open
     done = _before(spark, warehouse, "file_log", batch_id)
     work = f"{warehouse}/_batches/{batch_id}"
-    # One task may have to read all that landed, as from a large row group, and comparing texts
-    # takes memory for each. So it only writes them in small pieces, which many tasks compare.
-    landed = stage(spark, files.select("kind", "file_name", "run_id", "arrived_at", "body"), f"{work}/landed", **LARGE_ROWS)
+    landed = in_pieces(files.select("kind", "file_name", "run_id", "arrived_at", "body"), f"{work}/landed")
     arrived = (
         landed.distinct()
         .withColumn("digest", F.sha2(F.col("body"), 256))
