@@ -136,6 +136,7 @@ def _file_stream(spark: SparkSession, source: str, kind: str, json_files: bool)
     return landed.select(F.lit(kind).alias("kind"), "file_name", "run_id", "arrived_at", "body")
 
 
+@in_small_tasks
 def start_feed(
     spark: SparkSession,
     room_source: str,
@@ -156,7 +157,8 @@ def start_feed(
     A batch takes everything that has landed in both folders since the last one, and orders
     it by arrival. The number of files is not capped: a cap holds for each folder apart, and
     students would be loaded before rooms that arrived sooner. With `merge_every` the stored
-    batches are merged after that many of them.
+    batches are merged after that many of them. The stream keeps the settings it starts with, so
+    its own reading of the texts runs in small tasks too.
     """
     landed = _file_stream(spark, room_source, schemas.ROOM, json_files).unionByName(
         _file_stream(spark, student_source, schemas.STUDENT, json_files)
